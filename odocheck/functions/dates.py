@@ -85,3 +85,10 @@ def wall_clock_instant(ts: Column) -> Column:
 def instant_day(ts: Column) -> Column:
     """The UTC calendar date of a ``TIMESTAMP`` made by :func:`wall_clock_instant`."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int"))
+
+
+def in_days_sql(column: str, first, last) -> str:
+    """:func:`in_days` as SQL text."""
+    end = as_date(last) + dt.timedelta(days=1)
+    return (f"({column} >= TIMESTAMP '{as_date(first).isoformat()} 00:00:00' "
+            f"AND {column} < TIMESTAMP '{end.isoformat()} 00:00:00')")

@@ -59,3 +59,22 @@ def below_zero_flag(reading: Column, event_type: Column, exempt=EXEMPT_EVENT_TYP
     if fallback is not None:
         rule = F.when(_missing(reading), fallback <= 0).otherwise(rule)
     return F.when(rule, F.lit(1)).otherwise(F.lit(0))
+
+
+# The same rules as SQL text over ``physical_odometer_km`` and ``event_type``,
+# for stating query results in plain SQL (DuckDB or Spark SQL).
+_EXEMPT_SQL = ", ".join(f"'{t}'" for t in EXEMPT_EVENT_TYPES)
+EXCEPTION_RULE_SQL = (f"(physical_odometer_km <= 0 AND coalesce(event_type, '-') "
+                      f"NOT IN ({_EXEMPT_SQL}))")
+BELOW_ZERO_RULE_SQL = (f"(physical_odometer_km < 0 AND coalesce(event_type, '-') "
+                       f"NOT IN ({_EXEMPT_SQL}))")
+MISSING_READING_SQL = "(physical_odometer_km IS NULL OR isnan(physical_odometer_km))"
+FALLBACK_EXCEPTION_RULE_SQL = (f"(CASE WHEN {MISSING_READING_SQL} THEN odometer_km <= 0 "
+                               f"ELSE {EXCEPTION_RULE_SQL} END)")
+FALLBACK_BELOW_ZERO_RULE_SQL = (f"(CASE WHEN {MISSING_READING_SQL} THEN odometer_km <= 0 "
+                                f"ELSE {BELOW_ZERO_RULE_SQL} END)")
+
+
+def flag_sql(rule: str) -> str:
+    """A 0/1 integer column from a rule's SQL text."""
+    return f"CAST(CASE WHEN {rule} THEN 1 ELSE 0 END AS INTEGER)"

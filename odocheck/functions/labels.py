@@ -39,3 +39,10 @@ def type_count_label(event_type: Column, count: Column) -> Column:
 def type_share_label(event_type: Column, count: Column, logs: Column) -> Column:
     """The per-type count as a share of all the user's logs, or ``-`` on a ``-`` type row."""
     return F.when(event_type == MISSING, F.lit(MISSING)).otherwise(percent_label(count, logs))
+
+
+def percent_label_sql(n: str, d: str) -> str:
+    """:func:`percent_label` as SQL text over two integer expressions (``//`` is integer division)."""
+    tenths = f"((2000 * ({n}) + ({d})) // (2 * ({d})))"
+    return (f"(CASE WHEN ({d}) = 0 OR ({d}) IS NULL THEN '-' "
+            f"ELSE concat(CAST({tenths} // 10 AS VARCHAR), '.', CAST({tenths} % 10 AS VARCHAR), '%') END)")

@@ -77,3 +77,28 @@ def users_missing_account(users: DataFrame, accounts: DataFrame) -> DataFrame:
     known = accounts.select(F.col("id").alias("account_id")).where(F.col("account_id").isNotNull())
     refs = users.select(F.col("id").alias("user_id"), "account_id")
     return refs.join(known, "account_id", "left_anti").select("user_id", "account_id").distinct()
+
+
+# The user directory in SQL.
+USER_DIRECTORY_SQL = """
+SELECT u.id AS user_id, max(u.email) AS email,
+       max(CASE WHEN a.id IS NULL THEN '-' ELSE a.name END) AS account_name,
+       max(u.first_name) AS first_name, max(u.last_name) AS last_name
+FROM vt_user u LEFT JOIN (SELECT id, max(name) AS name FROM accounts GROUP BY id) a
+  ON u.account_id = a.id
+GROUP BY u.id
+"""
+
+# Each user's account for per-account summaries: the greatest account
+# reference that names an existing account.
+USER_ACCOUNT_SQL = """
+SELECT u.id AS user_id, max(a.id) AS account_id
+FROM vt_user u LEFT JOIN (SELECT DISTINCT id FROM accounts) a ON u.account_id = a.id
+GROUP BY u.id
+"""
+
+USERS_MISSING_ACCOUNT_SQL = """
+SELECT DISTINCT u.id AS user_id, u.account_id
+FROM vt_user u
+WHERE u.account_id IS NULL OR u.account_id NOT IN (SELECT id FROM accounts)
+"""

@@ -31,3 +31,12 @@ def flag_exceptions(history: DataFrame, exempt=rules.EXEMPT_EVENT_TYPES,
 def filter_exception_rows(flagged: DataFrame) -> DataFrame:
     """The individual flagged logs that are exceptions."""
     return flagged.where(F.col("is_exception") == 1)
+
+
+def flagged_sql(log_filter: str, source: str = "driver_history") -> str:
+    """SQL of :func:`flag_exceptions` over the five extracted columns of selected logs."""
+    return (f"SELECT user_id, coalesce(event_type, '-') AS event_type, create_date, "
+            f"physical_odometer_km, odometer_km, "
+            f"{rules.flag_sql(rules.EXCEPTION_RULE_SQL)} AS is_exception, "
+            f"{rules.flag_sql(rules.BELOW_ZERO_RULE_SQL)} AS is_below_zero "
+            f"FROM {source} WHERE {log_filter}")

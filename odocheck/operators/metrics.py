@@ -94,3 +94,27 @@ def user_daily_totals(flagged: DataFrame) -> DataFrame:
             .agg(_count().alias("logs"),
                  F.sum("is_exception").cast("long").alias("exceptions"),
                  F.sum("is_below_zero").cast("long").alias("below_zero")))
+
+
+def user_totals_sql(flagged: str) -> str:
+    """SQL of :func:`user_totals` over a flagged relation given as SQL."""
+    return ("SELECT user_id, CAST(count(*) AS BIGINT) AS logs, "
+            "CAST(sum(is_exception) AS BIGINT) AS exceptions, "
+            "CAST(sum(is_below_zero) AS BIGINT) AS below_zero "
+            f"FROM ({flagged}) f WHERE user_id IS NOT NULL GROUP BY user_id")
+
+
+def exceptions_by_type_sql(flagged: str) -> str:
+    """SQL of :func:`exceptions_by_type` over a flagged relation given as SQL."""
+    return ("SELECT user_id, event_type, CAST(count(*) AS BIGINT) AS exceptions "
+            f"FROM ({flagged}) f WHERE user_id IS NOT NULL AND is_exception = 1 "
+            "GROUP BY user_id, event_type")
+
+
+def user_daily_totals_sql(flagged: str) -> str:
+    """SQL of :func:`user_daily_totals` over a flagged relation given as SQL."""
+    return ("SELECT user_id, CAST(create_date AS DATE) AS log_day, CAST(count(*) AS BIGINT) AS logs, "
+            "CAST(sum(is_exception) AS BIGINT) AS exceptions, "
+            "CAST(sum(is_below_zero) AS BIGINT) AS below_zero "
+            f"FROM ({flagged}) f WHERE user_id IS NOT NULL AND create_date IS NOT NULL "
+            "GROUP BY user_id, CAST(create_date AS DATE)")

@@ -121,3 +121,63 @@ def history_quality_audit(history: DataFrame, users: DataFrame,
              "exempt_event_type", "null_create_date", "outside_span", "null_upload_date",
              "null_reading", "nan_reading", "zero_reading", "negative_reading", "repeated_rows"]
     return stacked.agg(*[F.max(x).cast("long").alias(x) for x in order])
+
+
+USER_RECORD_CONFLICTS_SQL = """
+SELECT id AS user_id, CAST(count(*) AS BIGINT) AS records,
+       CAST(count(DISTINCT (first_name, last_name, email, account_id)) AS BIGINT) AS distinct_records,
+       CAST(count(DISTINCT account_id) AS BIGINT) AS account_ids
+FROM vt_user GROUP BY id HAVING count(*) > 1
+"""
+
+ACCOUNT_ID_CONFLICTS_SQL = """
+SELECT id AS account_id, CAST(count(*) AS BIGINT) AS records,
+       CAST(count(DISTINCT name) AS BIGINT) AS names,
+       CAST(count(*) - count(name) AS BIGINT) AS null_names
+FROM accounts GROUP BY id HAVING count(*) > 1
+"""
+
+DUPLICATE_LOG_ROWS_SQL = """
+SELECT user_id, event_type, create_date, physical_odometer_km, odometer_km, upload_date,
+       CAST(count(*) AS BIGINT) AS copies
+FROM driver_history
+GROUP BY user_id, event_type, create_date, physical_odometer_km, odometer_km, upload_date
+HAVING count(*) > 1
+"""
+
+
+def unknown_user_logs_sql() -> str:
+    """SQL of :func:`unknown_user_logs` over the whole log."""
+    return f"""
+SELECT user_id, CAST(count(*) AS BIGINT) AS logs,
+       CAST(sum({rules.flag_sql(rules.EXCEPTION_RULE_SQL)}) AS BIGINT) AS exceptions,
+       min(create_date) AS first_log, max(create_date) AS last_log
+FROM driver_history
+WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT id FROM vt_user)
+GROUP BY user_id
+"""
+
+
+def history_quality_audit_sql(expected_span=EXPECTED_SPAN) -> str:
+    """SQL of :func:`history_quality_audit`."""
+    first, last = expected_span
+    exempt = ", ".join(f"'{t}'" for t in rules.EXEMPT_EVENT_TYPES)
+    return f"""
+SELECT CAST(count(*) AS BIGINT) AS row_count,
+       CAST(count(*) - count(user_id) AS BIGINT) AS null_user_id,
+       CAST(sum(CASE WHEN user_id IS NOT NULL AND user_id NOT IN (SELECT id FROM vt_user)
+                THEN 1 ELSE 0 END) AS BIGINT) AS unknown_user_id,
+       CAST(count(*) - count(event_type) AS BIGINT) AS null_event_type,
+       CAST(sum(CASE WHEN event_type IN ({exempt}) THEN 1 ELSE 0 END) AS BIGINT) AS exempt_event_type,
+       CAST(count(*) - count(create_date) AS BIGINT) AS null_create_date,
+       CAST(sum(CASE WHEN create_date IS NOT NULL AND NOT {dates.in_days_sql('create_date', first, last)}
+                THEN 1 ELSE 0 END) AS BIGINT) AS outside_span,
+       CAST(count(*) - count(upload_date) AS BIGINT) AS null_upload_date,
+       CAST(count(*) - count(physical_odometer_km) AS BIGINT) AS null_reading,
+       CAST(sum(CASE WHEN isnan(physical_odometer_km) THEN 1 ELSE 0 END) AS BIGINT) AS nan_reading,
+       CAST(sum(CASE WHEN physical_odometer_km = 0 THEN 1 ELSE 0 END) AS BIGINT) AS zero_reading,
+       CAST(sum(CASE WHEN physical_odometer_km < 0 THEN 1 ELSE 0 END) AS BIGINT) AS negative_reading,
+       CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM driver_history) d) AS BIGINT)
+         AS repeated_rows
+FROM driver_history
+"""

@@ -35,3 +35,9 @@ def filter_previous_day(history: DataFrame, run_date,
 def filter_uploaded_by(history: DataFrame, cutoff) -> DataFrame:
     """Logs the server had received by ``cutoff`` (a NULL upload time never counts)."""
     return history.where(F.col("upload_date") <= F.lit(cutoff))
+
+
+def extract_sql(first, last) -> str:
+    """SQL of the five extracted columns of the logs dated ``first`` to ``last``."""
+    return ("SELECT user_id, event_type, create_date, physical_odometer_km, odometer_km "
+            f"FROM driver_history WHERE {dates.in_days_sql('create_date', first, last)}")

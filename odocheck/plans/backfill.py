@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from odocheck.functions import dates
 from odocheck.functions.flags import EXEMPT_EVENT_TYPES
 from odocheck.operators import dimensions, flags, metrics, presentation, windows
+from odocheck.plans.reports import exception_report_sql
 from odocheck.sources import csv_files, schemas
 
 
@@ -74,3 +75,14 @@ def write_backfill(backfill: DataFrame, path: str) -> None:
     ordered = backfill.repartitionByRange("run_date", "row_no").sortWithinPartitions("run_date", "row_no")
     csv_files.write_csv(ordered.select("run_date", *schemas.REPORT_COLUMNS), path,
                         partition_by=["run_date"], dynamic=True)
+
+
+def report_backfill_sql(first_run, last_run, nearest_back: int, farthest_back: int) -> str:
+    """SQL of :func:`report_backfill`: every run date's report, each numbered on its own."""
+    a, b = dates.as_date(first_run), dates.as_date(last_run) + dt.timedelta(days=1)
+    run_dates_sql = (f"SELECT CAST(range AS DATE) AS run_date FROM "
+                     f"range(DATE '{a.isoformat()}', DATE '{b.isoformat()}', INTERVAL 1 DAY)")
+    source = (f"(SELECT r.run_date, h.* FROM driver_history h JOIN ({run_dates_sql}) r "
+              f"ON h.create_date >= CAST(r.run_date AS TIMESTAMP) - INTERVAL '{farthest_back} days' "
+              f"AND h.create_date < CAST(r.run_date AS TIMESTAMP) + INTERVAL '{1 - nearest_back} days')")
+    return exception_report_sql("TRUE", source=source, group="run_date", groups=run_dates_sql)

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from odocheck.functions import dates
 from odocheck.functions.flags import EXEMPT_EVENT_TYPES
-from odocheck.functions.labels import percent_label
+from odocheck.functions import flags as rules
+from odocheck.functions.labels import percent_label, percent_label_sql
 from odocheck.operators import dimensions, flags, metrics, presentation, windows
 from odocheck.sources import schemas
 
@@ -101,3 +102,130 @@ def user_totals_enriched(history, users, accounts, run_date,
         "user_id", "email", "account_name", "first_name", "last_name", "logs", "exceptions",
         percent_label(c("exceptions"), c("logs")).alias("exception_pct"), "below_zero",
         percent_label(c("below_zero"), c("logs")).alias("below_zero_pct"))
+
+
+# The report stated in SQL, in the staged shape: totals per user, exceptions
+# per user and type, the user directory, then the one-to-many expansion.
+# ``{log_filter}`` selects the logs; ``{exception_rule}`` and ``{below_rule}``
+# are the flag rules; ``{group}`` optionally names a grouping column such as
+# a run date, carried through every step.
+EXCEPTION_REPORT_SQL = """
+WITH logs AS (
+  SELECT {group_select} user_id, coalesce(event_type, '-') AS event_type,
+         physical_odometer_km, odometer_km, {exception_flag} AS exc, {below_flag} AS bz
+  FROM {source}
+  WHERE user_id IS NOT NULL AND {log_filter}
+),
+totals AS (
+  SELECT {group_select} user_id, CAST(count(*) AS BIGINT) AS logs,
+         CAST(sum(exc) AS BIGINT) AS exceptions, CAST(sum(bz) AS BIGINT) AS below_zero
+  FROM logs GROUP BY {group_by} user_id
+),
+by_type AS (
+  SELECT {group_select} user_id, event_type, CAST(count(*) AS BIGINT) AS n
+  FROM logs WHERE exc = 1 GROUP BY {group_by} user_id, event_type
+),
+acc AS (SELECT id, max(name) AS name FROM accounts GROUP BY id),
+dir AS (
+  SELECT u.id AS user_id, max(u.email) AS email,
+         max(CASE WHEN a.id IS NULL THEN '-' ELSE a.name END) AS account_name,
+         max(u.first_name) AS first_name, max(u.last_name) AS last_name
+  FROM vt_user u LEFT JOIN acc a ON u.account_id = a.id
+  GROUP BY u.id
+),
+lines AS (
+  SELECT {t_group_select} t.user_id, t.logs, t.exceptions, t.below_zero,
+         coalesce(b.event_type, '-') AS event_type, b.n
+  FROM totals t LEFT JOIN by_type b ON t.user_id = b.user_id {group_join}
+),
+body AS (
+  SELECT {l_group_select} l.user_id, d.email, d.account_name, d.first_name, d.last_name,
+         l.logs, l.exceptions, {exception_pct} AS exception_pct,
+         l.below_zero, {below_zero_pct} AS below_zero_pct, l.event_type,
+         CASE WHEN l.event_type = '-' THEN '-' ELSE CAST(l.n AS VARCHAR) END AS type_count,
+         CASE WHEN l.event_type = '-' THEN '-' ELSE {type_pct} END AS type_pct
+  FROM lines l LEFT JOIN dir d ON l.user_id = d.user_id
+)
+{final}"""
+
+# Numbered report rows, then the empty-window row of every group without rows.
+_NUMBERED_SQL = """SELECT {group_select}
+       CAST(row_number() OVER ({partition} ORDER BY user_id, event_type) - 1 AS BIGINT) AS row_no,
+       email, account_name, first_name, last_name, logs, exceptions, exception_pct,
+       below_zero, below_zero_pct, event_type, type_count, type_pct
+FROM body
+UNION ALL
+SELECT {empty_group_select} CAST(0 AS BIGINT), '-', '-', '-', '-', CAST(0 AS BIGINT), CAST(0 AS BIGINT),
+       '-', CAST(0 AS BIGINT), '-', '-', '0', '-'
+FROM {empty_groups}
+WHERE NOT EXISTS (SELECT 1 FROM body {empty_match})
+"""
+
+
+def exception_report_sql(log_filter: str, fallback: bool = False, source: str = "driver_history",
+                         group: str | None = None, groups: str | None = None,
+                         numbered: bool = True) -> str:
+    """:data:`EXCEPTION_REPORT_SQL` for one selection of logs.
+
+    With ``group``, ``source`` must provide that column and ``groups`` is a
+    relation of all its values, each getting its own numbering and its own
+    empty row.  Without ``numbered``, the labelled lines are returned as they
+    are, with ``user_id`` and no empty rows.
+    """
+    exc = rules.FALLBACK_EXCEPTION_RULE_SQL if fallback else rules.EXCEPTION_RULE_SQL
+    below = rules.FALLBACK_BELOW_ZERO_RULE_SQL if fallback else rules.BELOW_ZERO_RULE_SQL
+    g = {
+        "group_select": f"{group}," if group else "",
+        "group_by": f"{group}," if group else "",
+        "t_group_select": f"t.{group}," if group else "",
+        "l_group_select": f"l.{group}," if group else "",
+        "group_join": f"AND t.{group} = b.{group}" if group else "",
+        "partition": f"PARTITION BY {group}" if group else "",
+        "empty_group_select": f"g.{group}," if group else "",
+        "empty_groups": f"({groups}) g" if group else "(SELECT 1) g",
+        "empty_match": f"WHERE body.{group} = g.{group}" if group else "",
+    }
+    final = _NUMBERED_SQL.format(**g) if numbered else "SELECT * FROM body"
+    return EXCEPTION_REPORT_SQL.format(
+        final=final, source=source, log_filter=log_filter,
+        exception_flag=rules.flag_sql(exc), below_flag=rules.flag_sql(below),
+        exception_pct=percent_label_sql("l.exceptions", "l.logs"),
+        below_zero_pct=percent_label_sql("l.below_zero", "l.logs"),
+        type_pct=percent_label_sql("l.n", "l.logs"), **g)
+
+
+def trailing_report_sql(run_date, days_back: int = dates.TRAILING_DAYS_BACK, **kw) -> str:
+    """SQL of :func:`trailing_report`."""
+    first, last = dates.trailing_range(run_date, days_back)
+    return exception_report_sql(dates.in_days_sql("create_date", first, last), **kw)
+
+
+def daily_report_sql(run_date, days_back: int = dates.DAILY_DAYS_BACK) -> str:
+    """SQL of :func:`daily_report`."""
+    first, last = dates.previous_day_range(run_date, days_back)
+    return exception_report_sql(dates.in_days_sql("create_date", first, last))
+
+
+def user_totals_enriched_sql(run_date, days_back: int = dates.TRAILING_DAYS_BACK) -> str:
+    """SQL of :func:`user_totals_enriched`."""
+    first, last = dates.trailing_range(run_date, days_back)
+    window = dates.in_days_sql("create_date", first, last)
+    return f"""
+WITH t AS (
+  SELECT user_id, CAST(count(*) AS BIGINT) AS logs,
+         CAST(sum({rules.flag_sql(rules.EXCEPTION_RULE_SQL)}) AS BIGINT) AS exceptions,
+         CAST(sum({rules.flag_sql(rules.BELOW_ZERO_RULE_SQL)}) AS BIGINT) AS below_zero
+  FROM driver_history WHERE user_id IS NOT NULL AND {window} GROUP BY user_id
+),
+d AS ({dimensions.USER_DIRECTORY_SQL})
+SELECT t.user_id, d.email, d.account_name, d.first_name, d.last_name, t.logs, t.exceptions,
+       {percent_label_sql('t.exceptions', 't.logs')} AS exception_pct, t.below_zero,
+       {percent_label_sql('t.below_zero', 't.logs')} AS below_zero_pct
+FROM t LEFT JOIN d ON t.user_id = d.user_id
+"""
+
+
+def report_bundle_sql(run_date) -> str:
+    """SQL of the two labelled reports of a nightly run."""
+    return (f"SELECT 'trailing' AS report, * FROM ({trailing_report_sql(run_date)}) a "
+            f"UNION ALL SELECT 'daily' AS report, * FROM ({daily_report_sql(run_date)}) b")

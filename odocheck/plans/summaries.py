@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from odocheck.functions import dates
 from odocheck.functions import flags as rules
-from odocheck.functions.labels import percent_label
+from odocheck.functions.labels import percent_label, percent_label_sql
 from odocheck.operators import dimensions, flags, metrics, windows
 from odocheck.plans import reports
 
@@ -198,3 +198,144 @@ def approx_exception_rate_quantiles(history, users, accounts, run_date, accuracy
     q = F.percentile_approx("share", [0.5, 0.9], accuracy)
     return (per_user.groupBy("account_id").agg(_count().alias("drivers"), q.alias("_q"))
             .select("account_id", "drivers", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")))
+
+
+# --- the same summaries stated in SQL --------------------------------------------
+
+def _flagged_all_sql(where: str = "TRUE") -> str:
+    return (f"SELECT *, coalesce(event_type, '-') AS et, "
+            f"{rules.flag_sql(rules.EXCEPTION_RULE_SQL)} AS exc, "
+            f"{rules.flag_sql(rules.BELOW_ZERO_RULE_SQL)} AS bz "
+            f"FROM driver_history WHERE {where}")
+
+
+def _trailing_totals_sql(run_date, days_back=dates.TRAILING_DAYS_BACK) -> str:
+    first, last = dates.trailing_range(run_date, days_back)
+    return (f"SELECT user_id, CAST(count(*) AS BIGINT) AS logs, CAST(sum(exc) AS BIGINT) AS exceptions, "
+            f"CAST(sum(bz) AS BIGINT) AS below_zero "
+            f"FROM ({_flagged_all_sql(dates.in_days_sql('create_date', first, last))}) f "
+            f"WHERE user_id IS NOT NULL GROUP BY user_id")
+
+
+def account_exception_summary_sql(run_date) -> str:
+    """SQL of :func:`account_exception_summary`."""
+    return f"""
+WITH t AS ({_trailing_totals_sql(run_date)}),
+ua AS ({dimensions.USER_ACCOUNT_SQL}),
+per AS (
+  SELECT ua.account_id, t.* FROM t LEFT JOIN ua ON t.user_id = ua.user_id
+)
+SELECT p.account_id, n.name AS account_name, CAST(count(*) AS BIGINT) AS drivers,
+       CAST(sum(CASE WHEN exceptions >= 1 THEN 1 ELSE 0 END) AS BIGINT) AS exception_drivers,
+       CAST(sum(logs) AS BIGINT) AS logs, CAST(sum(exceptions) AS BIGINT) AS exceptions,
+       CAST(sum(below_zero) AS BIGINT) AS below_zero,
+       {percent_label_sql('sum(exceptions)', 'sum(logs)')} AS exception_pct
+FROM per p LEFT JOIN (SELECT id, max(name) AS name FROM accounts GROUP BY id) n ON p.account_id = n.id
+GROUP BY p.account_id, n.name
+"""
+
+
+def event_type_exception_summary_sql(run_date) -> str:
+    """SQL of :func:`event_type_exception_summary`."""
+    first, last = dates.trailing_range(run_date)
+    exempt = ", ".join(f"'{t}'" for t in rules.EXEMPT_EVENT_TYPES)
+    return f"""
+SELECT et AS event_type, et IN ({exempt}) AS exempt, CAST(count(*) AS BIGINT) AS logs,
+       CAST(sum(CASE WHEN physical_odometer_km <= 0 THEN 1 ELSE 0 END) AS BIGINT) AS bad_readings,
+       CAST(sum(exc) AS BIGINT) AS exceptions, CAST(sum(bz) AS BIGINT) AS below_zero,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS drivers
+FROM ({_flagged_all_sql(dates.in_days_sql('create_date', first, last))}) f
+GROUP BY et
+"""
+
+
+def top_exception_users_sql(run_date, top: int = 20) -> str:
+    """SQL of :func:`top_exception_users`."""
+    return f"""
+WITH e AS ({reports.user_totals_enriched_sql(run_date)})
+SELECT CAST(row_number() OVER (ORDER BY exceptions DESC, logs DESC, user_id) AS INTEGER) AS rank_no,
+       user_id, email, account_name, logs, exceptions, exception_pct
+FROM e WHERE exceptions >= 1
+ORDER BY exceptions DESC, logs DESC, user_id
+LIMIT {top}
+"""
+
+
+def inactive_users_sql(run_date) -> str:
+    """SQL of :func:`inactive_users`."""
+    first, last = dates.trailing_range(run_date)
+    return f"""
+WITH d AS ({dimensions.USER_DIRECTORY_SQL})
+SELECT d.user_id, d.email, d.account_name,
+       (SELECT max(h.create_date) FROM driver_history h
+         WHERE h.user_id = d.user_id AND h.create_date < TIMESTAMP '{first.isoformat()} 00:00:00') AS last_log
+FROM d
+WHERE NOT EXISTS (SELECT 1 FROM driver_history h
+                  WHERE h.user_id = d.user_id AND {dates.in_days_sql('h.create_date', first, last)})
+"""
+
+
+DAILY_ACTIVE_USERS_BY_ACCOUNT_SQL = """
+WITH f AS ({flagged}),
+ua AS ({user_account})
+SELECT CAST(f.create_date AS DATE) AS log_day, ua.account_id, CAST(count(*) AS BIGINT) AS logs,
+       CAST(count(DISTINCT f.user_id) AS BIGINT) AS active_drivers,
+       CAST(count(DISTINCT CASE WHEN f.exc = 1 THEN f.user_id END) AS BIGINT) AS exception_drivers
+FROM f LEFT JOIN ua ON f.user_id = ua.user_id
+WHERE f.user_id IS NOT NULL AND f.create_date IS NOT NULL
+GROUP BY CAST(f.create_date AS DATE), ua.account_id
+"""
+
+
+def daily_active_users_by_account_sql() -> str:
+    """SQL of :func:`daily_active_users_by_account`."""
+    return DAILY_ACTIVE_USERS_BY_ACCOUNT_SQL.format(flagged=_flagged_all_sql(),
+                                                    user_account=dimensions.USER_ACCOUNT_SQL)
+
+
+def daily_exception_trend_sql() -> str:
+    """SQL of :func:`daily_exception_trend`."""
+    return f"""
+SELECT CAST(create_date AS DATE) AS log_day, CAST(count(*) AS BIGINT) AS logs,
+       CAST(sum(exc) AS BIGINT) AS exceptions, CAST(sum(bz) AS BIGINT) AS below_zero,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS drivers,
+       CAST(count(DISTINCT CASE WHEN exc = 1 THEN user_id END) AS BIGINT) AS exception_drivers,
+       {percent_label_sql('sum(exc)', 'count(*)')} AS exception_pct
+FROM ({_flagged_all_sql('create_date IS NOT NULL')}) f
+GROUP BY CAST(create_date AS DATE)
+"""
+
+
+def exception_change_day_over_day_sql(run_date) -> str:
+    """SQL of :func:`exception_change_day_over_day`."""
+    d = dates.as_date(run_date)
+    prev, last = d - dt.timedelta(days=2), d - dt.timedelta(days=1)
+    window = dates.in_days_sql("create_date", prev, last)
+    is_last = f"CAST(create_date AS DATE) = DATE '{last.isoformat()}'"
+    return f"""
+SELECT user_id,
+       CAST(sum(CASE WHEN NOT ({is_last}) THEN 1 ELSE 0 END) AS BIGINT) AS logs_prev,
+       CAST(sum(CASE WHEN NOT ({is_last}) THEN exc ELSE 0 END) AS BIGINT) AS exceptions_prev,
+       CAST(sum(CASE WHEN {is_last} THEN 1 ELSE 0 END) AS BIGINT) AS logs_last,
+       CAST(sum(CASE WHEN {is_last} THEN exc ELSE 0 END) AS BIGINT) AS exceptions_last,
+       CAST(sum(CASE WHEN {is_last} THEN exc ELSE 0 END)
+            - sum(CASE WHEN NOT ({is_last}) THEN exc ELSE 0 END) AS BIGINT) AS exception_change
+FROM ({_flagged_all_sql(window)}) f
+WHERE user_id IS NOT NULL
+GROUP BY user_id
+"""
+
+
+def late_logs_sql(report_hour: int = 6, days_back=dates.TRAILING_DAYS_BACK) -> str:
+    """SQL of :func:`late_logs`."""
+    def moment(days):
+        return f"(CAST(CAST(create_date AS DATE) AS TIMESTAMP) + INTERVAL '{days} days' + INTERVAL '{report_hour} hours')"
+    return f"""
+SELECT CAST(create_date AS DATE) AS log_day, CAST(count(*) AS BIGINT) AS logs,
+       CAST(sum(CASE WHEN upload_date > {moment(1)} THEN 1 ELSE 0 END) AS BIGINT) AS missed_daily,
+       CAST(sum(CASE WHEN upload_date > {moment(days_back)} THEN 1 ELSE 0 END) AS BIGINT) AS missed_all,
+       CAST(sum(CASE WHEN upload_date > {moment(1)} AND exc = 1 THEN 1 ELSE 0 END) AS BIGINT)
+         AS missed_exceptions
+FROM ({_flagged_all_sql('create_date IS NOT NULL AND upload_date IS NOT NULL')}) f
+GROUP BY CAST(create_date AS DATE)
+"""

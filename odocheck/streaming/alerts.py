@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from odocheck.functions import flags as rules
 from odocheck.operators import dimensions, flags
 from odocheck.streaming.common import run_available
 
@@ -30,3 +31,13 @@ def run_exception_alerts(spark: SparkSession, log_stream: DataFrame, users: Data
     alerts = exception_alerts(log_stream, users, accounts)
     run_available(alerts.writeStream.format("parquet").outputMode("append"), checkpoint, out_dir)
     return spark.read.parquet(out_dir)
+
+
+def exception_alerts_sql() -> str:
+    """SQL of the final alert rows: every exception of the log with the driver's details."""
+    return f"""
+SELECT h.user_id, coalesce(h.event_type, '-') AS event_type, h.create_date, h.physical_odometer_km,
+       h.upload_date, d.email, d.account_name
+FROM driver_history h LEFT JOIN ({dimensions.USER_DIRECTORY_SQL}) d ON h.user_id = d.user_id
+WHERE {rules.EXCEPTION_RULE_SQL.replace('physical_odometer_km', 'h.physical_odometer_km').replace('event_type', 'h.event_type')}
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from odocheck.functions import dates
 from odocheck.operators import dimensions, flags, metrics, presentation
+from odocheck.plans.reports import exception_report_sql
 from odocheck.sources import schemas
 from odocheck.streaming.common import run_available
 from odocheck.streaming.tables import read_table, upsert_partitions
@@ -48,3 +49,10 @@ def run_daily_reports(spark: SparkSession, log_stream: DataFrame, users: DataFra
 
     run_available(counts.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
     return reports_from_counts(read_table(spark, table, COUNT_COLUMNS), users, accounts)
+
+
+def daily_reports_sql() -> str:
+    """SQL of the final rows: the daily report lines of every calendar day."""
+    source = "(SELECT CAST(create_date AS DATE) AS log_day, * FROM driver_history)"
+    return exception_report_sql("create_date IS NOT NULL", source=source, group="log_day",
+                                numbered=False)
