@@ -74,7 +74,7 @@ def write_backfill(backfill: DataFrame, path: str) -> None:
     """
     ordered = backfill.repartitionByRange("run_date", "row_no").sortWithinPartitions("run_date", "row_no")
     csv_files.write_csv(ordered.select("run_date", *schemas.REPORT_COLUMNS), path,
-                        partition_by=["run_date"], dynamic=True)
+                        partition_by=["run_date"], dynamic=True, options=csv_files.REPORT_OPTIONS)
 
 
 def report_backfill_sql(first_run, last_run, nearest_back: int, farthest_back: int) -> str:
