@@ -76,7 +76,11 @@ def users_missing_account(users: DataFrame, accounts: DataFrame) -> DataFrame:
     """Distinct (user_id, account_id) of user rows whose account is NULL or unknown."""
     known = accounts.select(F.col("id").alias("account_id")).where(F.col("account_id").isNotNull())
     refs = users.select(F.col("id").alias("user_id"), "account_id")
-    return refs.join(known, "account_id", "left_anti").select("user_id", "account_id").distinct()
+    # NULL references cannot match; they bypass the anti-join rather than all
+    # landing in the one partition a NULL key hashes to.
+    dangling = refs.where(F.col("account_id").isNotNull()).join(known, "account_id", "left_anti")
+    empty = refs.where(F.col("account_id").isNull())
+    return dangling.select("user_id", "account_id").unionByName(empty).distinct()
 
 
 # The user directory in SQL.

@@ -20,7 +20,11 @@ def build_session(app_name: str = "odocheck", master: str | None = None,
                .config("spark.ui.enabled", "false")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-               .config("spark.sql.adaptive.skewJoin.enabled", "true"))
+               .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               # Streaming state (per driver and day) outgrows executor memory on
+               # a large log; RocksDB keeps it on local disk with checkpointed changes.
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"))
     if master:
         builder = builder.master(master)
     if shuffle_partitions:

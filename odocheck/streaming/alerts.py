@@ -1,36 +1,67 @@
 """Exception alerts: every odometer exception with the driver's details, as logs arrive.
 
-The stream of logs is flagged, reduced to exceptions and joined (left
-outer, stream to static) to the user directory; the Parquet file sink with a
-checkpoint makes the output exactly-once across restarts.  No row is
-dropped as late: the job has no event-time state.
+Each micro-batch is flagged and reduced to its exceptions.  The user
+directory is computed once per run and checkpointed; every batch then cuts
+it down to the drivers the batch mentions (a semi-join the optimizer can
+broadcast, as a batch names few drivers) and joins its exceptions to that
+small slice, so the directory is never shuffled per batch.  Each batch is
+written to its own ``batch_id`` folder in overwrite mode, so a batch
+replayed after a restart replaces its earlier output instead of repeating
+it.  No row is dropped as late: the job keeps no event-time state.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from odocheck.functions import flags as rules
 from odocheck.operators import dimensions, flags
+from odocheck.session import checkpoint_dir
 from odocheck.streaming.common import run_available
 
+ALERT_SCHEMA = T.StructType([
+    T.StructField("user_id", T.LongType()),
+    T.StructField("event_type", T.StringType()),
+    T.StructField("create_date", T.TimestampNTZType()),
+    T.StructField("physical_odometer_km", T.DoubleType()),
+    T.StructField("upload_date", T.TimestampNTZType()),
+    T.StructField("email", T.StringType()),
+    T.StructField("account_name", T.StringType()),
+])
+ALERT_COLUMNS = ALERT_SCHEMA.fieldNames()
 
-def exception_alerts(log_stream: DataFrame, users: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Streaming exceptions with email and account name (NULL for unknown or NULL users)."""
-    exceptions = flags.filter_exception_rows(flags.flag_exceptions(log_stream))
-    directory = dimensions.user_directory(users, accounts).select("user_id", "email", "account_name")
-    return (exceptions.join(directory, "user_id", "left")
-            .select("user_id", "event_type", "create_date", "physical_odometer_km",
-                    "upload_date", "email", "account_name"))
+
+def exceptions_of(logs: DataFrame) -> DataFrame:
+    """The exceptions among ``logs`` (batch or stream), event type filled."""
+    return flags.filter_exception_rows(flags.flag_exceptions(logs))
+
+
+def with_details(exceptions: DataFrame, directory: DataFrame) -> DataFrame:
+    """Exceptions with email and account name; NULL for unknown or NULL drivers."""
+    drivers = exceptions.select("user_id").where(F.col("user_id").isNotNull()).distinct()
+    slice_ = directory.join(drivers, "user_id", "left_semi").select("user_id", "email", "account_name")
+    return exceptions.join(slice_, "user_id", "left").select(*ALERT_COLUMNS)
 
 
 def run_exception_alerts(spark: SparkSession, log_stream: DataFrame, users: DataFrame,
                          accounts: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
     """Process the available logs into the alert folder and return all alerts so far."""
-    alerts = exception_alerts(log_stream, users, accounts)
-    run_available(alerts.writeStream.format("parquet").outputMode("append"), checkpoint, out_dir)
-    return spark.read.parquet(out_dir)
+    checkpoint_dir(spark)
+    directory = dimensions.user_directory(users, accounts).checkpoint(eager=True)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        alerts = with_details(exceptions_of(batch), directory)
+        alerts.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+
+    run_available(log_stream.writeStream.foreachBatch(write_batch), checkpoint)
+    try:
+        return spark.read.parquet(out_dir).select(*ALERT_COLUMNS)
+    except AnalysisException:
+        # No batch has run yet: no input has arrived.
+        return spark.createDataFrame([], ALERT_SCHEMA)
 
 
 def exception_alerts_sql() -> str:
