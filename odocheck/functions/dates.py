@@ -28,10 +28,24 @@ def as_date(value) -> dt.date:
     return dt.date.fromisoformat(str(value)[:10])
 
 
+def ntz_literal(moment) -> Column:
+    """A ``TIMESTAMP_NTZ`` literal of a wall-clock moment (datetime or ISO text).
+
+    Built from text, so neither the session nor the Python time zone can
+    shift it (a Python ``datetime`` literal would become a zoned TIMESTAMP).
+    """
+    if isinstance(moment, dt.datetime):
+        text = moment.isoformat(sep=" ")
+    elif isinstance(moment, dt.date):
+        text = f"{moment.isoformat()} 00:00:00"
+    else:
+        text = str(moment)
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def midnight(day) -> Column:
     """The ``TIMESTAMP_NTZ`` literal of 00:00:00 on ``day``."""
-    d = as_date(day)
-    return F.lit(dt.datetime(d.year, d.month, d.day))
+    return ntz_literal(as_date(day))
 
 
 def trailing_range(run_date, days_back: int = TRAILING_DAYS_BACK) -> tuple[dt.date, dt.date]:

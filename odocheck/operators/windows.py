@@ -34,7 +34,7 @@ def filter_previous_day(history: DataFrame, run_date,
 
 def filter_uploaded_by(history: DataFrame, cutoff) -> DataFrame:
     """Logs the server had received by ``cutoff`` (a NULL upload time never counts)."""
-    return history.where(F.col("upload_date") <= F.lit(cutoff))
+    return history.where(F.col("upload_date") <= dates.ntz_literal(cutoff))
 
 
 def extract_sql(first, last) -> str:

@@ -43,3 +43,19 @@ def test_report_reads_back(spark, scratch):
     csv_files.write_report_csv(report, path)
     back = csv_files.read_report_csv(spark, path)
     assert sorted(back.collect()) == sorted(report.collect())
+
+
+def test_missing_type_exceptions_count_but_show_dashes(spark):
+    # Made-up logs: a driver whose exceptions include ones without an event type.
+    rows = [(7, None, "2024-03-09 01:00:00", -1.0, 1.0), (7, None, "2024-03-09 02:00:00", 0.0, 1.0),
+            (7, "Driving", "2024-03-09 03:00:00", 0.0, 1.0), (7, "OnDuty", "2024-03-09 04:00:00", 5.0, 1.0),
+            (8, None, "2024-03-09 05:00:00", -2.0, 1.0)]
+    history, users, accounts = fixtures.tables(spark, history=rows)
+    got = {r.row_no: r for r in reports.trailing_report(history, users, accounts, fixtures.RUN_DATE).collect()}
+    assert sorted(got) == [0, 1, 2]
+    seven_dash, seven_driving, eight = got[0], got[1], got[2]
+    assert (seven_dash.event_type, seven_dash.logs, seven_dash.exceptions, seven_dash.below_zero,
+            seven_dash.type_count, seven_dash.type_pct) == ("-", 4, 3, 1, "-", "-")
+    assert (seven_driving.event_type, seven_driving.type_count, seven_driving.type_pct,
+            seven_driving.exception_pct) == ("Driving", "1", "25.0%", "75.0%")
+    assert (eight.event_type, eight.exceptions, eight.type_count) == ("-", 1, "-")

@@ -90,3 +90,18 @@ def test_approx_quantiles_are_shares_of_near_rank(spark, tables):
             target = math.ceil(q * len(values))
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(k - target) for k in ranks) <= slack
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, tables):
+    history, users, accounts = tables
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for zone in ("UTC", "America/Los_Angeles", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            report = reports.report_as_of(history, users, accounts, jobs.RUN_DATE,
+                                          "2025-03-20 06:00:00")
+            results.append(sorted(report.collect(), key=repr))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert results[0] == results[1] == results[2]
