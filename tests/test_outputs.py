@@ -96,3 +96,22 @@ def test_backfill_rows_equal_single_reports(spark):
         run = dt.date(2024, 3, day)
         expected = sorted(tuple(r) for r in reports.daily_report(*tables, run).collect())
         assert sorted(tuple(r)[1:] for r in daily if r.run_date == run) == expected
+
+
+def test_command_line_runs_the_nightly_job_and_a_backfill(spark, scratch):
+    from odocheck.__main__ import main
+    history, users, accounts = fixtures.tables(spark)
+    tables = f"{scratch}/tables"
+    history.write.parquet(f"{tables}/driver_history.parquet")
+    users.write.parquet(f"{tables}/vt_user.parquet")
+    accounts.write.parquet(f"{tables}/accounts.parquet")
+    main(["nightly", "--tables", tables, "--out", f"{scratch}/out", "--run-date", fixtures.RUN_DATE])
+    main(["backfill", "--tables", tables, "--out", f"{scratch}/out", "--kind", "daily",
+          "--first", "2024-03-09", "--last", "2024-03-10"])
+    main(["report", "--tables", tables, "--out", f"{scratch}/out", "--start", "2024-03-02",
+          "--end", "2024-03-10"])
+    paths = list(bundle.report_paths(f"{scratch}/out", fixtures.RUN_DATE).values())
+    paths += [f"{scratch}/out/daily/run_date=2024-03-09", f"{scratch}/out/2024-03-02_2024-03-10"]
+    assert all(glob.glob(f"{p}/part-*") for p in paths)
+    with open(glob.glob(f"{scratch}/out/2024-03-02_2024-03-10/part-*")[0], encoding="utf-8") as fh:
+        assert fh.read().splitlines() == fixtures.EXPECTED_TRAILING
