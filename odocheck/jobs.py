@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odocheck.functions import dates
-from odocheck.functions.labels import percent_label, type_count_label, type_share_label
+from odocheck.functions.labels import (percent_label, percent_label_sql, type_count_label,
+                                       type_share_label)
 from odocheck.operators import dimensions, flags, metrics, presentation, validation, windows
 from odocheck.plans import backfill, bundle, reports, summaries
 from odocheck.session import scratch_path
@@ -413,3 +414,115 @@ def streaming_watermarked_day_counts(spark, tables_dir, out_dir=None, lateness="
     out = _out(spark, out_dir, "day-counts")
     return watermark.run_watermarked_day_counts(spark, _log_stream(spark, tables_dir),
                                                 f"{out}/days", f"{out}/_checkpoint", lateness)
+
+
+# --- SQL statements of the composed jobs above, over accounts, vt_user and driver_history ----
+
+def _trailing_sql_filter(run_date=RUN_DATE) -> str:
+    first, last = dates.trailing_range(run_date)
+    return dates.in_days_sql("create_date", first, last)
+
+
+def fill_event_type_sql(run_date=RUN_DATE) -> str:
+    """SQL of :func:`fill_event_type`."""
+    return ("SELECT user_id, coalesce(event_type, '-') AS event_type, create_date, "
+            f"physical_odometer_km, odometer_km FROM driver_history WHERE {_trailing_sql_filter(run_date)}")
+
+
+def flag_exception_sql(run_date=RUN_DATE) -> str:
+    """SQL of :func:`flag_exception`."""
+    return (f"SELECT * EXCLUDE (is_below_zero) FROM ({flags.flagged_sql(_trailing_sql_filter(run_date))}) f")
+
+
+def flag_below_zero_sql(run_date=RUN_DATE) -> str:
+    """SQL of :func:`flag_below_zero`."""
+    return (f"SELECT * EXCLUDE (is_exception) FROM ({flags.flagged_sql(_trailing_sql_filter(run_date))}) f")
+
+
+def filter_exception_rows_sql(run_date=RUN_DATE) -> str:
+    """SQL of :func:`filter_exception_rows`."""
+    return f"SELECT * FROM ({flags.flagged_sql(_trailing_sql_filter(run_date))}) f WHERE is_exception = 1"
+
+
+def calendar_day_keys_sql(run_date=RUN_DATE) -> str:
+    """SQL of :func:`calendar_day_keys`."""
+    t_first, t_last = dates.trailing_range(run_date)
+    d_first, _ = dates.previous_day_range(run_date)
+    return f"""
+SELECT CAST(create_date AS DATE) AS log_day, strftime(CAST(create_date AS DATE), '%Y-%m-%d') AS day_key,
+       CAST(count(*) AS BIGINT) AS logs,
+       CAST(create_date AS DATE) BETWEEN DATE '{t_first}' AND DATE '{t_last}' AS in_trailing,
+       CAST(create_date AS DATE) = DATE '{d_first}' AS in_daily
+FROM driver_history WHERE create_date IS NOT NULL GROUP BY CAST(create_date AS DATE)
+"""
+
+
+def _trailing_totals_sql(run_date=RUN_DATE) -> str:
+    return metrics.user_totals_sql(flags.flagged_sql(_trailing_sql_filter(run_date)))
+
+
+def percent_label_of_totals_sql(run_date=RUN_DATE) -> str:
+    """SQL of :func:`percent_label_of_totals`."""
+    return (f"SELECT user_id, logs, exceptions, {percent_label_sql('exceptions', 'logs')} AS exception_pct, "
+            f"below_zero, {percent_label_sql('below_zero', 'logs')} AS below_zero_pct "
+            f"FROM ({_trailing_totals_sql(run_date)}) t")
+
+
+def _trailing_body_sql(run_date=RUN_DATE) -> str:
+    return reports.exception_report_sql(_trailing_sql_filter(run_date), numbered=False)
+
+
+def type_share_labels_sql(run_date=RUN_DATE) -> str:
+    """SQL of :func:`type_share_labels`."""
+    return f"SELECT user_id, event_type, logs, type_count, type_pct FROM ({_trailing_body_sql(run_date)}) b"
+
+
+def sort_report_sql(run_date=RUN_DATE) -> str:
+    """SQL of :func:`sort_report` (as a set of rows)."""
+    return _trailing_body_sql(run_date)
+
+
+def number_report_rows_sql(run_date=RUN_DATE) -> str:
+    """SQL of :func:`number_report_rows`."""
+    return ("SELECT CAST(row_number() OVER (ORDER BY user_id, event_type) - 1 AS BIGINT) AS row_no, "
+            f"user_id, event_type FROM ({_trailing_body_sql(run_date)}) b")
+
+
+def join_totals_users_sql(run_date=RUN_DATE) -> str:
+    """SQL of :func:`join_totals_users`."""
+    return (f"SELECT t.user_id, t.logs, t.exceptions, t.below_zero, d.email, d.account_name, "
+            f"d.first_name, d.last_name FROM ({_trailing_totals_sql(run_date)}) t "
+            f"LEFT JOIN ({dimensions.USER_DIRECTORY_SQL}) d ON t.user_id = d.user_id")
+
+
+def join_totals_exceptions_sql(run_date=RUN_DATE) -> str:
+    """SQL of :func:`join_totals_exceptions`."""
+    flagged = flags.flagged_sql(_trailing_sql_filter(run_date))
+    return (f"SELECT t.user_id, t.logs, t.exceptions, t.below_zero, coalesce(b.event_type, '-') AS event_type, "
+            f"b.exceptions AS type_exceptions FROM ({metrics.user_totals_sql(flagged)}) t "
+            f"LEFT JOIN ({metrics.exceptions_by_type_sql(flagged)}) b ON t.user_id = b.user_id")
+
+
+# Every user row with its account name; '-' when no account has its account_id.
+JOIN_USERS_ACCOUNTS_SQL = """
+SELECT u.id, u.first_name, u.last_name, u.email, u.account_id,
+       CASE WHEN a.id IS NULL THEN '-' ELSE a.name END AS account_name
+FROM vt_user u LEFT JOIN (SELECT id, max(name) AS name FROM accounts GROUP BY id) a ON u.account_id = a.id
+"""
+
+# One row per user id with its greatest details, account name and matched account id.
+AGG_USER_ATTRIBUTES_SQL = """
+SELECT u.id AS user_id, max(u.email) AS email,
+       max(CASE WHEN a.id IS NULL THEN '-' ELSE a.name END) AS account_name,
+       max(u.first_name) AS first_name, max(u.last_name) AS last_name, max(a.id) AS account_id
+FROM vt_user u LEFT JOIN (SELECT id, max(name) AS name FROM accounts GROUP BY id) a ON u.account_id = a.id
+GROUP BY u.id
+"""
+
+
+def extract_snapshots_sql(run_date=RUN_DATE) -> str:
+    """SQL of :func:`extract_snapshots`: the rows each snapshot holds."""
+    return ("SELECT 'vt_user' AS snapshot_name, CAST(count(*) AS BIGINT) AS row_count FROM vt_user "
+            "UNION ALL SELECT 'account', CAST(count(*) AS BIGINT) FROM accounts "
+            "UNION ALL SELECT 'history', CAST(count(*) AS BIGINT) FROM driver_history "
+            f"WHERE {_trailing_sql_filter(run_date)}")

@@ -64,6 +64,20 @@ CASES = {
     "history_quality_audit": (jobs.history_quality_audit, validation.history_quality_audit_sql()),
     "unknown_user_logs": (jobs.unknown_user_logs, validation.unknown_user_logs_sql()),
     "duplicate_log_rows": (jobs.duplicate_log_rows, validation.DUPLICATE_LOG_ROWS_SQL),
+    "fill_event_type": (jobs.fill_event_type, jobs.fill_event_type_sql()),
+    "flag_exception": (jobs.flag_exception, jobs.flag_exception_sql()),
+    "flag_below_zero": (jobs.flag_below_zero, jobs.flag_below_zero_sql()),
+    "filter_exception_rows": (jobs.filter_exception_rows, jobs.filter_exception_rows_sql()),
+    "calendar_day_keys": (jobs.calendar_day_keys, jobs.calendar_day_keys_sql()),
+    "percent_label_of_totals": (jobs.percent_label_of_totals, jobs.percent_label_of_totals_sql()),
+    "type_share_labels": (jobs.type_share_labels, jobs.type_share_labels_sql()),
+    "sort_report": (jobs.sort_report, jobs.sort_report_sql()),
+    "number_report_rows": (jobs.number_report_rows, jobs.number_report_rows_sql()),
+    "join_totals_users": (jobs.join_totals_users, jobs.join_totals_users_sql()),
+    "join_totals_exceptions": (jobs.join_totals_exceptions, jobs.join_totals_exceptions_sql()),
+    "join_users_accounts": (jobs.join_users_accounts, jobs.JOIN_USERS_ACCOUNTS_SQL),
+    "agg_user_attributes": (jobs.agg_user_attributes, jobs.AGG_USER_ATTRIBUTES_SQL),
+    "extract_snapshots": (jobs.extract_snapshots, jobs.extract_snapshots_sql()),
     "streaming_exception_alerts": (jobs.streaming_exception_alerts, alerts.exception_alerts_sql()),
     "streaming_user_day_totals": (jobs.streaming_user_day_totals,
                                   metrics.user_daily_totals_sql(flags.flagged_sql("TRUE"))),
