@@ -89,38 +89,44 @@ def unknown_user_logs(flagged: DataFrame, users: DataFrame) -> DataFrame:
 
 def history_quality_audit(history: DataFrame, users: DataFrame,
                           expected_span=EXPECTED_SPAN, exempt=rules.EXEMPT_EVENT_TYPES) -> DataFrame:
-    """One row of defect counts over the whole event log."""
+    """One row of defect counts over the whole event log.
+
+    The log is scanned twice: once aggregated per driver id (every row check
+    is a per-driver sum, so the per-row checks and the unknown-driver count
+    come from the same partially aggregated shuffle) and once grouped by whole
+    rows for the repeated-row count.
+    """
     c = F.col
     reading = c("physical_odometer_km")
     first, last = expected_span
-    row_checks = history.agg(
-        _count().alias("row_count"),
-        _count_if(c("user_id").isNull()).alias("null_user_id"),
-        _count_if(c("event_type").isNull()).alias("null_event_type"),
-        _count_if(c("event_type").isin(*exempt)).alias("exempt_event_type"),
-        _count_if(c("create_date").isNull()).alias("null_create_date"),
-        _count_if(c("create_date").isNotNull()
-                  & ~dates.in_days(c("create_date"), first, last)).alias("outside_span"),
-        _count_if(c("upload_date").isNull()).alias("null_upload_date"),
-        _count_if(reading.isNull()).alias("null_reading"),
-        _count_if(F.isnan(reading)).alias("nan_reading"),
-        _count_if(reading == 0).alias("zero_reading"),
-        _count_if(reading < 0).alias("negative_reading"))
-    per_user = (history.where(c("user_id").isNotNull()).groupBy("user_id")
-                .agg(_count().alias("_n")))
-    known = users.select(c("id").alias("user_id"))
-    unknown = (per_user.join(known, "user_id", "left_anti")
-               .agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("unknown_user_id")))
+    checks = {
+        "null_event_type": c("event_type").isNull(),
+        "exempt_event_type": c("event_type").isin(*exempt),
+        "null_create_date": c("create_date").isNull(),
+        "outside_span": c("create_date").isNotNull() & ~dates.in_days(c("create_date"), first, last),
+        "null_upload_date": c("upload_date").isNull(),
+        "null_reading": reading.isNull(),
+        "nan_reading": F.isnan(reading),
+        "zero_reading": reading == 0,
+        "negative_reading": reading < 0,
+    }
+    per_user = history.groupBy("user_id").agg(
+        _count().alias("rows"), *[_count_if(cond).alias(name) for name, cond in checks.items()])
+    known = users.select(c("id").alias("user_id")).distinct().withColumn("known", F.lit(True))
+    marked = per_user.join(known, "user_id", "left")
+    row_checks = marked.agg(
+        F.sum("rows").cast("long").alias("row_count"),
+        F.sum(F.when(c("user_id").isNull(), c("rows")).otherwise(0)).cast("long").alias("null_user_id"),
+        F.sum(F.when(c("user_id").isNotNull() & c("known").isNull(), c("rows")).otherwise(0))
+        .cast("long").alias("unknown_user_id"),
+        *[F.sum(name).cast("long").alias(name) for name in checks])
     repeated = (_row_groups(history)
                 .agg(F.coalesce(F.sum(c("copies") - 1), F.lit(0)).cast("long").alias("repeated_rows")))
-    parts = [row_checks, unknown, repeated]
-    # Each part is one row; stacking them and taking the maximum per column
-    # yields a single row without joining.
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    order = ["row_count", "null_user_id", "unknown_user_id", "null_event_type",
-             "exempt_event_type", "null_create_date", "outside_span", "null_upload_date",
-             "null_reading", "nan_reading", "zero_reading", "negative_reading", "repeated_rows"]
-    return stacked.agg(*[F.max(x).cast("long").alias(x) for x in order])
+    # Both parts are single rows; stacking them and taking the maximum per
+    # column yields one row without a join.
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [row_checks, repeated])
+    order = ["row_count", "null_user_id", "unknown_user_id", *checks, "repeated_rows"]
+    return stacked.agg(*[F.coalesce(F.max(x), F.lit(0)).cast("long").alias(x) for x in order])
 
 
 USER_RECORD_CONFLICTS_SQL = """

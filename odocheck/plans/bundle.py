@@ -1,9 +1,10 @@
 """The nightly run: one extract, three snapshots and both reports.
 
-The three tables are read once with declared types and checkpointed to the
-session's shared checkpoint folder, so the snapshots and both reports see
-exactly the same rows even if the source changes or an executor is lost in
-between.  If taking the extract fails, it is retried; if every attempt
+The three tables are read once with declared types and written as Parquet
+tables under the session's shared checkpoint folder; the snapshots and both
+reports read those files, so they see exactly the same rows even if the
+source changes or an executor is lost in between, and the reports still get
+column pruning and filter pushdown on the extract.  If taking the extract fails, it is retried; if every attempt
 fails, the run stops before anything is written, so no report ever comes
 from a partial extract.  Every output is written in overwrite mode, so a
 rerun for the same run date replaces all five.
@@ -22,7 +23,7 @@ from pyspark.sql import types as T
 from odocheck.functions import dates
 from odocheck.operators import windows
 from odocheck.plans import reports
-from odocheck.session import checkpoint_dir
+from odocheck.session import scratch_path
 from odocheck.sources import csv_files, schemas
 
 log = logging.getLogger(__name__)
@@ -40,22 +41,33 @@ class Extract:
 
 def take_extract(history: DataFrame, users: DataFrame, accounts: DataFrame, run_date,
                  days_back: int = dates.TRAILING_DAYS_BACK, attempts: int = 3,
-                 wait_seconds: float = 5.0) -> Extract:
-    """Materialise the run's extract, retrying up to ``attempts`` times."""
-    checkpoint_dir(history.sparkSession)
+                 wait_seconds: float = 5.0, extract_dir: str | None = None) -> Extract:
+    """Write the run's extract once as Parquet tables and return them read back.
+
+    The tables go to ``extract_dir`` (by default a new folder under the
+    session's shared checkpoint folder).  A failed attempt is retried up to
+    ``attempts`` times; every attempt overwrites the previous one's files, and
+    the extract is only returned once all three tables are complete.
+    """
+    spark = history.sparkSession
+    base = (extract_dir or scratch_path(spark, "extract")).rstrip("/")
     logs = (windows.filter_trailing_window(history, run_date, days_back)
             .select(*schemas.HISTORY_EXTRACT_COLUMNS))
+    parts = {"vt_user": (users.select(*schemas.USERS.fieldNames()), schemas.USERS),
+             "account": (accounts.select(*schemas.ACCOUNTS.fieldNames()), schemas.ACCOUNTS),
+             "history": (logs, _extract_schema())}
     for attempt in range(1, attempts + 1):
         try:
-            return Extract(users=users.select(*schemas.USERS.fieldNames()).checkpoint(eager=True),
-                           accounts=accounts.select(*schemas.ACCOUNTS.fieldNames()).checkpoint(eager=True),
-                           history=logs.checkpoint(eager=True))
+            for name, (df, _) in parts.items():
+                df.write.mode("overwrite").parquet(f"{base}/{name}")
+            break
         except Exception:
             if attempt == attempts:
                 raise
             log.warning("extract attempt %d of %d failed; retrying", attempt, attempts, exc_info=True)
             time.sleep(wait_seconds * attempt)
-    raise AssertionError("unreachable")
+    back = {name: spark.read.schema(schema).parquet(f"{base}/{name}") for name, (_, schema) in parts.items()}
+    return Extract(users=back["vt_user"], accounts=back["account"], history=back["history"])
 
 
 def snapshot_paths(out_dir: str) -> dict[str, str]:
