@@ -15,20 +15,15 @@ from pyspark.sql import functions as F
 from odocheck.functions.flags import MISSING
 
 
-def _floor_div(num: Column, den: Column) -> Column:
-    # Exact integer division of non-negative longs: the numerator is first made
-    # a multiple of the denominator, so the quotient is an exact integer.
-    return ((num - num % den) / den).cast("long")
-
-
 def percent_label(n: Column, d: Column) -> Column:
     """``100 n / d`` as a one-decimal percent string, or ``-`` when ``d`` is 0 or NULL."""
-    n = n.cast("long")
-    d = F.when(d.cast("long") != 0, d.cast("long"))
-    tenths = _floor_div(F.lit(2000) * n + d, F.lit(2) * d)
-    text = F.concat(_floor_div(tenths, F.lit(10)).cast("string"), F.lit("."),
+    n, d = n.cast("long"), d.cast("long")
+    # floor of the exact quotient: numerator and denominator are integers far
+    # below 2**53, so the double quotient never rounds across an integer.
+    tenths = F.floor(F.try_divide(n * 2000 + d, d * 2))
+    text = F.concat(F.floor(tenths / 10).cast("string"), F.lit("."),
                     (tenths % 10).cast("string"), F.lit("%"))
-    return F.when(d.isNotNull(), text).otherwise(F.lit(MISSING))
+    return F.coalesce(text, F.lit(MISSING))
 
 
 def type_count_label(event_type: Column, count: Column) -> Column:
