@@ -13,6 +13,7 @@ deterministic when tasks are retried.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,13 +59,22 @@ def number_rows(df: DataFrame, order_cols, group_cols=(), name: str = "row_no",
     parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     mask = (1 << _POSITION_BITS) - 1
     checkpoint_dir(df.sparkSession)
+    # The range shuffle samples its input in a job of its own; holding the
+    # input while it is sampled and shuffled avoids computing it twice.
+    held = not df.is_cached
+    if held:
+        df.persist(StorageLevel.MEMORY_AND_DISK)
     ranged = (df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
               .withColumn("_id", F.monotonically_increasing_id()))
     # Materialise once: the counts and the numbered rows must see the very
     # same partitioning, which two separate range shuffles do not promise.
-    tagged = (ranged.checkpoint(eager=True)
-              .withColumn("_part", F.shiftright(F.col("_id"), _POSITION_BITS))
-              .withColumn("_pos", F.col("_id").bitwiseAND(F.lit(mask))))
+    try:
+        tagged = (ranged.checkpoint(eager=True)
+                  .withColumn("_part", F.shiftright(F.col("_id"), _POSITION_BITS))
+                  .withColumn("_pos", F.col("_id").bitwiseAND(F.lit(mask))))
+    finally:
+        if held:
+            df.unpersist()
     spans = tagged.groupBy("_part", *group_cols).agg(
         F.count(F.lit(1)).alias("_cnt"), F.min("_pos").alias("_first"))
     before = Window.partitionBy(*group_cols).orderBy("_part") if group_cols else Window.orderBy("_part")

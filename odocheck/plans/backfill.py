@@ -39,7 +39,9 @@ def report_backfill(history: DataFrame, users: DataFrame, accounts: DataFrame,
     hi = last_run - dt.timedelta(days=nearest_back)
     flagged = (flags.flag_exceptions(windows.filter_days(history, lo, hi), exempt)
                .withColumn("log_day", dates.log_day(F.col("create_date"))))
-    per_day = metrics.exception_kind_counts(flagged, ["log_day"])
+    # Partitioned by user once, the fanned-out counts need no further shuffle:
+    # the per-run-date sums and the per-user window both group within a user.
+    per_day = metrics.exception_kind_counts(flagged, ["log_day"]).repartition("user_id")
     offsets = F.sequence(F.lit(nearest_back), F.lit(farthest_back))
     fanned = (per_day.withColumn("_back", F.explode(offsets))
               .withColumn("run_date", F.date_add(F.col("log_day"), F.col("_back")))
