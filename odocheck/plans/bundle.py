@@ -84,16 +84,17 @@ def report_paths(out_dir: str, run_date) -> dict[str, str]:
 
 
 def write_snapshots(extract: Extract, out_dir: str) -> DataFrame:
-    """Write the three snapshots and return (snapshot_name, row_count) read back from them."""
+    """Write the three snapshots and return (snapshot_name, row_count) of each.
+
+    The counts are taken from the Parquet extract each snapshot was written
+    from, which Spark answers from file metadata instead of re-reading the
+    CSV files.
+    """
     paths = snapshot_paths(out_dir)
     frames = {"vt_user": extract.users, "account": extract.accounts, "history": extract.history}
     for name, df in frames.items():
         csv_files.write_csv(df, paths[name])
-    spark = extract.history.sparkSession
-    read_schemas = {"vt_user": schemas.USERS, "account": schemas.ACCOUNTS,
-                    "history": _extract_schema()}
-    counts = [csv_files.read_csv(spark, paths[name], read_schemas[name])
-              .agg(F.count(F.lit(1)).alias("row_count"))
+    counts = [frames[name].agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(name).alias("snapshot_name"), "row_count") for name in SNAPSHOT_NAMES]
     out = counts[0]
     for df in counts[1:]:

@@ -115,3 +115,24 @@ def test_command_line_runs_the_nightly_job_and_a_backfill(spark, scratch):
     assert all(glob.glob(f"{p}/part-*") for p in paths)
     with open(glob.glob(f"{scratch}/out/2024-03-02_2024-03-10/part-*")[0], encoding="utf-8") as fh:
         assert fh.read().splitlines() == fixtures.EXPECTED_TRAILING
+
+
+def test_snapshots_of_dirty_tables_read_back_unchanged(spark, scratch, data_root):
+    import math
+
+    from odocheck.sources import readers
+    tables = readers.read_tables(spark, f"{data_root}/odd")
+    extract = bundle.take_extract(*tables, "2025-03-20", extract_dir=f"{scratch}/extract")
+    bundle.write_snapshots(extract, scratch)
+    paths = bundle.snapshot_paths(scratch)
+    read_schemas = {"vt_user": schemas.USERS, "account": schemas.ACCOUNTS,
+                    "history": extract.history.schema}
+    frames = {"vt_user": extract.users, "account": extract.accounts, "history": extract.history}
+
+    def normal(rows):
+        return sorted((tuple("NaN" if isinstance(v, float) and math.isnan(v) else v for v in r)
+                       for r in rows), key=repr)
+
+    for name, df in frames.items():
+        back = csv_files.read_csv(spark, paths[name], read_schemas[name])
+        assert normal(back.collect()) == normal(df.collect()), name
