@@ -82,14 +82,21 @@ def top_exception_users(history, users, accounts, run_date, top: int = 20,
                         days_back=dates.TRAILING_DAYS_BACK) -> DataFrame:
     """The ``top`` drivers by exceptions (then logs, then lowest id), ranked from 1.
 
-    ``orderBy().limit()`` runs as a per-partition top-k followed by a merge,
-    so only ``top`` rows per partition reach the final step.
+    The ranking runs on the per-driver totals alone (``orderBy().limit()`` is a
+    per-partition top-k and a merge of ``top`` rows per partition); only the
+    chosen drivers are then looked up in the user directory, which is first cut
+    down to them by a semi-join against those ``top`` ids.
     """
-    enriched = reports.user_totals_enriched(history, users, accounts, run_date, days_back)
+    totals = metrics.user_totals(_trailing_flagged(history, run_date, days_back))
     order = [F.col("exceptions").desc(), F.col("logs").desc(), F.col("user_id").asc()]
-    best = enriched.where(F.col("exceptions") >= 1).orderBy(*order).limit(top)
-    return best.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank_no"),
-                       "user_id", "email", "account_name", "logs", "exceptions", "exception_pct")
+    best = totals.where(F.col("exceptions") >= 1).orderBy(*order).limit(top)
+    directory = dimensions.user_directory(users, accounts)
+    chosen = directory.join(F.broadcast(best.select("user_id")), "user_id", "left_semi")
+    ranked = best.join(chosen.select("user_id", "email", "account_name"), "user_id", "left")
+    return ranked.select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank_no"),
+        "user_id", "email", "account_name", "logs", "exceptions",
+        percent_label(F.col("exceptions"), F.col("logs")).alias("exception_pct"))
 
 
 def inactive_users(history, users, accounts, run_date,

@@ -1,4 +1,7 @@
-"""The user dimension: account names, repeated ids and unknown users."""
+"""The user dimension: account names, repeated ids and unknown users.
+
+All names, e-mails and ids are made up for the tests.
+"""
 
 from __future__ import annotations
 
