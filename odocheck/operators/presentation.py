@@ -61,7 +61,8 @@ def number_rows(df: DataFrame, order_cols, group_cols=(), name: str = "row_no",
     checkpoint_dir(df.sparkSession)
     # The range shuffle samples its input in a job of its own; holding the
     # input while it is sampled and shuffled avoids computing it twice.
-    held = not df.is_cached
+    level = df.storageLevel
+    held = not (level.useMemory or level.useDisk)
     if held:
         df.persist(StorageLevel.MEMORY_AND_DISK)
     ranged = (df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)

@@ -50,8 +50,10 @@ def exception_report(history: DataFrame, users: DataFrame, accounts: DataFrame,
     ``uploaded_by``, only logs the server had received by that moment count.
     With ``fallback``, a missing physical reading is judged by ``odometer_km``.
     """
+    if (first is None) != (last is None):
+        raise ValueError("give both first and last day, or neither")
     logs = history
-    if first is not None or last is not None:
+    if first is not None:
         logs = windows.filter_days(logs, first, last)
     if uploaded_by is not None:
         logs = windows.filter_uploaded_by(logs, uploaded_by)
