@@ -15,12 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from odocheck.functions import flags as rules
 from odocheck.operators import dimensions, flags
 from odocheck.session import checkpoint_dir
-from odocheck.streaming.common import run_available
+from odocheck.streaming.common import read_output, run_available
 
 ALERT_SCHEMA = T.StructType([
     T.StructField("user_id", T.LongType()),
@@ -57,11 +56,7 @@ def run_exception_alerts(spark: SparkSession, log_stream: DataFrame, users: Data
         alerts.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
 
     run_available(log_stream.writeStream.foreachBatch(write_batch), checkpoint)
-    try:
-        return spark.read.parquet(out_dir).select(*ALERT_COLUMNS)
-    except AnalysisException:
-        # No batch has run yet: no input has arrived.
-        return spark.createDataFrame([], ALERT_SCHEMA)
+    return read_output(spark, out_dir, ALERT_SCHEMA)
 
 
 def exception_alerts_sql() -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -27,3 +28,12 @@ def run_available(writer: DataStreamWriter, checkpoint: str, path: str | None =
     query = writer.start(path) if path else writer.start()
     query.awaitTermination()
     return query
+
+
+def read_output(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A job's Parquet output with its declared columns; empty while nothing has arrived."""
+    try:
+        df = spark.read.parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from odocheck.functions import dates
 from odocheck.operators import dimensions, flags, metrics, presentation
@@ -19,7 +20,13 @@ from odocheck.sources import schemas
 from odocheck.streaming.common import run_available
 from odocheck.streaming.tables import read_table, upsert_partitions
 
-COUNT_COLUMNS = ["log_day", "user_id", "kind", "n", "below"]
+COUNT_SCHEMA = T.StructType([
+    T.StructField("log_day", T.DateType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("n", T.LongType()),
+    T.StructField("below", T.LongType()),
+])
 
 
 def kind_counts_stream(log_stream: DataFrame) -> DataFrame:
@@ -48,7 +55,7 @@ def run_daily_reports(spark: SparkSession, log_stream: DataFrame, users: DataFra
         upsert_partitions(batch, table, keys, "log_day")
 
     run_available(counts.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
-    return reports_from_counts(read_table(spark, table, COUNT_COLUMNS), users, accounts)
+    return reports_from_counts(read_table(spark, table, COUNT_SCHEMA), users, accounts)
 
 
 def daily_reports_sql() -> str:

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from odocheck.session import checkpoint_dir
+from odocheck.streaming.common import read_output
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -44,6 +45,6 @@ def upsert_partitions(batch: DataFrame, path: str, keys, partition_col: str) ->
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
 
 
-def read_table(spark: SparkSession, path: str, columns) -> DataFrame:
-    """The current table, columns in the given order."""
-    return spark.read.parquet(path).select(*columns)
+def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The current table with its declared columns; empty before the first merge."""
+    return read_output(spark, path, schema)

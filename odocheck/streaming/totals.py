@@ -8,13 +8,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from odocheck.functions import dates
 from odocheck.operators import flags
 from odocheck.streaming.common import run_available
 from odocheck.streaming.tables import read_table, upsert_partitions
 
-TOTALS_COLUMNS = ["user_id", "log_day", "logs", "exceptions", "below_zero"]
+TOTALS_SCHEMA = T.StructType([
+    T.StructField("user_id", T.LongType()),
+    T.StructField("log_day", T.DateType()),
+    T.StructField("logs", T.LongType()),
+    T.StructField("exceptions", T.LongType()),
+    T.StructField("below_zero", T.LongType()),
+])
+TOTALS_COLUMNS = TOTALS_SCHEMA.fieldNames()
 
 
 def user_day_totals_stream(log_stream: DataFrame) -> DataFrame:
@@ -36,4 +44,4 @@ def run_user_day_totals(spark: SparkSession, log_stream: DataFrame, table: str,
         upsert_partitions(batch, table, ["user_id", "log_day"], "log_day")
 
     run_available(totals.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
-    return read_table(spark, table, TOTALS_COLUMNS)
+    return read_table(spark, table, TOTALS_SCHEMA)

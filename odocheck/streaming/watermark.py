@@ -12,10 +12,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from odocheck.functions import dates
 from odocheck.operators import flags
-from odocheck.streaming.common import run_available
+from odocheck.streaming.common import read_output, run_available
+
+
+DAY_COUNTS_SCHEMA = T.StructType([
+    T.StructField("log_day", T.DateType()),
+    T.StructField("logs", T.LongType()),
+    T.StructField("exceptions", T.LongType()),
+    T.StructField("below_zero", T.LongType()),
+])
 
 
 def watermarked_day_counts(log_stream: DataFrame, lateness: str = "1 day",
@@ -40,4 +49,4 @@ def run_watermarked_day_counts(spark: SparkSession, log_stream: DataFrame, out_d
     """Process the available logs and return the days closed so far."""
     counts = watermarked_day_counts(log_stream, lateness)
     run_available(counts.writeStream.format("parquet").outputMode("append"), checkpoint, out_dir)
-    return spark.read.parquet(out_dir)
+    return read_output(spark, out_dir, DAY_COUNTS_SCHEMA)

@@ -99,3 +99,23 @@ def test_watermark_ignores_clocks_far_ahead(spark, scratch):
     df = spark.createDataFrame(rows + [ahead], schemas.HISTORY)
     kept = df.where(F.col("create_date") <= F.col("upload_date") + F.expr("INTERVAL 1 hour"))
     assert kept.count() == 1
+
+
+def test_jobs_return_empty_results_before_any_input(spark, scratch):
+    import os
+    _, users, accounts = fixtures.tables(spark)
+    landing = f"{scratch}/in"
+    os.makedirs(landing)
+
+    def stream():
+        return common.read_history_stream(spark, landing, 1)
+
+    results = [
+        alerts.run_exception_alerts(spark, stream(), users, accounts, f"{scratch}/a", f"{scratch}/ca"),
+        totals.run_user_day_totals(spark, stream(), f"{scratch}/t", f"{scratch}/ct"),
+        daily_report.run_daily_reports(spark, stream(), users, accounts, f"{scratch}/d", f"{scratch}/cd"),
+        watermark.run_watermarked_day_counts(spark, stream(), f"{scratch}/w", f"{scratch}/cw"),
+    ]
+    assert [r.count() for r in results] == [0, 0, 0, 0]
+    assert results[1].columns == totals.TOTALS_COLUMNS
+    assert results[2].columns[:2] == ["log_day", "user_id"]
