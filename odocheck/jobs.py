@@ -19,7 +19,7 @@ from odocheck.functions import dates
 from odocheck.functions.labels import (percent_label, percent_label_sql, type_count_label,
                                        type_share_label)
 from odocheck.operators import dimensions, flags, metrics, presentation, validation, windows
-from odocheck.plans import backfill, bundle, reports, summaries
+from odocheck.plans import backfill, bundle, reports, sequences, summaries
 from odocheck.session import scratch_path
 from odocheck.sources import csv_files, readers, schemas
 from odocheck.streaming import alerts, common, daily_report, totals, watermark
@@ -526,3 +526,8 @@ def extract_snapshots_sql(run_date=RUN_DATE) -> str:
             "UNION ALL SELECT 'account', CAST(count(*) AS BIGINT) FROM accounts "
             "UNION ALL SELECT 'history', CAST(count(*) AS BIGINT) FROM driver_history "
             f"WHERE {_trailing_sql_filter(run_date)}")
+
+
+def odometer_regressions(spark, tables_dir) -> DataFrame:
+    """Logs whose physical reading fell below the driver's previous reading."""
+    return sequences.odometer_regressions(_history(spark, tables_dir))

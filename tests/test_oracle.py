@@ -10,7 +10,7 @@ import pytest
 from odocheck import jobs
 from odocheck.functions import dates
 from odocheck.operators import dimensions, flags, metrics, validation, windows
-from odocheck.plans import backfill, reports, summaries
+from odocheck.plans import backfill, reports, sequences, summaries
 from odocheck.streaming import alerts, daily_report
 
 D = jobs.RUN_DATE
@@ -78,6 +78,7 @@ CASES = {
     "join_users_accounts": (jobs.join_users_accounts, jobs.JOIN_USERS_ACCOUNTS_SQL),
     "agg_user_attributes": (jobs.agg_user_attributes, jobs.AGG_USER_ATTRIBUTES_SQL),
     "extract_snapshots": (jobs.extract_snapshots, jobs.extract_snapshots_sql()),
+    "odometer_regressions": (jobs.odometer_regressions, sequences.ODOMETER_REGRESSIONS_SQL),
     "streaming_exception_alerts": (jobs.streaming_exception_alerts, alerts.exception_alerts_sql()),
     "streaming_user_day_totals": (jobs.streaming_user_day_totals,
                                   metrics.user_daily_totals_sql(flags.flagged_sql("TRUE"))),
