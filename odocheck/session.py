@@ -9,16 +9,22 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app_name: str = "odocheck", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  file_partition_bytes: str = "256m") -> SparkSession:
     """Return a session with adaptive execution on and the UI off.
 
-    On a cluster, pass no master and let the launcher decide; size
-    ``shuffle_partitions`` so one partition of the log shuffle fits an
-    executor core (roughly input bytes / 128 MB).
+    On a cluster, pass no master and let the launcher decide.  Set
+    ``shuffle_partitions`` high enough that the largest shuffle (the partially
+    aggregated log, or the full log for the duplicate checks) gives partitions
+    of a few hundred MB; adaptive execution then coalesces small ones towards
+    the advisory size, splits skewed join partitions, and broadcasts a join side
+    only once its measured size is below the broadcast threshold.
     """
     builder = (SparkSession.builder.appName(app_name)
                .config("spark.ui.enabled", "false")
+               .config("spark.sql.files.maxPartitionBytes", file_partition_bytes)
                .config("spark.sql.adaptive.enabled", "true")
+               .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256m")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                # Streaming state (per driver and day) outgrows executor memory on
