@@ -4,11 +4,12 @@ Row numbers are assigned without moving the report into one partition.
 The rows are range-partitioned on the ordering keys and sorted inside each
 partition; ``monotonically_increasing_id`` then encodes each row's partition
 and position, and the tagged rows are checkpointed to the session's shared
-checkpoint folder so every later read sees the same tags.  A second, tiny aggregate counts the rows of each partition
-(at most one row per partition and group, so its size is bounded by the
-partition count) and a running sum over it gives each partition's offset.
-The ordering keys must be unique within a group, which makes the numbering
-deterministic when tasks are retried.
+checkpoint folder so every later read sees the same tags.  A second, tiny
+aggregate counts the rows of each partition (at most one row per partition
+and group, so its size is bounded by the partition count) and a running sum
+over it gives each partition's offset.  The ordering keys must be unique
+within a group, which makes the numbering deterministic when tasks are
+retried.
 """
 
 from __future__ import annotations
