@@ -6,6 +6,8 @@ run dates whose window covers its day (nine for the trailing report, one
 for the daily report) and summed.  The fan-out multiplies the small
 pre-aggregated rows, never the log itself.  Row numbers restart at 0 for
 every run date, and a run date without logs gets its own placeholder row.
+:func:`windowed_reports` applies the same idea to any set of named windows,
+such as the trailing and daily reports of one nightly run.
 """
 
 from __future__ import annotations
@@ -88,3 +90,36 @@ def report_backfill_sql(first_run, last_run, nearest_back: int, farthest_back: i
               f"ON h.create_date >= CAST(r.run_date AS TIMESTAMP) - INTERVAL '{farthest_back} days' "
               f"AND h.create_date < CAST(r.run_date AS TIMESTAMP) + INTERVAL '{1 - nearest_back} days')")
     return exception_report_sql("TRUE", source=source, group="run_date", groups=run_dates_sql)
+
+
+def windowed_reports(history: DataFrame, users: DataFrame, accounts: DataFrame,
+                     report_windows: dict, group_col: str = "report",
+                     exempt=EXEMPT_EVENT_TYPES) -> DataFrame:
+    """Several reports over named day windows from one pass over the logs.
+
+    ``report_windows`` maps a report name to its inclusive (first, last) days.
+    Each (driver, day, type) count goes to every report whose window covers
+    its day; the user directory is built once, and each report gets its own
+    row numbers and its own empty-window row.  Columns: ``group_col`` then the
+    report's.
+    """
+    spans = {name: (dates.as_date(a), dates.as_date(b)) for name, (a, b) in report_windows.items()}
+    lo = min(a for a, _ in spans.values())
+    hi = max(b for _, b in spans.values())
+    flagged = (flags.flag_exceptions(windows.filter_days(history, lo, hi), exempt)
+               .withColumn("log_day", dates.log_day(F.col("create_date"))))
+    per_day = metrics.exception_kind_counts(flagged, ["log_day"]).repartition("user_id")
+    spec = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(a).alias("first"), F.lit(b).alias("last"))
+                     for name, (a, b) in spans.items()])
+    covering = F.filter(spec, lambda w: (F.col("log_day") >= w["first"]) & (F.col("log_day") <= w["last"]))
+    fanned = (per_day.withColumn("_window", F.explode(covering))
+              .withColumn(group_col, F.col("_window").getField("name")))
+    per_report = fanned.groupBy(group_col, "user_id", "kind").agg(
+        F.sum("n").cast("long").alias("n"), F.sum("below").cast("long").alias("below"))
+    lines = metrics.lines_from_kind_counts(per_report, [group_col])
+    directory = dimensions.user_directory(users, accounts)
+    body = presentation.label_report(dimensions.join_totals_users(lines, directory), keep=[group_col])
+    numbered = presentation.number_rows(body, ["user_id", "event_type"], group_cols=[group_col])
+    names = history.sparkSession.range(1).select(
+        F.explode(F.array(*[F.lit(n) for n in spans])).alias(group_col))
+    return presentation.with_empty_rows(numbered, names, [group_col])

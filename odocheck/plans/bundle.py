@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from odocheck.functions import dates
 from odocheck.operators import windows
-from odocheck.plans import reports
+from odocheck.plans import backfill
 from odocheck.session import scratch_path
 from odocheck.sources import csv_files, schemas
 
@@ -109,13 +109,18 @@ def _extract_schema():
 
 def nightly_run(history: DataFrame, users: DataFrame, accounts: DataFrame, run_date,
                 out_dir: str, single_file: bool = True, attempts: int = 3) -> DataFrame:
-    """Run the nightly job for ``run_date`` and return both reports with a ``report`` label."""
+    """Run the nightly job for ``run_date`` and return both reports with a ``report`` label.
+
+    Both reports come from one pass over the extract (see
+    :func:`odocheck.plans.backfill.windowed_reports`).
+    """
     extract = take_extract(history, users, accounts, run_date, attempts=attempts)
     write_snapshots(extract, out_dir)
-    trailing = reports.trailing_report(extract.history, extract.users, extract.accounts, run_date)
-    daily = reports.daily_report(extract.history, extract.users, extract.accounts, run_date)
+    both = backfill.windowed_reports(
+        extract.history, extract.users, extract.accounts,
+        {"trailing": dates.trailing_range(run_date), "daily": dates.previous_day_range(run_date)})
     paths = report_paths(out_dir, run_date)
-    csv_files.write_report_csv(trailing, paths["trailing"], single_file=single_file)
-    csv_files.write_report_csv(daily, paths["daily"], single_file=single_file)
-    return (trailing.select(F.lit("trailing").alias("report"), *schemas.REPORT_COLUMNS)
-            .unionByName(daily.select(F.lit("daily").alias("report"), *schemas.REPORT_COLUMNS)))
+    for name in ("trailing", "daily"):
+        report = both.where(F.col("report") == name).select(*schemas.REPORT_COLUMNS)
+        csv_files.write_report_csv(report, paths[name], single_file=single_file)
+    return both.select("report", *schemas.REPORT_COLUMNS)
