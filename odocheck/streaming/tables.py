@@ -3,8 +3,9 @@
 The streaming aggregation keeps the running totals in its state store and,
 in update mode, emits each micro-batch the keys whose totals changed, with
 their new absolute values.  :func:`upsert_partitions` merges those rows into
-a Parquet table partitioned by day: for every day touched by the batch, the
-day's partition is rewritten with the changed keys replaced.  Because the
+a Parquet table partitioned by day and by a bucket of driver ids: every
+(day, bucket) partition the batch touches is rewritten with the changed keys
+replaced, and no other.  Because the
 rows carry absolute totals, replaying a batch after a restart writes the
 same partitions again, so nothing is double counted.
 """
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from odocheck.session import checkpoint_dir
 from odocheck.streaming.common import read_output
@@ -26,14 +28,31 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def upsert_partitions(batch: DataFrame, path: str, keys, partition_col: str) -> None:
-    """Replace ``keys`` rows of ``batch`` in the table at ``path``, rewriting touched partitions."""
+# Each day partition is split into this many buckets of drivers, so a batch
+# of late logs rewrites only the buckets of the drivers it touches.
+USER_BUCKETS = 16
+
+
+def user_bucket(user_id: F.Column, buckets: int = USER_BUCKETS) -> F.Column:
+    """A stable bucket number of a driver id, for partitioning the totals tables."""
+    return F.pmod(F.xxhash64(user_id), F.lit(buckets)).cast("int")
+
+
+def upsert_partitions(batch: DataFrame, path: str, keys, partition_col: str,
+                      buckets: int = USER_BUCKETS) -> None:
+    """Replace ``keys`` rows of ``batch`` in the table at ``path``.
+
+    The table is partitioned by ``partition_col`` and a bucket of ``user_id``;
+    only the (day, bucket) partitions the batch touches are read and rewritten.
+    """
     spark = batch.sparkSession
     keys = list(keys)
+    parts = [partition_col, "user_bucket"]
+    batch = batch.withColumn("user_bucket", user_bucket(F.col("user_id"), buckets))
     if _exists(spark, path):
         current = spark.read.parquet(path)
-        touched = batch.select(partition_col).distinct()
-        kept = (current.join(touched, partition_col, "left_semi")
+        touched = batch.select(*parts).distinct()
+        kept = (current.join(touched, parts, "left_semi")
                 .join(batch.select(*keys), keys, "left_anti"))
         merged = kept.unionByName(batch.select(*current.columns))
     else:
@@ -42,8 +61,8 @@ def upsert_partitions(batch: DataFrame, path: str, keys, partition_col: str) ->
     # The merged rows are cut from the table they were read from before that
     # table's partitions are overwritten.
     staged = merged.checkpoint(eager=True)
-    (staged.repartition(partition_col).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
+    (staged.repartition(*parts).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
 
 
 def read_table(spark: SparkSession, path: str, schema) -> DataFrame:

@@ -119,3 +119,21 @@ def test_jobs_return_empty_results_before_any_input(spark, scratch):
     assert [r.count() for r in results] == [0, 0, 0, 0]
     assert results[1].columns == totals.TOTALS_COLUMNS
     assert results[2].columns[:2] == ["log_day", "user_id"]
+
+
+def test_late_batch_rewrites_only_touched_buckets(spark, scratch):
+    import glob
+    import os
+    landing, table, ck = f"{scratch}/in", f"{scratch}/totals", f"{scratch}/ck"
+    # Made-up logs: many drivers on one day, then one late log of one driver.
+    deliver(spark, landing, [(u, "Driving", "2024-03-01 10:00:00", 1.0, 1.0) for u in range(1, 200)])
+    totals.run_user_day_totals(spark, common.read_history_stream(spark, landing, 1), table, ck).collect()
+    before = {p: os.listdir(p) for p in glob.glob(f"{table}/log_day=2024-03-01/user_bucket=*")}
+    deliver(spark, landing, [(7, "Driving", "2024-03-01 11:00:00", -1.0, 1.0)])
+    got = totals.run_user_day_totals(spark, common.read_history_stream(spark, landing, 1), table, ck)
+    after = {p: os.listdir(p) for p in glob.glob(f"{table}/log_day=2024-03-01/user_bucket=*")}
+    changed = [p for p in before if sorted(before[p]) != sorted(after[p])]
+    assert len(before) > 1 and len(changed) == 1
+    seven = [r for r in got.collect() if r.user_id == 7][0]
+    assert (seven.logs, seven.exceptions, seven.below_zero) == (2, 1, 1)
+    assert got.count() == 199
