@@ -57,3 +57,11 @@ def test_report_lines_plan_aggregates_partially_before_the_shuffle(spark, data_r
     text = formatted_plan(lines)
     assert re.search(r"HashAggregate.*\n.*\+- Exchange.*\n.*\+- HashAggregate", text)
     assert len(log_scans(text)) == 1
+
+
+def test_upload_cutoff_is_pushed_to_the_scan(spark, data_root):
+    history, _, _ = readers.read_tables(spark, f"{data_root}/sf0.001")
+    logs = windows.filter_uploaded_by(windows.filter_trailing_window(history, jobs.RUN_DATE),
+                                      "2025-03-20 06:00:00")
+    [scan] = log_scans(formatted_plan(logs))
+    assert "LessThanOrEqual(upload_date,2025-03-20T06:00)" in scan
