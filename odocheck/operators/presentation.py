@@ -53,11 +53,11 @@ def number_rows(df: DataFrame, order_cols, group_cols=(), name: str = "row_no",
 
     ``group_cols`` restart the numbering; the number of distinct groups should
     be small (for instance one per run date), as the per-partition counts are
-    broadcast.
+    broadcast: at most one row per partition and group, where partitions are at
+    most ``num_partitions`` or ``spark.sql.shuffle.partitions``.
     """
     order_cols, group_cols = list(order_cols), list(group_cols)
     keys = group_cols + order_cols
-    parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     mask = (1 << _POSITION_BITS) - 1
     checkpoint_dir(df.sparkSession)
     # The range shuffle samples its input in a job of its own; holding the
@@ -66,8 +66,11 @@ def number_rows(df: DataFrame, order_cols, group_cols=(), name: str = "row_no",
     held = not (level.useMemory or level.useDisk)
     if held:
         df.persist(StorageLevel.MEMORY_AND_DISK)
-    ranged = (df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
-              .withColumn("_id", F.monotonically_increasing_id()))
+    # Without a fixed count, adaptive execution sizes the range partitions; it
+    # only merges neighbouring ranges, so the order across partitions holds.
+    spread = (df.repartitionByRange(num_partitions, *keys) if num_partitions
+              else df.repartitionByRange(*keys))
+    ranged = spread.sortWithinPartitions(*keys).withColumn("_id", F.monotonically_increasing_id())
     # Materialise once: the counts and the numbered rows must see the very
     # same partitioning, which two separate range shuffles do not promise.
     try:

@@ -39,3 +39,25 @@ def test_empty_row_only_when_empty(spark):
             ["user_id", "event_type"]))
     rows = empty.collect()
     assert len(rows) == 1 and rows[0].row_no == 0 and rows[0].type_count == "0"
+
+
+def test_number_rows_with_adaptive_partition_sizes(spark):
+    rng = random.Random(3)
+    rows = list({(rng.randrange(0, 10**9), rng.choice(["x", "y", "z"])) for _ in range(5000)})
+    df = spark.createDataFrame(rows, "user_id long, event_type string").repartition(9)
+    # Small advisory sizes make adaptive execution merge the 64 ranges into several.
+    settings = {"spark.sql.shuffle.partitions": "64",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+                "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    previous = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        numbered = presentation.number_rows(df, ["user_id", "event_type"])
+        got = numbered.collect()
+    finally:
+        for k, v in previous.items():
+            spark.conf.set(k, v)
+    expected = {k: i for i, k in enumerate(sorted(rows))}
+    assert sorted(r.row_no for r in got) == list(range(len(rows)))
+    assert all(r.row_no == expected[(r.user_id, r.event_type)] for r in got)
