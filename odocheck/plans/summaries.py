@@ -101,15 +101,21 @@ def top_exception_users(history, users, accounts, run_date, top: int = 20,
 
 def inactive_users(history, users, accounts, run_date,
                    days_back=dates.TRAILING_DAYS_BACK) -> DataFrame:
-    """Users without a log in the trailing window, with their last log before it."""
+    """Users without a log in the trailing window, with their last log before it.
+
+    One partial aggregation per driver over a single scan of the log yields
+    both facts: whether the driver logged in the window, and the latest log
+    before the window starts.
+    """
     first, last = dates.trailing_range(run_date, days_back)
-    active = (windows.filter_days(history, first, last).where(F.col("user_id").isNotNull())
-              .select("user_id").distinct())
-    earlier = (history.where(F.col("create_date") < dates.midnight(first))
-               .where(F.col("user_id").isNotNull())
-               .groupBy("user_id").agg(F.max("create_date").alias("last_log")))
+    created = F.col("create_date")
+    per_user = (history.where(F.col("user_id").isNotNull() & created.isNotNull())
+                .groupBy("user_id")
+                .agg(F.max(F.when(dates.in_days(created, first, last), F.lit(1))).alias("_active"),
+                     F.max(F.when(created < dates.midnight(first), created)).alias("last_log")))
     directory = dimensions.user_directory(users, accounts)
-    return (directory.join(active, "user_id", "left_anti").join(earlier, "user_id", "left")
+    return (directory.join(per_user, "user_id", "left")
+            .where(F.col("_active").isNull())
             .select("user_id", "email", "account_name", "last_log"))
 
 

@@ -65,3 +65,16 @@ def test_hot_accounts_join_like_the_rest(spark):
     assert every == none and len(every) == 62
     names = {r[0]: r[-1] for r in every}
     assert names[1] == "Big" and names[0] is None and names[100] == "-" and names[101] == "-"
+
+
+def test_inactive_users(spark):
+    from odocheck.plans import summaries
+    history_rows = fixtures.HISTORY + [(6, "Driving", "2024-02-20 08:00:00", 5.0, 5.0),
+                                       (6, "Driving", "2024-03-11 08:00:00", 5.0, 5.0)]
+    users_rows = fixtures.USERS + [(6, "Fy", "Lo", "fy@example.com", 20), (7, "Gu", "Ma", None, None)]
+    history, users, accounts = fixtures.tables(spark, history=history_rows, users=users_rows)
+    got = {r.user_id: r for r in summaries.inactive_users(history, users, accounts, fixtures.RUN_DATE).collect()}
+    assert sorted(got) == [4, 6, 7]
+    assert got[4].last_log is None and got[4].account_name == "Acme Freight"
+    assert str(got[6].last_log) == "2024-02-20 08:00:00" and got[6].account_name == "Blue, Inc"
+    assert got[7].email is None and got[7].account_name == "-"

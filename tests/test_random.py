@@ -9,7 +9,7 @@ import random
 import duckdb
 import pytest
 
-from odocheck.plans import backfill, reports
+from odocheck.plans import backfill, reports, summaries
 from odocheck.sources import schemas
 
 RUN_DATE = "2025-03-20"
@@ -42,6 +42,13 @@ def generate(seed: int):
         upload = None if created is None else created + dt.timedelta(minutes=rng.randrange(-30, 3000))
         history.append((user, rng.choice(EVENT_TYPES), created, rng.choice(READINGS),
                         rng.choice(READINGS), upload))
+    # Drivers seen only before the trailing window, or never.
+    quiet = [rng.randrange(1, 10**12) for _ in range(5)]
+    users += [(u, "Q", None, f"q{i}@x", rng.choice(account_ids)) for i, u in enumerate(quiet)]
+    for u in quiet[:3]:
+        for _ in range(3):
+            created = dt.datetime(2025, 3, 1) + dt.timedelta(seconds=rng.randrange(0, 10 * 86400))
+            history.append((u, "Driving", created, 5.0, 5.0, created))
     history += history[:20]
     return history, users, accounts
 
@@ -73,7 +80,11 @@ def test_reports_match_sql_on_random_tables(spark, scratch, seed):
         (reports.full_history_report(history, users, accounts), reports.exception_report_sql("TRUE")),
         (backfill.trailing_report_backfill(history, users, accounts, "2025-03-14", "2025-03-26"),
          backfill.report_backfill_sql("2025-03-14", "2025-03-26", 0, 8)),
+        (summaries.inactive_users(history, users, accounts, RUN_DATE), summaries.inactive_users_sql(RUN_DATE)),
+        (summaries.account_exception_summary(history, users, accounts, RUN_DATE),
+         summaries.account_exception_summary_sql(RUN_DATE)),
     ]
     for df, sql in cases:
         assert normal(df.collect()) == normal(con.sql(sql).fetchall())
+    assert len(cases[5][0].collect()) >= 5
     con.close()
