@@ -28,17 +28,16 @@ def test_number_rows_restarts_per_group(spark):
 
 
 def test_empty_row_only_when_empty(spark):
-    df = spark.createDataFrame([(1, "x")], "user_id long, event_type string")
-    empty = presentation.with_empty_row(
-        presentation.number_rows(df.where(F.lit(False)).select(
-            *[F.lit(None).cast(t).alias(c) for c, t in
-              [("email", "string"), ("account_name", "string"), ("first_name", "string"),
-               ("last_name", "string"), ("logs", "long"), ("exceptions", "long"),
-               ("exception_pct", "string"), ("below_zero", "long"), ("below_zero_pct", "string"),
-               ("type_count", "string"), ("type_pct", "string")]], "user_id", "event_type"),
-            ["user_id", "event_type"]))
-    rows = empty.collect()
-    assert len(rows) == 1 and rows[0].row_no == 0 and rows[0].type_count == "0"
+    from odocheck.sources import schemas
+    line = (7, "a@x", "Acme", "A", "B", 2, 1, "50.0%", 0, "0.0%", "Driving", "1", "50.0%")
+    schema = "user_id long, " + ", ".join(
+        f"{f.name} {f.dataType.simpleString()}" for f in schemas.REPORT.fields if f.name != "row_no")
+    body = spark.createDataFrame([line], schema)
+    full = presentation.with_empty_row(presentation.number_rows(body, ["user_id", "event_type"])).collect()
+    assert [(r.row_no, r.email) for r in full] == [(0, "a@x")]
+    none = presentation.with_empty_row(
+        presentation.number_rows(body.where(F.lit(False)), ["user_id", "event_type"])).collect()
+    assert [(r.row_no, r.email, r.logs, r.type_count) for r in none] == [(0, "-", 0, "0")]
 
 
 def test_number_rows_with_adaptive_partition_sizes(spark):
