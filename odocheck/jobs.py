@@ -19,7 +19,7 @@ from odocheck.functions import dates
 from odocheck.functions.labels import (percent_label, percent_label_sql, type_count_label,
                                        type_share_label)
 from odocheck.operators import dimensions, flags, metrics, presentation, validation, windows
-from odocheck.plans import backfill, bundle, reports, sequences, summaries
+from odocheck.plans import backfill, bundle, carriers, reports, sequences, summaries
 from odocheck.session import scratch_path
 from odocheck.sources import csv_files, readers, schemas
 from odocheck.streaming import alerts, common, daily_report, totals, watermark
@@ -531,3 +531,10 @@ def extract_snapshots_sql(run_date=RUN_DATE) -> str:
 def odometer_regressions(spark, tables_dir) -> DataFrame:
     """Logs whose physical reading fell below the driver's previous reading."""
     return sequences.odometer_regressions(_history(spark, tables_dir))
+
+
+def carrier_reports(spark, tables_dir, run_date=RUN_DATE, out_dir=None) -> DataFrame:
+    """The trailing report split by carrier account, written one CSV folder per account."""
+    result = carriers.carrier_reports(*_tables(spark, tables_dir), run_date)
+    carriers.write_carrier_reports(result, _out(spark, out_dir, "carrier-reports"))
+    return result

@@ -48,13 +48,15 @@ def sort_report(report: DataFrame) -> DataFrame:
 
 
 def number_rows(df: DataFrame, order_cols, group_cols=(), name: str = "row_no",
-                num_partitions: int | None = None) -> DataFrame:
+                num_partitions: int | None = None, few_groups: bool = True) -> DataFrame:
     """Add ``name``: the 0-based position of each row in ``order_cols`` order within its group.
 
     ``group_cols`` restart the numbering; the number of distinct groups should
     be small (for instance one per run date), as the per-partition counts are
     broadcast: at most one row per partition and group, where partitions are at
-    most ``num_partitions`` or ``spark.sql.shuffle.partitions``.
+    most ``num_partitions`` or ``spark.sql.shuffle.partitions``.  With many
+    groups (one per carrier account, say), pass ``few_groups=False`` and the
+    counts are joined like any other table.
     """
     order_cols, group_cols = list(order_cols), list(group_cols)
     keys = group_cols + order_cols
@@ -86,10 +88,17 @@ def number_rows(df: DataFrame, order_cols, group_cols=(), name: str = "row_no",
     spans = spans.withColumn(
         "_offset",
         F.coalesce(F.sum("_cnt").over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    numbered = tagged.join(F.broadcast(spans.select("_part", *group_cols, "_offset", "_first")),
-                           ["_part", *group_cols])
+    renamed = {g: f"_group_{i}" for i, g in enumerate(group_cols)}
+    offsets = spans.select(F.col("_part").alias("_span_part"),
+                           *[F.col(g).alias(a) for g, a in renamed.items()], "_offset", "_first")
+    if few_groups or not group_cols:
+        offsets = F.broadcast(offsets)
+    # A NULL group (such as drivers without an account) is a group like any other.
+    match = [F.col("_part") == F.col("_span_part")] + [
+        F.col(g).eqNullSafe(F.col(a)) for g, a in renamed.items()]
+    numbered = tagged.join(offsets, match)
     return (numbered.withColumn(name, (F.col("_offset") + F.col("_pos") - F.col("_first")).cast("long"))
-            .drop("_id", "_part", "_pos", "_offset", "_first"))
+            .drop("_id", "_part", "_pos", "_offset", "_first", "_span_part", *renamed.values()))
 
 
 def empty_report_row() -> list:

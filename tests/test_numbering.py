@@ -60,3 +60,12 @@ def test_number_rows_with_adaptive_partition_sizes(spark):
     expected = {k: i for i, k in enumerate(sorted(rows))}
     assert sorted(r.row_no for r in got) == list(range(len(rows)))
     assert all(r.row_no == expected[(r.user_id, r.event_type)] for r in got)
+
+
+def test_null_group_is_numbered_like_any_other(spark):
+    rows = [(None, u) for u in range(30)] + [(5, u) for u in range(10)]
+    df = spark.createDataFrame(rows, "g long, u long")
+    for few in (True, False):
+        got = presentation.number_rows(df, ["u"], group_cols=["g"], num_partitions=4, few_groups=few)
+        assert sorted((r.g is None, r.u, r.row_no) for r in got.collect()) == \
+            sorted((g is None, u, u) for g, u in rows)

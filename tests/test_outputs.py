@@ -136,3 +136,20 @@ def test_snapshots_of_dirty_tables_read_back_unchanged(spark, scratch, data_root
     for name, df in frames.items():
         back = csv_files.read_csv(spark, paths[name], read_schemas[name])
         assert normal(back.collect()) == normal(df.collect()), name
+
+
+def test_carrier_reports_hold_the_fleet_report_split_by_account(spark, scratch):
+    from odocheck.plans import carriers, reports
+    tables = fixtures.tables(spark)
+    split = carriers.carrier_reports(*tables, fixtures.RUN_DATE)
+    fleet = reports.trailing_report(*tables, fixtures.RUN_DATE)
+    assert sorted((tuple(r)[2:] for r in split.collect()), key=repr) == \
+        sorted((tuple(r)[1:] for r in fleet.collect()), key=repr)
+    by_account = {}
+    for r in split.collect():
+        by_account.setdefault(r.account_id, []).append(r.row_no)
+    assert all(sorted(v) == list(range(len(v))) for v in by_account.values())
+    assert set(by_account) == {10, 20, 30, None}   # user 3's account does not exist, user 9 is unknown
+    carriers.write_carrier_reports(split, f"{scratch}/carriers")
+    folders = sorted(p for p in os.listdir(f"{scratch}/carriers") if p.startswith("account_id="))
+    assert len(folders) == 4
