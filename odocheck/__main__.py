@@ -3,6 +3,7 @@
     python -m odocheck nightly  --tables DIR --out DIR --run-date 2025-03-20
     python -m odocheck backfill --tables DIR --out DIR --kind trailing --first 2025-03-01 --last 2025-03-31
     python -m odocheck report   --tables DIR --out DIR --start 2025-03-10 --end 2025-03-16
+    python -m odocheck carriers --tables DIR --out DIR --run-date 2025-03-20
 
 Each command writes its CSV output folders under ``--out``, replacing what a
 previous run of the same dates wrote, and exits non-zero if the job fails.
@@ -12,7 +13,7 @@ from __future__ import annotations
 
 import argparse
 
-from odocheck.plans import backfill, bundle, reports
+from odocheck.plans import backfill, bundle, carriers, reports
 from odocheck.session import build_session
 from odocheck.sources import csv_files, readers
 
@@ -40,6 +41,10 @@ def _parser() -> argparse.ArgumentParser:
     common(one)
     one.add_argument("--start", required=True)
     one.add_argument("--end", required=True)
+
+    split = sub.add_parser("carriers", help="the trailing report split by carrier account")
+    common(split)
+    split.add_argument("--run-date", required=True)
     return parser
 
 
@@ -54,6 +59,9 @@ def main(argv=None) -> None:
                  else backfill.daily_report_backfill)
         backfill.write_backfill(build(history, users, accounts, args.first, args.last),
                                 f"{args.out.rstrip('/')}/{args.kind}")
+    elif args.command == "carriers":
+        carriers.write_carrier_reports(carriers.carrier_reports(history, users, accounts, args.run_date),
+                                       f"{args.out.rstrip('/')}/carriers/{args.run_date}")
     else:
         report = reports.exception_report(history, users, accounts, args.start, args.end)
         csv_files.write_report_csv(report, f"{args.out.rstrip('/')}/{args.start}_{args.end}")

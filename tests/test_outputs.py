@@ -110,6 +110,8 @@ def test_command_line_runs_the_nightly_job_and_a_backfill(spark, scratch):
           "--first", "2024-03-09", "--last", "2024-03-10"])
     main(["report", "--tables", tables, "--out", f"{scratch}/out", "--start", "2024-03-02",
           "--end", "2024-03-10"])
+    main(["carriers", "--tables", tables, "--out", f"{scratch}/out", "--run-date", fixtures.RUN_DATE])
+    assert len(glob.glob(f"{scratch}/out/carriers/{fixtures.RUN_DATE}/account_id=*/part-*")) == 4
     paths = list(bundle.report_paths(f"{scratch}/out", fixtures.RUN_DATE).values())
     paths += [f"{scratch}/out/daily/run_date=2024-03-09", f"{scratch}/out/2024-03-02_2024-03-10"]
     assert all(glob.glob(f"{p}/part-*") for p in paths)
