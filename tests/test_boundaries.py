@@ -41,3 +41,16 @@ def test_late_log_cutoffs_are_strict(spark):
     [r] = summaries.late_logs(df).collect()
     assert (r.log_day, r.logs, r.missed_daily, r.missed_all, r.missed_exceptions) == \
         (dt.date(2025, 3, 10), 6, 5, 1, 1)
+
+
+def test_day_over_day_change(spark):
+    # Made-up logs: driver 1 gets worse, driver 2 only logs on D-2, driver 3 only on D-3.
+    rows = [(1, "Driving", dt.datetime(2025, 3, 18, 9), 5.0, 5.0, None),
+            (1, "Driving", dt.datetime(2025, 3, 19, 9), 0.0, 5.0, None),
+            (1, "OnDuty", dt.datetime(2025, 3, 19, 23, 59, 59, 999999), -2.0, 5.0, None),
+            (2, "Driving", dt.datetime(2025, 3, 18, 0), -1.0, 5.0, None),
+            (3, "Driving", dt.datetime(2025, 3, 17, 23, 59, 59), -1.0, 5.0, None),
+            (None, "Driving", dt.datetime(2025, 3, 19, 9), -1.0, 5.0, None)]
+    df = spark.createDataFrame(rows, schemas.HISTORY)
+    got = {r.user_id: tuple(r)[1:] for r in summaries.exception_change_day_over_day(df, "2025-03-20").collect()}
+    assert got == {1: (1, 0, 2, 2, 2), 2: (1, 1, 0, 0, -1)}
