@@ -91,3 +91,18 @@ def test_percent_label_exhaustive(spark):
 
 def test_exempt_list():
     assert rules.EXEMPT_EVENT_TYPES == ("DiagSyncClear", "DiagMissingClear", "MalSyncClear")
+
+
+def test_percent_label_large_counts(spark):
+    import random
+    rng = random.Random(5)
+    pairs = []
+    for _ in range(3000):
+        d = rng.randrange(1, 4 * 10**12)
+        n = rng.choice([rng.randrange(0, d + 1), d, d - 1, 0, (d * rng.randrange(0, 1001)) // 1000])
+        pairs.append((n, d))
+    # Exact ties: n / d with a remainder of exactly half a tenth of a percent.
+    pairs += [(k * 2 + 1, 2000) for k in range(0, 1000, 7)] + [(1, 16), (3, 80), (5, 400)]
+    df = spark.createDataFrame(pairs, "n long, d long")
+    got = df.select("n", "d", percent_label(F.col("n"), F.col("d")).alias("label")).collect()
+    assert all(r.label == exact_label(r.n, r.d) for r in got)
