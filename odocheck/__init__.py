@@ -15,6 +15,8 @@ Layout:
   presentation (ordering, numbering, headers), validation.
 - ``plans``     end-to-end jobs: reports, backfills, summaries, nightly bundle.
 - ``streaming`` Structured Streaming jobs over the arriving event log.
+- ``jobs``      ready-to-run jobs over a folder of the three tables.
+- ``python -m odocheck`` the nightly run, backfills and reports from a scheduler.
 """
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
