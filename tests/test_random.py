@@ -9,6 +9,7 @@ import random
 import duckdb
 import pytest
 
+from odocheck.operators import validation
 from odocheck.plans import backfill, reports, summaries
 from odocheck.sources import schemas
 
@@ -83,6 +84,15 @@ def test_reports_match_sql_on_random_tables(spark, scratch, seed):
         (summaries.inactive_users(history, users, accounts, RUN_DATE), summaries.inactive_users_sql(RUN_DATE)),
         (summaries.account_exception_summary(history, users, accounts, RUN_DATE),
          summaries.account_exception_summary_sql(RUN_DATE)),
+        (summaries.event_type_exception_summary(history, RUN_DATE),
+         summaries.event_type_exception_summary_sql(RUN_DATE)),
+        (summaries.daily_active_users_by_account(history, users, accounts),
+         summaries.daily_active_users_by_account_sql()),
+        (summaries.daily_exception_trend(history), summaries.daily_exception_trend_sql()),
+        (summaries.late_logs(history), summaries.late_logs_sql()),
+        (validation.history_quality_audit(history, users), validation.history_quality_audit_sql()),
+        (validation.duplicate_log_rows(history), validation.DUPLICATE_LOG_ROWS_SQL),
+        (validation.user_record_conflicts(users), validation.USER_RECORD_CONFLICTS_SQL),
     ]
     for df, sql in cases:
         assert normal(df.collect()) == normal(con.sql(sql).fetchall())
