@@ -198,7 +198,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                     .select("digest", "first.*"), "classes")
     groups = components(_meetings(classes, percent)).withColumnRenamed("node", "doc_id")
     members = groups.join(classes.select("doc_id", "n_shingles"), "doc_id")
-    texts = saved(_in_blocks(members), "blocks").join(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id")
+    # How many documents have a partner grows with the corpus: the join with their texts is planned alike at every size.
+    texts = saved(_in_blocks(members), "blocks").hint("merge").join(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id")
     near = components(_group_links(texts, shingle_words, percent)).withColumnRenamed("node", "doc_id")
     first = saved(classes.select("digest", "doc_id").join(near, "doc_id", "left")
                   .select("digest", F.coalesce("component", "doc_id").alias("first_id")), "first-ids")
@@ -214,4 +215,4 @@ def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
     """The documents without near-duplicates of a smaller id: five-word shingles, a similarity of 0.8."""
-    return without_ids(docs, near_duplicates(docs).where("NOT kept"), "near-duplicates")
+    return without_ids(docs, near_duplicates(docs).where("NOT kept"), "near-duplicates", many=True)

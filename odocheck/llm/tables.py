@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from odocheck.session import scratch_path
 
@@ -24,10 +23,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def without_ids(docs: DataFrame, ids: DataFrame, name: str) -> DataFrame:
+def without_ids(docs: DataFrame, ids: DataFrame, name: str, many: bool = False) -> DataFrame:
     """The documents whose ``doc_id`` is not among the ids; a NULL id is never among them.
 
-    The ids are saved first: a short list is then broadcast and the texts stay
-    where they are, and a long one is joined by a shuffle.
+    The ids are saved first, so that Spark knows their size: a short list is
+    broadcast and the texts stay where they are.  ``many`` says that the ids are a
+    fair share of the documents, so that the join is a shuffle at every size.
     """
-    return docs.join(saved(ids.select(F.col("doc_id")), name), "doc_id", "left_anti").select(docs.columns)
+    left_out = saved(ids.select("doc_id"), name)
+    return docs.join(left_out.hint("merge") if many else left_out, "doc_id", "left_anti").select(docs.columns)
