@@ -36,6 +36,11 @@ GENERATORS = {
     "number": r"(?<![A-Za-z0-9])[0-9](?:[\x20().-]{0,3}+[0-9]){6,}+(?![A-Za-z0-9])",
     "secret": r"(?:(?<![A-Za-z0-9/+_-])|\G)[A-Za-z0-9/+_-]{20,}+",
 }
+#: What a text must hold to have a match at all: quickly tested, so that most texts are not searched.
+SIGNS = {
+    "email": "@", "address": "@", "phone": r"\+", "ip": r"[0-9]\.[0-9]",
+    "card": r"[0-9](?:[\x20-]?[0-9]){12}", "number": r"[0-9](?:[\x20().-]{0,3}[0-9]){6}", "secret": "[A-Za-z0-9/+_-]{20}",
+}
 #: What stands before a string that is certainly a secret.
 SECRET_LABEL = r"(?i)(?:token|secret|password|api.?key)[\x20\"'=:]*$"
 #: Candidates that the trees are fitted and calibrated on, at most.
@@ -67,7 +72,8 @@ def _placed(text: Column, pattern: str, kind: str, fields, keep) -> Column:
         return F.struct(one["end"].alias("at"), F.when(x["match"].isNotNull() & F.coalesce(keep(x["match"]), F.lit(False)),
                                                        F.concat(state["spans"], F.array(one))).otherwise(state["spans"]).alias("spans"))
 
-    return F.aggregate(_matches(text, pattern), F.struct(F.lit(0).alias("at"), empty.alias("spans")), step, lambda s: s["spans"])
+    found = F.aggregate(_matches(text, pattern), F.struct(F.lit(0).alias("at"), empty.alias("spans")), step, lambda s: s["spans"])
+    return F.when(text.rlike(SIGNS[kind]), found).otherwise(empty)
 
 
 def _digits(match: Column) -> Column:
