@@ -18,10 +18,8 @@ from odocheck.functions.flags import MISSING
 def percent_label(n: Column, d: Column) -> Column:
     """``100 n / d`` as a one-decimal percent string, or ``-`` when ``d`` is 0 or NULL."""
     n, d = n.cast("long"), d.cast("long")
-    # floor of the exact quotient: numerator and denominator are integers far
-    # below 2**53, so the double quotient never rounds across an integer.
-    tenths = F.floor(F.try_divide(n * 2000 + d, d * 2))
-    text = F.concat(F.floor(tenths / 10).cast("string"), F.lit("."),
+    tenths = F.call_function("div", n * 2000 + d, F.nullif(d * 2, F.lit(0)))
+    text = F.concat(F.call_function("div", tenths, F.lit(10)).cast("string"), F.lit("."),
                     (tenths % 10).cast("string"), F.lit("%"))
     return F.coalesce(text, F.lit(MISSING))
 

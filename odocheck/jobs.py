@@ -59,6 +59,13 @@ def exception_report_trailing(spark, tables_dir, run_date=RUN_DATE) -> DataFrame
     return reports.trailing_report(*_tables(spark, tables_dir), run_date)
 
 
+def exception_report_distinct_logs(spark, tables_dir, run_date=RUN_DATE) -> DataFrame:
+    """The report over the nine days D-8 to D, with re-sent uploads counted once."""
+    history, users, accounts = _tables(spark, tables_dir)
+    window = windows.filter_trailing_window(history, run_date)
+    return reports.trailing_report(window.dropDuplicates(schemas.HISTORY.fieldNames()), users, accounts, run_date)
+
+
 def exception_report_daily(spark, tables_dir, run_date=RUN_DATE) -> DataFrame:
     """The report over the day D-1."""
     return reports.daily_report(*_tables(spark, tables_dir), run_date)
@@ -104,11 +111,10 @@ def extract_snapshots(spark, tables_dir, run_date=RUN_DATE, out_dir=None) -> Dat
 
 
 def export_report_csv(spark, tables_dir, run_date=RUN_DATE, out_dir=None) -> DataFrame:
-    """Export the trailing report as one CSV file with display headers, and read it back."""
+    """Export the trailing report as CSV with display headers, and read it back."""
     out = _out(spark, out_dir, "report")
     path = bundle.report_paths(out, run_date)["trailing"]
-    csv_files.write_report_csv(exception_report_trailing(spark, tables_dir, run_date), path,
-                               single_file=True)
+    csv_files.write_report_csv(exception_report_trailing(spark, tables_dir, run_date), path)
     return csv_files.read_report_csv(spark, path)
 
 
@@ -534,7 +540,7 @@ def odometer_regressions(spark, tables_dir) -> DataFrame:
 
 
 def carrier_reports(spark, tables_dir, run_date=RUN_DATE, out_dir=None) -> DataFrame:
-    """The trailing report split by carrier account, written one CSV folder per account."""
+    """The trailing report split by carrier account, written as CSV in the order of accounts."""
     result = carriers.carrier_reports(*_tables(spark, tables_dir), run_date)
     carriers.write_carrier_reports(result, _out(spark, out_dir, "carrier-reports"))
     return result

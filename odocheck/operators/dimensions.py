@@ -8,8 +8,8 @@ therefore never multiply a count.  For each id the greatest non-NULL value
 The account of a user row is looked up by ``account_id``: a row without a
 matching account shows ``-``, an account whose name is NULL shows NULL.
 Rows with a NULL ``account_id`` skip the join entirely, so they cannot pile
-up in the single partition a NULL join key would hash to, and accounts with
-very many users are joined by broadcast (see :func:`join_users_accounts`).
+up in the single partition a NULL join key would hash to; an account with very
+many users is left to adaptive execution, which splits the users' side.
 """
 
 from __future__ import annotations
@@ -26,46 +26,24 @@ def account_names(accounts: DataFrame) -> DataFrame:
             .agg(F.max("name").alias("name")))
 
 
-# An account referenced by more user rows than this is joined by broadcast
-# instead of through the shuffle, so one very large fleet never lands in a
-# single join task.  At most (user rows / threshold) accounts can be hot.
-HOT_ACCOUNT_USERS = 1_000_000
-
-
-def join_users_accounts(users: DataFrame, accounts: DataFrame,
-                        hot_threshold: int = HOT_ACCOUNT_USERS) -> DataFrame:
+def join_users_accounts(users: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each user row with its ``account_name`` and ``matched_account_id``.
 
     ``matched_account_id`` is the row's ``account_id`` when an account has
     that id, else NULL; ``account_name`` is that account's name, or ``-``
     when there is no such account.
-
-    Accounts referenced by more than ``hot_threshold`` user rows are found
-    with a partial aggregation; their (at most rows / threshold) name rows are
-    broadcast to the users that reference them, and only the remaining users
-    go through the shuffle join.
     """
     names = account_names(accounts).withColumnRenamed("account_id", "matched_account_id")
     cols = ["id", "first_name", "last_name", "email", "account_id"]
     with_ref = users.where(F.col("account_id").isNotNull()).select(*cols)
-    hot = (with_ref.groupBy("account_id").agg(F.count(F.lit(1)).alias("_users"))
-           .where(F.col("_users") > hot_threshold).select("account_id"))
-    hot_names = names.join(hot.withColumnRenamed("account_id", "matched_account_id"),
-                           "matched_account_id", "left_semi")
-
-    def labelled(df):
-        return df.select(*cols, "matched_account_id",
-                         F.when(F.col("matched_account_id").isNull(), F.lit(MISSING))
-                         .otherwise(F.col("name")).alias("account_name"))
-
-    hot_rows = with_ref.join(F.broadcast(hot_names),
-                             with_ref.account_id == hot_names.matched_account_id, "inner")
-    cold_refs = with_ref.join(F.broadcast(hot), "account_id", "left_anti")
-    cold_rows = cold_refs.join(names, cold_refs.account_id == names.matched_account_id, "left")
+    found = (with_ref.join(names, with_ref.account_id == names.matched_account_id, "left")
+             .select(*cols, "matched_account_id",
+                     F.when(F.col("matched_account_id").isNull(), F.lit(MISSING))
+                     .otherwise(F.col("name")).alias("account_name")))
     without_ref = (users.where(F.col("account_id").isNull()).select(*cols)
                    .withColumn("matched_account_id", F.lit(None).cast("long"))
                    .withColumn("account_name", F.lit(MISSING)))
-    return labelled(hot_rows).unionByName(labelled(cold_rows)).unionByName(without_ref)
+    return found.unionByName(without_ref)
 
 
 def user_dimension(users: DataFrame, accounts: DataFrame) -> DataFrame:

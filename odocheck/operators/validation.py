@@ -28,27 +28,17 @@ def _count_if(cond: F.Column) -> F.Column:
     return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
 
 
-def exact_key(col: str, dtype: str) -> F.Column:
-    """A grouping key that tells ``0.0`` from ``-0.0`` and groups NaN with NaN.
+def _row_groups(history: DataFrame) -> DataFrame:
+    """Distinct log rows over all six columns with their number of copies.
 
-    Spark normalises ``-0.0`` to ``0.0`` in grouping keys; the text form keeps
-    the sign, so rows are grouped by their stored values.
+    Values decide: NaN equals NaN and ``0.0`` equals ``-0.0``; of the latter a
+    stored one is returned.
     """
-    if dtype == "double":
-        return F.col(col).cast("string")
-    return F.col(col)
-
-
-def _row_groups(history: DataFrame) -> DataFrame:
-    """Distinct log rows over all six columns with their number of copies."""
-    types = dict(history.dtypes)
     cols = schemas.HISTORY.fieldNames()
-    keys = [exact_key(c, types[c]).alias(f"_k_{c}") for c in cols]
-    return (history.groupBy(*keys)
-            .agg(_count().alias("copies"), *[F.max(c).alias(c) for c in cols
-                                             if types[c] == "double"])
-            .select(*[F.col(f"_k_{c}").alias(c) if types[c] != "double" else F.col(c)
-                      for c in cols], "copies"))
+    readings = [c for c, kind in history.dtypes if kind == "double" and c in cols]
+    return (history.groupBy(*[F.col(c).alias(f"_{c}") for c in cols])
+            .agg(_count().alias("copies"), *[F.min(c).alias(c) for c in readings])
+            .select(*[c if c in readings else F.col(f"_{c}").alias(c) for c in cols], "copies"))
 
 
 def duplicate_log_rows(history: DataFrame) -> DataFrame:

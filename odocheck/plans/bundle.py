@@ -1,13 +1,13 @@
 """The nightly run: one extract, three snapshots and both reports.
 
 The three tables are read once with declared types and written as Parquet
-tables under the session's shared checkpoint folder; the snapshots and both
+tables under the output folder; the snapshots and both
 reports read those files, so they see exactly the same rows even if the
 source changes or an executor is lost in between, and the reports still get
 column pruning and filter pushdown on the extract.  If taking the extract fails, it is retried; if every attempt
 fails, the run stops before anything is written, so no report ever comes
 from a partial extract.  Every output is written in overwrite mode, so a
-rerun for the same run date replaces all five.
+rerun for the same run date replaces all of them.
 """
 
 from __future__ import annotations
@@ -108,13 +108,14 @@ def _extract_schema():
 
 
 def nightly_run(history: DataFrame, users: DataFrame, accounts: DataFrame, run_date,
-                out_dir: str, single_file: bool = True, attempts: int = 3) -> DataFrame:
+                out_dir: str, attempts: int = 3) -> DataFrame:
     """Run the nightly job for ``run_date`` and return both reports with a ``report`` label.
 
     Both reports come from one pass over the extract (see
     :func:`odocheck.plans.backfill.windowed_reports`).
     """
-    extract = take_extract(history, users, accounts, run_date, attempts=attempts)
+    extract = take_extract(history, users, accounts, run_date, attempts=attempts,
+                           extract_dir=f"{out_dir.rstrip('/')}/extract")
     write_snapshots(extract, out_dir)
     both = backfill.windowed_reports(
         extract.history, extract.users, extract.accounts,
@@ -122,5 +123,5 @@ def nightly_run(history: DataFrame, users: DataFrame, accounts: DataFrame, run_d
     paths = report_paths(out_dir, run_date)
     for name in ("trailing", "daily"):
         report = both.where(F.col("report") == name).select(*schemas.REPORT_COLUMNS)
-        csv_files.write_report_csv(report, paths[name], single_file=single_file)
+        csv_files.write_report_csv(report, paths[name])
     return both.select("report", *schemas.REPORT_COLUMNS)

@@ -34,12 +34,14 @@ def carrier_reports(history: DataFrame, users: DataFrame, accounts: DataFrame, r
 
 
 def write_carrier_reports(reports: DataFrame, path: str) -> None:
-    """One CSV folder per account (``account_id=<id>``, NULL as ``__HIVE_DEFAULT_PARTITION__``)."""
-    ordered = reports.repartition("account_id").sortWithinPartitions("account_id", "row_no")
+    """CSV files in the order of account and row, the account in a column of its own, replacing ``path``.
+
+    An account of any size spreads over as many files as it fills.
+    """
+    ordered = reports.repartitionByRange("account_id", "row_no").sortWithinPartitions("account_id", "row_no")
     csv_files.write_csv(ordered.select("account_id", *[F.col(c).alias(schemas.REPORT_HEADERS[c])
                                                        for c in schemas.REPORT_COLUMNS]),
-                        path, partition_by=["account_id"], dynamic=True,
-                        options=csv_files.REPORT_OPTIONS)
+                        path, options=csv_files.REPORT_OPTIONS)
 
 
 def carrier_reports_sql(run_date) -> str:

@@ -3,13 +3,13 @@
 An odometer regression is a log whose physical reading is lower than the
 driver's previous usable reading (present, not NaN, above zero; zero and
 negative readings are exceptions and are reported elsewhere).  Logs are
-ordered by event time, then upload time (missing last), then reading.
+ordered by event time, then upload time (missing last), then reading, then event type.
 
 Comparing neighbours needs the driver's rows in order, and one device may
 hold a large share of the log.  The rows are therefore ordered within
-(driver, hour) pieces only; the first row of a piece takes the last reading
-of the driver's previous non-empty hour, found from one summary row per
-(driver, hour).  No task ever holds more than one driver-hour of rows.
+(driver, minute) pieces only; the first row of a piece takes the last reading
+of the driver's previous non-empty minute, found from one summary row per
+(driver, minute).  No task ever holds more than one driver-minute of rows.
 """
 
 from __future__ import annotations
@@ -30,26 +30,26 @@ def _usable(history: DataFrame) -> DataFrame:
             .select("user_id", rules.filled_event_type(F.col("event_type")).alias("event_type"),
                     "create_date", "physical_odometer_km",
                     F.coalesce(F.col("upload_date"), dates.ntz_literal(_LAST_UPLOAD)).alias("_uploaded"),
-                    (F.unix_date(F.to_date("create_date")).cast("long") * 24
-                     + F.hour("create_date")).alias("_hour")))
+                    ((F.unix_date(F.to_date("create_date")).cast("long") * 24 + F.hour("create_date")) * 60
+                     + F.minute("create_date")).alias("_minute")))
 
 
 def odometer_regressions(history: DataFrame) -> DataFrame:
     """Logs whose reading fell below the driver's previous reading, with that reading and the drop."""
     logs = _usable(history)
-    order = ["create_date", "_uploaded", "physical_odometer_km"]
-    within = Window.partitionBy("user_id", "_hour").orderBy(*order)
+    order = ["create_date", "_uploaded", "physical_odometer_km", "event_type"]
+    within = Window.partitionBy("user_id", "_minute").orderBy(*order)
     seq = logs.select(
         "*",
         F.lag("physical_odometer_km").over(within).alias("_prev_km"),
         F.lag("create_date").over(within).alias("_prev_at"))
     last_key = F.struct(*[F.col(c) for c in order])
-    hours = (logs.groupBy("user_id", "_hour")
+    minutes = (logs.groupBy("user_id", "_minute")
              .agg(F.max_by(F.struct("physical_odometer_km", "create_date"), last_key).alias("_last")))
-    earlier = hours.select(
-        "user_id", "_hour",
-        F.lag("_last").over(Window.partitionBy("user_id").orderBy("_hour")).alias("_before"))
-    joined = seq.join(earlier, ["user_id", "_hour"])
+    earlier = minutes.select(
+        "user_id", "_minute",
+        F.lag("_last").over(Window.partitionBy("user_id").orderBy("_minute")).alias("_before"))
+    joined = seq.join(earlier, ["user_id", "_minute"])
     previous_km = F.coalesce(F.col("_prev_km"), F.col("_before.physical_odometer_km"))
     previous_at = F.when(F.col("_prev_km").isNotNull(), F.col("_prev_at")) \
         .otherwise(F.col("_before.create_date"))
@@ -73,7 +73,7 @@ seq AS (
          lag(physical_odometer_km) OVER w AS previous_km,
          lag(create_date) OVER w AS previous_create_date
   FROM logs
-  WINDOW w AS (PARTITION BY user_id ORDER BY create_date, uploaded, physical_odometer_km)
+  WINDOW w AS (PARTITION BY user_id ORDER BY create_date, uploaded, physical_odometer_km, event_type)
 )
 SELECT user_id, event_type, create_date, physical_odometer_km, previous_km, previous_create_date,
        previous_km - physical_odometer_km AS drop_km

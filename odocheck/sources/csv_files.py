@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from odocheck.operators.presentation import project_report_columns
 from odocheck.sources import schemas
 
 CSV_OPTIONS = {
@@ -65,17 +66,9 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
         for f in schema.fields])
 
 
-def write_report_csv(report: DataFrame, path: str, single_file: bool = False) -> None:
-    """Export a report in row order under its display headers.
-
-    ``single_file`` gathers the report into one CSV file, as mail
-    attachments need; otherwise the sorted report is written by many tasks,
-    its part files in row order.
-    """
-    ordered = (report.coalesce(1).sortWithinPartitions("row_no") if single_file
-               else report.orderBy("row_no"))
-    write_csv(ordered.select(*[F.col(c).alias(schemas.REPORT_HEADERS[c])
-                               for c in schemas.REPORT_COLUMNS]), path, options=REPORT_OPTIONS)
+def write_report_csv(report: DataFrame, path: str) -> None:
+    """Export a report under its display headers, by many tasks; its part files are in row order."""
+    write_csv(project_report_columns(report.orderBy("row_no")), path, options=REPORT_OPTIONS)
 
 
 def read_report_csv(spark: SparkSession, path: str) -> DataFrame:

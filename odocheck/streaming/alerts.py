@@ -32,6 +32,9 @@ ALERT_SCHEMA = T.StructType([
 ])
 ALERT_COLUMNS = ALERT_SCHEMA.fieldNames()
 
+#: Parts that one driver's alerts of a batch are split into for the join.
+SALTS = 32
+
 
 def exceptions_of(logs: DataFrame) -> DataFrame:
     """The exceptions among ``logs`` (batch or stream), event type filled."""
@@ -39,10 +42,20 @@ def exceptions_of(logs: DataFrame) -> DataFrame:
 
 
 def with_details(exceptions: DataFrame, directory: DataFrame) -> DataFrame:
-    """Exceptions with email and account name; NULL for unknown or NULL drivers."""
-    drivers = exceptions.select("user_id").where(F.col("user_id").isNotNull()).distinct()
-    slice_ = directory.join(drivers, "user_id", "left_semi").select("user_id", "email", "account_name")
-    return exceptions.join(slice_, "user_id", "left").select(*ALERT_COLUMNS)
+    """Exceptions with email and account name; NULL for unknown or NULL drivers.
+
+    One device can hold a large share of a batch, so the join is salted: the
+    drivers of the batch are few, and each is repeated once per salt.
+    """
+    known = exceptions.where(F.col("user_id").isNotNull())
+    drivers = known.select("user_id").distinct()
+    slice_ = (directory.join(drivers, "user_id", "left_semi").select("user_id", "email", "account_name")
+              .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))))
+    salt = F.pmod(F.xxhash64("create_date", "physical_odometer_km"), F.lit(SALTS)).cast("int")
+    details = known.withColumn("_salt", salt).join(slice_, ["user_id", "_salt"], "left")
+    without = (exceptions.where(F.col("user_id").isNull())
+               .withColumns({"email": F.lit(None).cast("string"), "account_name": F.lit(None).cast("string")}))
+    return details.select(*ALERT_COLUMNS).unionByName(without.select(*ALERT_COLUMNS))
 
 
 def run_exception_alerts(spark: SparkSession, log_stream: DataFrame, users: DataFrame,

@@ -30,10 +30,17 @@ def run_available(writer: DataStreamWriter, checkpoint: str, path: str | None =
     return query
 
 
+def missing(error: AnalysisException) -> bool:
+    """Whether reading failed because nothing has been written to the path yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def read_output(spark: SparkSession, path: str, schema) -> DataFrame:
     """A job's Parquet output with its declared columns; empty while nothing has arrived."""
     try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
+        df = spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if not missing(error):
+            raise
         return spark.createDataFrame([], schema)
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])

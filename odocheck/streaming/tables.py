@@ -5,32 +5,34 @@ in update mode, emits each micro-batch the keys whose totals changed, with
 their new absolute values.  :func:`upsert_partitions` merges those rows into
 a Parquet table partitioned by day and by a bucket of driver ids: every
 (day, bucket) partition the batch touches is rewritten with the changed keys
-replaced, and no other.  Because the
-rows carry absolute totals, replaying a batch after a restart writes the
-same partitions again, so nothing is double counted.
+replaced, and no other.
+
+The merged partitions are first written beside the table, with a note of the
+batch they belong to.  A batch that is replayed after a stop while the table
+was being overwritten applies them again, so no row is lost and none counts
+twice.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from odocheck.session import checkpoint_dir
-from odocheck.streaming.common import read_output
-
+from odocheck.streaming.common import missing, read_output
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
+#: Driver buckets of each day in a new table; an existing table keeps its own number.
+USER_BUCKETS = 16
 
 
-# Each day partition is split into this many buckets of drivers, so a batch
-# of late logs rewrites only the buckets of the drivers it touches.
-USER_BUCKETS = 16
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing has been written there."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if not missing(error):
+            raise
+        return None
 
 
 def user_bucket(user_id: F.Column, buckets: int = USER_BUCKETS) -> F.Column:
@@ -38,31 +40,43 @@ def user_bucket(user_id: F.Column, buckets: int = USER_BUCKETS) -> F.Column:
     return F.pmod(F.xxhash64(user_id), F.lit(buckets)).cast("int")
 
 
-def upsert_partitions(batch: DataFrame, path: str, keys, partition_col: str,
-                      buckets: int = USER_BUCKETS) -> None:
+def _merged(batch: DataFrame, current: DataFrame | None, keys, parts) -> DataFrame:
+    """The touched partitions with the batch's keys replaced; NULL keys match NULL keys."""
+    if current is None:
+        return batch
+    changed = batch.select(*[F.col(k).alias(f"_{k}") for k in keys])
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    kept = (current.join(batch.select(*parts).distinct(), parts, "left_semi")
+            .join(changed, same, "left_anti"))
+    return kept.unionByName(batch.select(*kept.columns))
+
+
+def upsert_partitions(batch: DataFrame, path: str, keys, partition_col: str, batch_id: int,
+                      stream: str, buckets: int = USER_BUCKETS) -> None:
     """Replace ``keys`` rows of ``batch`` in the table at ``path``.
 
-    The table is partitioned by ``partition_col`` and a bucket of ``user_id``;
-    only the (day, bucket) partitions the batch touches are read and rewritten.
+    The table is partitioned by ``partition_col`` and one of ``buckets`` buckets of
+    ``user_id``; only the partitions the batch touches are read and rewritten.
+    ``stream`` names the stream that numbers the batches, by its checkpoint.
     """
-    spark = batch.sparkSession
-    keys = list(keys)
-    parts = [partition_col, "user_bucket"]
-    batch = batch.withColumn("user_bucket", user_bucket(F.col("user_id"), buckets))
-    if _exists(spark, path):
-        current = spark.read.parquet(path)
-        touched = batch.select(*parts).distinct()
-        kept = (current.join(touched, parts, "left_semi")
-                .join(batch.select(*keys), keys, "left_anti"))
-        merged = kept.unionByName(batch.select(*current.columns))
-    else:
-        merged = batch
-    checkpoint_dir(spark)
-    # The merged rows are cut from the table they were read from before that
-    # table's partitions are overwritten.
-    staged = merged.checkpoint(eager=True)
-    (staged.repartition(*parts).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
+    spark, parts = batch.sparkSession, [partition_col, "user_bucket"]
+    staged, note = f"{path}-staged/rows", f"{path}-staged/batch"
+    noted = _read(spark, note)
+    last = noted.first() if noted is not None else None
+    buckets = last.buckets if last else buckets
+    if not last or (last.stream, last.batch_id) != (stream, batch_id):
+        batch = batch.withColumn("user_bucket", user_bucket(F.col("user_id"), buckets)).persist()
+        try:
+            merged = _merged(batch, _read(spark, path), list(keys), parts)
+            merged.write.mode("overwrite").parquet(staged)
+        finally:
+            batch.unpersist()
+        spark.createDataFrame([Row(stream=stream, batch_id=batch_id, buckets=buckets)]) \
+            .write.mode("overwrite").parquet(note)
+    rows = _read(spark, staged)
+    if rows is not None:
+        (rows.repartition(*parts).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
 
 
 def read_table(spark: SparkSession, path: str, schema) -> DataFrame:

@@ -2,10 +2,11 @@
 
 Event time is ``create_date``.  A day's counts are written once the
 watermark (latest event time seen minus the allowed lateness) passes the
-end of the day; logs arriving after that are dropped by design.  Rows whose
-device clock is implausible (no upload time, or an event time more than
-``clock_skew`` after the upload) are left out first, since a single clock
-far in the future would otherwise push the watermark past every open day.
+end of the day; logs arriving after that are dropped by design.  Logs whose
+device clock is far ahead (an event time more than ``clock_skew`` after the
+upload, or after now where no upload time was stored) are set aside in an
+output of their own, since a single one would otherwise push the watermark
+past every open day.
 """
 
 from __future__ import annotations
@@ -27,12 +28,16 @@ DAY_COUNTS_SCHEMA = T.StructType([
 ])
 
 
+def clock_ahead(clock_skew: str = "1 hour") -> F.Column:
+    """Whether a log's event time is later than it can have arrived."""
+    arrived = F.coalesce(F.col("upload_date"), F.localtimestamp())
+    return F.col("create_date") > arrived + F.expr(f"INTERVAL {clock_skew}")
+
+
 def watermarked_day_counts(log_stream: DataFrame, lateness: str = "1 day",
                            clock_skew: str = "1 hour") -> DataFrame:
     """Streaming per-day logs, exceptions and below-zero readings, in append mode."""
-    plausible = log_stream.where(
-        F.col("create_date").isNotNull() & F.col("upload_date").isNotNull()
-        & (F.col("create_date") <= F.col("upload_date") + F.expr(f"INTERVAL {clock_skew}")))
+    plausible = log_stream.where(~clock_ahead(clock_skew))
     flagged = (flags.flag_exceptions(plausible)
                .withColumn("event_time", dates.wall_clock_instant(F.col("create_date")))
                .withWatermark("event_time", lateness))
@@ -46,7 +51,12 @@ def watermarked_day_counts(log_stream: DataFrame, lateness: str = "1 day",
 
 def run_watermarked_day_counts(spark: SparkSession, log_stream: DataFrame, out_dir: str,
                                checkpoint: str, lateness: str = "1 day") -> DataFrame:
-    """Process the available logs and return the days closed so far."""
+    """Process the available logs and return the days closed so far.
+
+    Logs from clocks far ahead go to ``out_dir`` with the ending ``-clock-ahead``.
+    """
+    ahead = log_stream.where(clock_ahead())
+    run_available(ahead.writeStream.format("parquet").outputMode("append"), f"{checkpoint}-clock-ahead", f"{out_dir}-clock-ahead")
     counts = watermarked_day_counts(log_stream, lateness)
     run_available(counts.writeStream.format("parquet").outputMode("append"), checkpoint, out_dir)
     return read_output(spark, out_dir, DAY_COUNTS_SCHEMA)

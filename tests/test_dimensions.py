@@ -55,16 +55,15 @@ def test_missing_account_pairs(spark):
     assert got == [(1, None), (2, 77), (3, 88), (3, 89)]
 
 
-def test_hot_accounts_join_like_the_rest(spark):
+def test_users_of_a_large_missing_account_are_kept(spark):
     users = spark.createDataFrame(
-        [(i, f"f{i}", f"l{i}", f"u{i}@x", 10 if i % 3 else 20) for i in range(60)]
-        + [(100, "a", "b", "c", 99), (101, "a", "b", "c", None)], schemas.USERS)
+        [(i, f"f{i}", f"l{i}", f"u{i}@x", 99 if i % 4 else 20) for i in range(60)]
+        + [(100, "a", "b", "c", 10), (101, "a", "b", "c", None)], schemas.USERS)
     accounts = spark.createDataFrame([(10, "Big"), (20, None), (30, "Unused")], schemas.ACCOUNTS)
-    every = sorted(tuple(r) for r in dimensions.join_users_accounts(users, accounts, hot_threshold=5).collect())
-    none = sorted(tuple(r) for r in dimensions.join_users_accounts(users, accounts).collect())
-    assert every == none and len(every) == 62
-    names = {r[0]: r[-1] for r in every}
-    assert names[1] == "Big" and names[0] is None and names[100] == "-" and names[101] == "-"
+    names = {r[0]: r[-1] for r in dimensions.join_users_accounts(users, accounts).collect()}
+    assert len(names) == 62
+    assert all(names[i] == ("-" if i % 4 else None) for i in range(60))
+    assert names[100] == "Big" and names[101] == "-"
 
 
 def test_inactive_users(spark):

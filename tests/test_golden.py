@@ -12,11 +12,14 @@ from tests import fixtures
 
 
 def exported_lines(report, path):
-    csv_files.write_report_csv(report, path, single_file=True)
+    csv_files.write_report_csv(report, path)
     files = sorted(glob.glob(f"{path}/part-*.csv"))
-    assert len(files) == 1
-    with open(files[0], encoding="utf-8") as fh:
-        return fh.read().splitlines()
+    parts = []
+    for name in files:
+        with open(name, encoding="utf-8") as fh:
+            parts.append(fh.read().splitlines())
+    assert len({p[0] for p in parts}) == 1  # every part has the header
+    return parts[0][:1] + [line for p in parts for line in p[1:]]
 
 
 @pytest.mark.parametrize("builder,run_date,expected", [

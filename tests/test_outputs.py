@@ -44,15 +44,15 @@ def test_history_snapshot_keeps_microseconds_nan_and_signed_zero(spark, scratch)
 def test_nightly_run_writes_five_outputs_and_reruns(spark, scratch):
     tables = fixtures.tables(spark)
     result = bundle.nightly_run(*tables, fixtures.RUN_DATE, scratch)
-    labels = {r.report for r in result.collect()}
-    assert labels == {"trailing", "daily"}
+    first = sorted(result.collect())
+    assert {r.report for r in first} == {"trailing", "daily"}
     paths = list(bundle.snapshot_paths(scratch).values()) + list(
         bundle.report_paths(scratch, fixtures.RUN_DATE).values())
     assert all(glob.glob(f"{p}/part-*") for p in paths)
     again = bundle.nightly_run(*tables, fixtures.RUN_DATE, scratch)
-    assert sorted(again.collect()) == sorted(result.collect())
-    assert all(len(glob.glob(f"{p}/part-*")) == 1 for p in
-               bundle.report_paths(scratch, fixtures.RUN_DATE).values())
+    assert sorted(again.collect()) == first
+    for p in bundle.report_paths(scratch, fixtures.RUN_DATE).values():
+        assert csv_files.read_report_csv(spark, p).count() < len(first)
     counts = {r.snapshot_name: r.row_count for r in
               bundle.write_snapshots(bundle.take_extract(*tables, fixtures.RUN_DATE), scratch).collect()}
     assert counts == {"vt_user": 5, "account": 3, "history": 13}
@@ -111,7 +111,7 @@ def test_command_line_runs_the_nightly_job_and_a_backfill(spark, scratch):
     main(["report", "--tables", tables, "--out", f"{scratch}/out", "--start", "2024-03-02",
           "--end", "2024-03-10"])
     main(["carriers", "--tables", tables, "--out", f"{scratch}/out", "--run-date", fixtures.RUN_DATE])
-    assert len(glob.glob(f"{scratch}/out/carriers/{fixtures.RUN_DATE}/account_id=*/part-*")) == 4
+    assert glob.glob(f"{scratch}/out/carriers/{fixtures.RUN_DATE}/part-*")
     paths = list(bundle.report_paths(f"{scratch}/out", fixtures.RUN_DATE).values())
     paths += [f"{scratch}/out/daily/run_date=2024-03-09", f"{scratch}/out/2024-03-02_2024-03-10"]
     assert all(glob.glob(f"{p}/part-*") for p in paths)
@@ -153,5 +153,25 @@ def test_carrier_reports_hold_the_fleet_report_split_by_account(spark, scratch):
     assert all(sorted(v) == list(range(len(v))) for v in by_account.values())
     assert set(by_account) == {10, 20, 30, None}   # user 3's account does not exist, user 9 is unknown
     carriers.write_carrier_reports(split, f"{scratch}/carriers")
-    folders = sorted(p for p in os.listdir(f"{scratch}/carriers") if p.startswith("account_id="))
-    assert len(folders) == 4
+
+    def written():
+        rows = spark.read.options(**csv_files.READ_OPTIONS).csv(f"{scratch}/carriers").collect()
+        return {int(r[0]) if r[0] else None for r in rows}
+
+    assert written() == set(by_account)
+    carriers.write_carrier_reports(split.where("account_id = 10"), f"{scratch}/carriers")
+    assert written() == {10}                       # a rerun leaves nothing of the accounts that are gone
+
+
+def test_exported_report_reads_back_in_order(spark, scratch, data_root):
+    from odocheck import jobs
+    tables = f"{data_root}/sf0.001"
+    back = jobs.export_report_csv(spark, tables, out_dir=scratch).collect()
+    report = sorted(jobs.exception_report_trailing(spark, tables).collect())
+    assert [r.row_no for r in sorted(back)] == [r.row_no for r in report]
+    assert [[v or None for v in r[1:5]] for r in sorted(back)] == [[v or None for v in r[1:5]] for r in report]
+    shown = jobs.project_report_columns(spark, tables)
+    assert shown.columns == [schemas.REPORT_HEADERS[c] for c in schemas.REPORT_COLUMNS]
+    ordered = jobs.sort_report(spark, tables)
+    keys = [(r.user_id is not None, r.user_id, r.event_type) for r in ordered.collect()] if "user_id" in ordered.columns else []
+    assert keys == sorted(keys)

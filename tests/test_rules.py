@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from odocheck.functions import flags as rules
 from odocheck.functions.labels import percent_label
 from odocheck.operators import flags
+from tests import fixtures
 
 FLAG_CASES = [
     # reading, event_type, is_exception, is_below_zero
@@ -106,3 +107,36 @@ def test_percent_label_large_counts(spark):
     df = spark.createDataFrame(pairs, "n long, d long")
     got = df.select("n", "d", percent_label(F.col("n"), F.col("d")).alias("label")).collect()
     assert all(r.label == exact_label(r.n, r.d) for r in got)
+
+
+def test_percent_label_is_exact_on_counts_beyond_doubles(spark):
+    from odocheck.functions.labels import percent_label
+    pairs = [(10**13 * k + r, 8 * 10**13 + r) for k in range(1, 8) for r in (0, 1, 3)] + [(5, 0), (1, None)]
+    rows = spark.createDataFrame(pairs, "n long, d long").select("n", "d", percent_label(F.col("n"), F.col("d")).alias("p")).collect()
+    for n, d, label in rows:
+        tenths = (2000 * n + d) // (2 * d) if d else None
+        assert label == (f"{tenths // 10}.{tenths % 10}%" if d else "-")
+
+
+def test_resent_logs_count_once_in_the_distinct_report(spark, scratch):
+    from odocheck import jobs
+    history, users, accounts = fixtures.tables(spark)
+    zero = history.limit(1).withColumn("physical_odometer_km", F.lit(0.0)).withColumn("create_date", F.to_timestamp_ntz(F.lit("2024-03-09 01:02:03")))
+    minus = zero.withColumn("physical_odometer_km", F.lit(-0.0))
+    users.write.parquet(f"{scratch}/vt_user.parquet")
+    accounts.write.parquet(f"{scratch}/accounts.parquet")
+    base = history.unionByName(zero)
+    for name, log in (("once", base), ("again", base.unionByName(base).unionByName(minus))):
+        log.write.parquet(f"{scratch}/{name}/driver_history.parquet")
+        users.write.parquet(f"{scratch}/{name}/vt_user.parquet")
+        accounts.write.parquet(f"{scratch}/{name}/accounts.parquet")
+    once, again = (sorted(jobs.exception_report_distinct_logs(spark, f"{scratch}/{n}", fixtures.RUN_DATE).collect()) for n in ("once", "again"))
+    assert once == again
+
+
+def test_zeros_of_either_sign_are_the_same_row(spark):
+    from odocheck.operators import validation
+    history, users, _ = fixtures.tables(spark)
+    zero = history.limit(1).withColumn("physical_odometer_km", F.lit(0.0)).withColumn("create_date", F.to_timestamp_ntz(F.lit("2024-03-09 01:02:03")))
+    both = zero.unionByName(zero.withColumn("physical_odometer_km", F.lit(-0.0)))
+    assert [r.copies for r in validation.duplicate_log_rows(both).collect()] == [2]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from odocheck.operators import flags, metrics
 from odocheck.plans import reports
 from odocheck.sources import schemas
-from odocheck.streaming import alerts, common, daily_report, totals, watermark
+from odocheck.streaming import alerts, common, daily_report, tables, totals, watermark
 from tests import fixtures
 
 # A second delivery: a repeated row, a late row for an old day and a new day.
@@ -93,12 +93,52 @@ def test_watermark_drops_logs_later_than_the_limit(spark, scratch):
     assert set(got) >= {dt.date(2024, 3, 1), dt.date(2024, 3, 2)}
 
 
-def test_watermark_ignores_clocks_far_ahead(spark, scratch):
-    rows = fixtures.history_rows([(1, "Driving", "2024-03-01 12:00:00", 0.0, 1.0)])
-    ahead = (1, "Driving", dt.datetime(2031, 1, 1), 0.0, 1.0, dt.datetime(2024, 3, 1, 13))
-    df = spark.createDataFrame(rows + [ahead], schemas.HISTORY)
-    kept = df.where(F.col("create_date") <= F.col("upload_date") + F.expr("INTERVAL 1 hour"))
-    assert kept.count() == 1
+def test_watermark_keeps_logs_without_upload_time_and_sets_clocks_ahead_aside(spark, scratch):
+    landing, out, ck = f"{scratch}/in", f"{scratch}/days", f"{scratch}/ck"
+    at, noon = dt.datetime(2024, 3, 1, 13), dt.datetime(2024, 3, 1, 12)
+    # Made-up logs: one without an upload time, two with clocks years ahead, one that closes the day.
+    rows = [(1, "Driving", noon, 0.0, 1.0, None), (1, "Driving", dt.datetime(2131, 1, 1), 0.0, 1.0, at),
+            (2, "Driving", dt.datetime(2131, 1, 1), 0.0, 1.0, None),
+            (1, "Driving", dt.datetime(2024, 3, 9), 5.0, 1.0, dt.datetime(2024, 3, 9, 1))]
+    for row in rows:
+        spark.createDataFrame([row], schemas.HISTORY).coalesce(1).write.mode("append").parquet(landing)
+    got = watermark.run_watermarked_day_counts(spark, common.read_history_stream(spark, landing, 1), out, ck)
+    assert [tuple(r) for r in got.collect()] == [(dt.date(2024, 3, 1), 1, 1, 1 - 1)]
+    assert sorted(r.user_id for r in spark.read.parquet(f"{out}-clock-ahead").collect()) == [1, 2]
+
+
+def test_second_delivery_of_normal_logs_is_counted_once(spark, scratch):
+    _, users, accounts = fixtures.tables(spark)
+    landing, table, ck = f"{scratch}/in", f"{scratch}/counts", f"{scratch}/ck"
+    early = [(1, "Driving", "2024-03-09 08:00:00", 5.0, 1.0), (2, "Driving", "2024-03-09 08:00:00", -5.0, 1.0)]
+    late = [(1, "Driving", "2024-03-09 09:00:00", 6.0, 1.0), (2, "Driving", "2024-03-09 09:00:00", 6.0, 1.0),
+            (None, "Driving", "2024-03-09 09:00:00", 6.0, 1.0)]
+    for rows in (early, late, late):
+        deliver(spark, landing, rows)
+        got = daily_report.run_daily_reports(spark, common.read_history_stream(spark, landing, 1), users, accounts, table, ck).collect()
+    batch = reports.daily_report(all_rows(spark, early, late, late), users, accounts, "2024-03-10").collect()
+    assert ordered(tuple(r)[2:] for r in got) == ordered(tuple(r)[1:] for r in batch)
+
+
+def test_a_stop_while_overwriting_loses_nothing(spark, scratch):
+    import shutil
+    table = f"{scratch}/totals"
+
+    def batch(logs):
+        return spark.createDataFrame([(u, dt.date(2024, 3, 1), n, 0, 0) for u, n in logs], totals.TOTALS_SCHEMA)
+
+    def merge(logs, batch_id):
+        tables.upsert_partitions(batch(logs), table, ["user_id", "log_day"], "log_day", batch_id, "ck", buckets=2)
+
+    merge([(u, 1) for u in range(20)], 0)
+    merge([(3, 2)], 1)
+    shutil.rmtree(f"{table}/log_day=2024-03-01")  # as if stopped after the delete and before the write
+    merge([(3, 2)], 1)
+    merge([(4, 5)], 2)
+    got = {r.user_id: r.logs for r in tables.read_table(spark, table, totals.TOTALS_SCHEMA).collect()}
+    three_bucket = tables.user_bucket(F.lit(3).cast("long"), 2)
+    same = {r.id for r in spark.range(20).where(tables.user_bucket(F.col("id"), 2) == three_bucket).collect()}
+    assert {u: n for u, n in got.items() if u in same} == {u: {3: 2, 4: 5}.get(u, 1) for u in same}
 
 
 def test_jobs_return_empty_results_before_any_input(spark, scratch):
