@@ -81,7 +81,7 @@ def train_letters(texts: DataFrame) -> LetterModel:
 
     rows = labelled.mapInArrow(count, "lang string, cell long, n long").groupBy("lang", "cell").agg(F.sum("n").alias("n")).toArrow()
     languages = sorted(set(rows["lang"].to_pylist()))
-    counts = np.full((len(languages), CELLS), 0.5)
+    counts = np.zeros((len(languages), CELLS))
     counts[np.searchsorted(languages, rows["lang"].to_pylist()) if languages else [], rows["cell"].to_numpy()] += rows["n"].to_numpy()
     shares = counts / counts.sum(axis=1, keepdims=True)
     return LetterModel(languages, np.log((1 - NOISE) * shares + NOISE / CELLS).astype(np.float32))
