@@ -181,9 +181,10 @@ def train(encoded: DataFrame, vocab: Vocabulary, states: int = STATES, rounds: i
                     parts = expected_counts(model, symbols, starts[i:i + BATCH_WINDOWS], sizes[i:i + BATCH_WINDOWS])
                     total += np.concatenate([parts[0][None], *parts[1:]])
             used = np.flatnonzero(total.any(axis=1))
-            yield pa.record_batch([pa.array(used, pa.int64()), *[pa.array(total[used, s]) for s in range(states)]], ["at", *columns])
+            parts = total[used].astype(np.float32)  # summed as doubles
+            yield pa.record_batch([pa.array(used, pa.int32()), *[pa.array(parts[:, s]) for s in range(states)]], ["at", *columns])
 
-        sums = (texts.mapInArrow(expect, ", ".join(["at long", *[f"{c} double" for c in columns]]))
+        sums = (texts.mapInArrow(expect, ", ".join(["at int", *[f"{c} float" for c in columns]]))
                 .groupBy("at").agg(*[F.sum(c).alias(c) for c in columns]).toArrow())
         total = np.zeros((1 + states + len(average), states))
         total[sums["at"].to_numpy()] = np.stack([sums[c].to_numpy() for c in columns], axis=1)
