@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odocheck.llm.tables import read_table, without_ids
-from odocheck.llm.words import hash_shingles, hash_words
+from odocheck.llm.words import hash_shingles, hash_words, in_pieces
 
 #: Words of the shortest match.
 LEAST_MATCH = 5
@@ -93,17 +93,18 @@ class Seeds:
 
 
 def _leaks_of_block(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
-    ids, texts = np.array([i for i, _ in items], np.int64), pa.array([t for _, t in items], pa.string())
+    ids, item_texts = np.array([i for i, _ in items], np.int64), pa.array([t for _, t in items], pa.string())
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeds = Seeds(ids, texts)
+        seeds = Seeds(ids, item_texts)
         for batch in batches:
             rows = []
-            for text, item, matches in seeds.matches(batch["text"]):
-                found = tiles(matches)
-                words, size = sum(n for _, _, n in found), int(seeds.sizes[item])
-                if words >= COVERAGE * size:
-                    rows.append((batch["doc_id"][text].as_py(), int(ids[item]), size, words, len(found), words / size))
+            for first, texts in in_pieces(batch["text"]):
+                for text, item, matches in seeds.matches(texts):
+                    found = tiles(matches)
+                    words, size = sum(n for _, _, n in found), int(seeds.sizes[item])
+                    if words >= COVERAGE * size:
+                        rows.append((batch["doc_id"][first + text].as_py(), int(ids[item]), size, words, len(found), words / size))
             columns = list(zip(*rows)) if rows else [[]] * 6
             kinds = [pa.int64()] * 5 + [pa.float64()]
             yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)],

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from odocheck.llm.components import components
 from odocheck.llm.tables import read_table, saved, without_ids
-from odocheck.llm.words import hash_shingles, hash_words
+from odocheck.llm.words import hash_shingles, hash_words, in_pieces
 
 #: Hashes kept of each set.
 SKETCH = 32
@@ -49,10 +49,11 @@ SIGNATURES = "doc_id long, digest binary, n_shingles long, sketch array<long>"
 
 def _sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
     """Each text's distinct shingles, ascending."""
-    hashes, bounds = hash_shingles(*hash_words(texts), shingle_words)
-    for first, last in zip(bounds[:-1], bounds[1:]):
-        one = np.sort(hashes[first:last])
-        yield one[np.concatenate([[True], one[1:] != one[:-1]])] if len(one) else one
+    for _, piece in in_pieces(texts):
+        hashes, bounds = hash_shingles(*hash_words(piece), shingle_words)
+        for first, last in zip(bounds[:-1], bounds[1:]):
+            one = np.sort(hashes[first:last])
+            yield one[np.concatenate([[True], one[1:] != one[:-1]])] if len(one) else one
 
 
 def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:

@@ -10,6 +10,8 @@ collide with a probability of about 10^-6.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -17,6 +19,8 @@ import pyarrow as pa
 WORD = r"[^\x20\x09-\x0D]+"
 #: Bytes hashed at once, so that the working arrays stay in cache and memory.
 CHUNK_BYTES = 1 << 20
+#: Bytes of the texts whose shingles a task holds at once, unless one text has more.
+PIECE_BYTES = 4 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -53,6 +57,16 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def in_pieces(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+    """The texts in stretches of bounded size, each with the position of its first text."""
+    offsets = text_bytes(texts)[1]
+    first = 0
+    while first < len(texts):
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + PIECE_BYTES, "right")) - 1)
+        yield first, texts.slice(first, last - first)
+        first = last
+
+
 def _word_starts(data: np.ndarray, begins: np.ndarray) -> np.ndarray:
     """Where words start: behind a separator or at the begin of a text."""
     gap = _SEPARATORS[data]
