@@ -6,8 +6,8 @@ around an ``@``, long numbers in any grouping, long random-looking strings.
 Gradient-boosted trees judge a candidate by its format and what stands before
 it.  They learn from the candidates that a strict rule confirms, without seeing
 the rule's own test (a card's checksum, a secret's label), so they also find
-those that only look alike.  Each generator's threshold is calibrated on
-candidates the trees have not seen.
+those that only look alike.  Each generator's threshold is calibrated on all its
+confirmed candidates that the trees have not seen.
 """
 
 from __future__ import annotations
@@ -43,8 +43,10 @@ SIGNS = {
 }
 #: What stands before a string that is certainly a secret.
 SECRET_LABEL = r"(?i)(?:token|secret|password|api.?key)[\x20\"'=:]*$"
-#: Candidates that the trees are fitted and calibrated on, at most.
+#: Candidates that the trees are fitted on, about: an equal part for each generator's confirmed and unconfirmed ones.
 SAMPLE = 20_000
+#: Share of a generator's confirmed or unconfirmed candidates that the trees may see, and how many are too few to keep any back.
+SEEN, FEW = 0.75, 100
 #: Share of confirmed candidates that a threshold may miss.
 MISSED = 0.05
 TREES, DEPTH = 10, 3
@@ -131,29 +133,33 @@ def _overlaps(candidate: str, spans: Column) -> Column:
 
 
 def judged_candidates(found: DataFrame) -> DataFrame:
-    """Candidates that the trees select and no strict rule covers: ``row``, ``kind``, ``start``, ``end``.
+    """Candidates that are confirmed or that the trees select, unless a strict rule covers them: ``row``, ``kind``, ``start``, ``end``.
 
-    The trees see at most ``SAMPLE`` candidates, chosen by a hash.  A generator
-    without a confirmed candidate among them selects nothing.
+    Only the fit uses a sample.  A generator's threshold comes from all its
+    confirmed candidates outside the sample, or from all it has if they are few.
+    A generator without a confirmed candidate in all texts selects nothing.
     """
     known = F.concat(*KINDS)
     each = (found.where(F.size("candidates") > 0).select("row", known.alias("known"), F.explode("candidates").alias("c"))
             .select("row", "c.*", _overlaps("c", F.col("known")).alias("covered"))
             .withColumn("label", (F.col("covered") | (F.col("labelled") & (F.col("kind") == "secret"))).cast("double")))
     each = saved(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(each), "candidates")
+    sizes = each.groupBy("kind", "label").agg(F.count("*").alias("n")).collect()
+    if len({size["label"] for size in sizes}) < 2:
+        return each.where("label = 1 AND NOT covered").select("row", "kind", "start", "end")
+
+    def by_group(value) -> Column:
+        return F.coalesce(*[F.when((F.col("kind") == size["kind"]) & (F.col("label") == size["label"]), F.lit(value(size["n"]))) for size in sizes])
+
     order = F.xxhash64("row", "start", "end", "kind")
-    sample = saved(each.withColumn("order", order).orderBy("order").limit(SAMPLE), "candidate-sample")
-    seen, unseen = sample.where("pmod(order, 4) > 0"), sample.where("pmod(order, 4) = 0")
-    if seen.select("label").distinct().count() < 2:
-        return each.where("false").select("row", "kind", "start", "end")
-    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1).fit(seen.select("features", "label"))
-
-    def scored(rows: DataFrame) -> DataFrame:
-        return model.transform(rows).withColumn("score", vector_to_array("probability")[1])
-
-    limits = (scored(unseen).where("label = 1").groupBy("kind")
-              .agg(F.percentile_approx("score", MISSED, 10_000).alias("limit")))
-    return (scored(each).join(F.broadcast(limits), "kind").where("NOT covered AND score >= limit")
+    share = by_group(lambda n: 1.0 if n < FEW else min(SEEN, SAMPLE / (2 * len(GENERATORS)) / n))
+    each = each.withColumn("order", order).withColumn("seen", F.shiftrightunsigned("order", 11) / 2.0**53 < share)
+    sample = saved(each.where("seen").select("order", "features", "label").repartition(1).sortWithinPartitions("order"), "candidate-sample")
+    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1).fit(sample)
+    scored = saved(model.transform(each).select("row", "kind", "start", "end", "covered", "label", (~F.col("seen") | by_group(lambda n: n < FEW)).alias("calibrates"),
+                                                vector_to_array("probability")[1].alias("score")), "scored-candidates")
+    limits = scored.where("label = 1 AND calibrates").groupBy("kind").agg(F.percentile_approx("score", MISSED, 10_000).alias("limit"))
+    return (scored.join(F.broadcast(limits), "kind").where("NOT covered AND (label = 1 OR score >= limit)")
             .select("row", "kind", "start", "end"))
 
 

@@ -71,6 +71,29 @@ def test_strict_spans_equal_plain_expressions_and_alike_numbers_are_added(spark)
     assert missed == 0
 
 
+def test_rare_confirmed_candidates_among_many_others_still_count(spark):
+    # Made-up tokens and numbers: a busy source of long names, and a few secrets and cards elsewhere.
+    rng = random.Random(3)
+
+    def token() -> str:
+        return "".join(rng.choice("0123456789abcdef") for _ in range(40))
+
+    texts = [" ".join("/".join(rng.choice(["alpha", "beta", "gamma", "delta"]) for _ in range(6)) for _ in range(100)) for _ in range(600)]
+    texts += [f'Set token = "{token()}" here' for _ in range(4)] + [f"Paid with {card(rng)} today" for _ in range(4)]
+    alike = len(texts)
+    texts += [f'Set value = "{token()}" here' for _ in range(4)] + [f"Paid with {card(rng, False)} today" for _ in range(4)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    spans = {r["doc_id"]: r["spans"] for r in personal_data(docs).where("doc_id >= 600").collect()}
+    assert [spans[600 + i] for i in range(4)] == ["secret:13:53"] * 4
+    assert [spans[alike + i] for i in range(8)] == ["secret:13:53"] * 4 + ["number:10:26"] * 4
+
+
+def test_secrets_are_found_where_every_candidate_is_one(spark):
+    # A made-up secret.
+    docs = spark.createDataFrame([(1, "password: " + "aB3" * 10)], "doc_id long, text string")
+    assert personal_data(docs).first()["spans"] == "secret:10:40"
+
+
 def test_no_rows_and_no_personal_data(spark):
     nothing = spark.createDataFrame([], "doc_id long, text string")
     assert personal_data(nothing).count() == 0
