@@ -3,6 +3,7 @@
 Strict rules find e-mail addresses, IP addresses, payment cards and phone
 numbers.  Broad generators propose further spans, which may overlap: anything
 around an ``@``, long numbers in any grouping, long random-looking strings.
+Where numbers stand side by side, the whole run and each number in it are candidates.
 Gradient-boosted trees judge a candidate by its format and what stands before
 it.  They learn from the candidates that a strict rule confirms, without seeing
 the rule's own test (a card's checksum, a secret's label), so they also find
@@ -30,6 +31,14 @@ KINDS = {
     "card": r"[0-9](?:[\x20-]?[0-9]){12,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+#: A number that is complete as it stands: four parts with dots, a card in fours, or eight digits and more without a space.
+_COMPLETE = (r"(?:[0-9]++(?:\.[0-9]++){3}+(?![().-]{0,3}[0-9])|[0-9]{4}(?:\x20[0-9]{4}){3}(?![().-]{0,3}[0-9])"
+             r"|[0-9](?:[().-]{0,3}+[0-9]){7,}+)")
+#: One number: a complete one, or groups of digits up to the next complete one.
+_ONE_NUMBER = rf"(?:{_COMPLETE}|[0-9](?:[\x20().-]{{0,3}}+(?!(?<=\x20){_COMPLETE})[0-9]){{6,}}+)(?![A-Za-z0-9])"
+#: A number with others beside it: the first of a run, the next after a match, or any complete one after a space.
+NUMBER_IN_RUN = (rf"(?<![A-Za-z0-9])(?:(?<![0-9][\x20().-]{{1,3}}){_ONE_NUMBER}(?=[\x20().-]{{1,3}}[0-9])"
+                 rf"|(?<=[0-9]\G[\x20().-]{{1,3}}){_ONE_NUMBER}|(?<=[0-9][().-]{{0,2}}\x20){_COMPLETE}(?![A-Za-z0-9]))")
 #: Generators of candidates.
 GENERATORS = {
     "address": r"(?:(?<![^\x20\x09-\x0D])|\G)[^\x20\x09-\x0D@]++@[^\x20\x09-\x0D]++",
@@ -115,8 +124,10 @@ def _features(x: Column) -> list[Column]:
 
     values = {"length": F.length(match), "digits": count("[0-9]"), "capitals": count("[A-Z]"), "letters": count("[a-z]"),
               "marks": count("[^A-Za-z0-9]"), "dots": count(r"\."), "gaps": count(r"[\x20-]"), "plus": before.rlike(r"\+$").cast("int"),
-              "quoted": before.rlike("[\"'=:]$").cast("int"), "after_word": before.rlike(r"[A-Za-z]\x20$").cast("int")}
+              "quoted": before.rlike("[\"'=:]$").cast("int"), "after_word": before.rlike(r"(?:^|[A-Za-z0-9])\x20$").cast("int")}  # or after another match
     return [*[F.coalesce(values[f].cast("double"), F.lit(0.0)).alias(f) for f in FEATURES],
+            F.coalesce(F.length(F.regexp_extract(match, r"^[^\p{L}\p{N}]++(?=.)", 0)), F.lit(0)).alias("head"),
+            F.coalesce(F.length(F.regexp_extract(match, r"(?<=[\p{L}\p{N}])[^\p{L}\p{N}]++$", 0)), F.lit(0)).alias("tail"),
             F.coalesce(before.rlike(SECRET_LABEL), F.lit(False)).alias("labelled")]
 
 
@@ -124,24 +135,27 @@ def _found(docs: DataFrame) -> DataFrame:
     """Per row its strict spans by kind, and its candidates; saved, so that the texts are read once."""
     text = F.coalesce(F.col("text"), F.lit(""))
     strict = [spans.alias(kind) for kind, spans in strict_spans(text).items()]
-    candidates = F.concat(*[_placed(text, pattern, kind, _features, lambda m: F.lit(True)) for kind, pattern in GENERATORS.items()])
+    candidates = F.concat(*[_placed(text, pattern, kind, _features, lambda m: F.lit(True))
+                            for kind, pattern in [*GENERATORS.items(), ("number", NUMBER_IN_RUN)]])
     return saved(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), *strict, candidates.alias("candidates")), "personal-data")
 
 
-def _overlaps(candidate: str, spans: Column) -> Column:
-    return F.exists(spans, lambda s: (s["start"] < F.col(f"{candidate}.end")) & (s["end"] > F.col(f"{candidate}.start")))
+def _covered(candidate: str, spans: Column) -> Column:
+    """Whether spans, sorted by start, cover all of a candidate but the marks at its ends."""
+    start, end = F.col(f"{candidate}.start") + F.col(f"{candidate}.head"), F.col(f"{candidate}.end") - F.col(f"{candidate}.tail")
+    return F.aggregate(spans, start, lambda at, s: F.when(s["start"] <= at, F.greatest(at, s["end"])).otherwise(at)) >= end
 
 
 def judged_candidates(found: DataFrame) -> DataFrame:
-    """Candidates that are confirmed or that the trees select, unless a strict rule covers them: ``row``, ``kind``, ``start``, ``end``.
+    """Candidates that are confirmed or that the trees select, unless strict spans cover all of them: ``row``, ``kind``, ``start``, ``end``.
 
     Only the fit uses a sample.  A generator's threshold comes from all its
     confirmed candidates outside the sample, or from all it has if they are few.
     A generator without a confirmed candidate in all texts selects nothing.
     """
-    known = F.concat(*KINDS)
+    known = F.sort_array(F.concat(*KINDS))
     each = (found.where(F.size("candidates") > 0).select("row", known.alias("known"), F.explode("candidates").alias("c"))
-            .select("row", "c.*", _overlaps("c", F.col("known")).alias("covered"))
+            .select("row", "c.*", _covered("c", F.col("known")).alias("covered"))
             .withColumn("label", (F.col("covered") | (F.col("labelled") & (F.col("kind") == "secret"))).cast("double")))
     each = saved(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(each), "candidates")
     sizes = each.groupBy("kind", "label").agg(F.count("*").alias("n")).collect()

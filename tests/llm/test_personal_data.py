@@ -88,6 +88,20 @@ def test_rare_confirmed_candidates_among_many_others_still_count(spark):
     assert [spans[alike + i] for i in range(8)] == ["secret:13:53"] * 4 + ["number:10:26"] * 4
 
 
+def test_numbers_side_by_side_are_found_one_by_one(spark):
+    # Made-up numbers and addresses.
+    rng = random.Random(5)
+    texts = [f"Paid with {card(rng)} or call +1 ({i:03}) 555-{i:04} from 10.0.{i % 250}.1 on {2000 + i % 30}-{i % 12 + 1:02}-{i % 28 + 1:02}, "
+             f"by user{i}@mail.example.org." for i in range(300)]
+    docs = spark.createDataFrame([*enumerate(texts), (1000, "Des +1 (826) 555-4081 190.137.223.204 du"), (1001, f"With {card(rng)} {card(rng)} now"),
+                                  (1002, "-" * 60)], "doc_id long, text string")
+    spans = {r["doc_id"]: r["spans"].split(",") for r in personal_data(docs).collect()}
+    assert {"ip:22:37", "number:5:21"} <= set(spans[1000])
+    assert {"number:5:21", "number:22:38"} <= set(spans[1001])
+    assert spans[1002] == [""]
+    assert all(len(spans[i]) == 4 for i in range(300))
+
+
 def test_secrets_are_found_where_every_candidate_is_one(spark):
     # A made-up secret.
     docs = spark.createDataFrame([(1, "password: " + "aB3" * 10)], "doc_id long, text string")
