@@ -24,13 +24,15 @@ from odocheck.llm.words import text_bytes
 CELLS = 1 << 16
 #: Every letter stands in three triples, so each counts a third.
 WEIGHT = 1 / 3
-#: Share of triples in any text that are taken for noise, such as numbers and codes.
+#: What says nothing of a language: numbers, codes of Latin letters and digits, marks.
+NOT_WORDS = r"(?:(?<![a-z0-9])[a-z]*+[0-9][a-z0-9]*+|[^\p{L}\p{M}])++"
+#: Share of triples in any text that are taken for noise, such as names.
 NOISE = 0.1
 #: Texts that a wider group's shares count for when a narrower one's are smoothed.
 SMOOTHING = 10.0
 #: Bytes scored at once, unless one text has more.
 CHUNK_BYTES = 1 << 20
-#: The name for texts that random bytes explain better than any language.
+#: The name for texts that random bytes explain better than the languages, all evidence taken together.
 UNKNOWN = "und"
 
 
@@ -60,9 +62,14 @@ def _triples(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray
         first = last
 
 
+def _words(text: str) -> Column:
+    """The words of a text in small letters, with a space between them."""
+    return F.regexp_replace(F.lower(text), NOT_WORDS, " ")
+
+
 def train_letters(texts: DataFrame) -> LetterModel:
     """Count the triples of all labelled texts: columns ``text`` and ``lang``; NULL labels are left out."""
-    labelled = texts.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", F.lower("text").alias("text"))
+    labelled = texts.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", _words("text").alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -104,7 +111,7 @@ def _text_evidence(records: DataFrame, model: LetterModel) -> DataFrame:
             values = pa.ListArray.from_arrays(pa.array(np.arange(len(batch) + 1) * logs.shape[1], pa.int32()), pa.array(logs.ravel() * WEIGHT))
             yield pa.record_batch([*[batch[c] for c in rest], values], [*rest, "logs"])
 
-    return records.withColumn("text", F.lower("text")).mapInArrow(score, f"{kinds}, logs array<double>")
+    return records.withColumn("text", _words("text")).mapInArrow(score, f"{kinds}, logs array<double>")
 
 
 def _shares(scored: DataFrame, key: str, n: int, above: Column) -> tuple[DataFrame, Column]:
@@ -122,14 +129,16 @@ def identify(records: DataFrame, model: LetterModel) -> DataFrame:
     ``records`` has ``text``, ``declared`` (the language its markup names),
     ``host`` (any name of where it comes from), and other columns, which are
     returned with ``language`` and ``probability``.  Missing evidence of any kind
-    says nothing.  Texts that random bytes explain better than every language, and
-    texts under three bytes without other evidence, are ``und``.
+    says nothing.  Texts whose words random bytes explain better than the languages
+    do with all evidence, texts of numbers and marks alone, and texts under three
+    bytes without other evidence, are ``und``.
     """
     n = len(model.languages)
     keep = [c for c in records.columns if c not in ("text", "declared", "host", "language", "probability")]
     parts = F.split("host", r"\.")
     records = records.select(
-        F.struct(*[F.col(f"`{c}`") for c in keep]).alias("record"), "text", F.lower(F.substring_index("declared", "-", 1)).alias("declared"), "host",
+        F.struct(*[F.col(f"`{c}`") for c in keep]).alias("record"), "text",
+        F.coalesce(F.octet_length(F.btrim("text", F.lit(" \t\r\n"))) > 2, F.lit(False)).alias("written"), F.lower(F.substring_index("declared", "-", 1)).alias("declared"), "host",
         F.when(F.size(parts) > 1, F.element_at(parts, -1)).alias("suffix"),
         F.when(F.size(parts) > 1, F.substring_index("host", ".", -2)).alias("domain"))
     none = F.array(F.lit(UNKNOWN))
@@ -154,9 +163,11 @@ def identify(records: DataFrame, model: LetterModel) -> DataFrame:
                           overall, lambda e, p: e - 2 * F.log(p))
     fused = F.zip_with(own, evidence, lambda t, e: t + e)
     best = F.array_max("fused")
-    unknown = F.col("letters").isNull() & ((F.element_at("logs", -1) < 0) | F.coalesce("declared", "host").isNull())
     name = F.element_at(F.array(*[F.lit(x) for x in model.languages]), F.array_position("fused", best).cast("int"))
     weight = F.aggregate("fused", F.lit(0.0), lambda a, b: a + F.exp(b - best))
+    # Random bytes are as probable beforehand as all languages together.
+    unknown = (F.when(F.element_at("logs", -1) < 0, F.element_at("logs", -1) > best + F.log(weight))
+               .otherwise(F.col("written") | F.coalesce("declared", "host").isNull()))
     return (joined.withColumn("fused", fused)
             .select("record.*", F.when(unknown, UNKNOWN).otherwise(name).alias("language"), F.when(unknown, 0.0).otherwise(1 / weight).alias("probability")))
 

@@ -95,6 +95,22 @@ def test_tiles_take_the_longest_match_first():
     assert tiles([(0, 0, 10), (6, 6, 12)]) == [(6, 6, 12), (0, 0, 6)]
 
 
+def test_few_words_among_numbers_and_codes_keep_their_language(spark):
+    # Made-up numbers and tokens around a few words.
+    rng = random.Random(11)
+    german, french = "der hund schläft heute im garten und träumt von äpfeln".split(), "le chien dort dans la forêt près de la rivière gelée".split()
+    texts = [(" ".join(rng.choices(words, k=40)), lang, lang) for words, lang in ((german, "de"), (french, "fr")) for _ in range(50)]
+
+    def noise() -> str:
+        return f'{rng.randrange(10**15, 10**16)}$$$ token = "{rng.randbytes(20).hex()}" '
+
+    texts += [(f"{noise()}träumt garten{noise()}", None, "de"), (f"{noise()}forêt rivière%%%{noise()}", None, "fr"), ("4821 7730 #### 99", None, "de"),
+              ("жшщ ъыэ юяё цчх фжщ", None, "de")]
+    docs = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    got = {r.doc_id: r.language for r in identify(document_records(docs), train_letters(docs)).collect()}
+    assert [got[i] for i in range(100, 104)] == ["de", "fr", UNKNOWN, UNKNOWN]
+
+
 def test_languages_by_letters_and_by_host(spark):
     rng = random.Random(1)
     letters = {"xx": "abcd", "yy": "mnop"}
