@@ -19,7 +19,7 @@ from odocheck.functions import dates
 from odocheck.functions.labels import (percent_label, percent_label_sql, type_count_label,
                                        type_share_label)
 from odocheck.operators import dimensions, flags, metrics, presentation, validation, windows
-from odocheck.plans import backfill, bundle, carriers, reports, sequences, summaries
+from odocheck.plans import backfill, bundle, carriers, corrections, loads, reports, sequences, summaries
 from odocheck.session import scratch_path
 from odocheck.sources import csv_files, readers, schemas
 from odocheck.streaming import alerts, common, daily_report, totals, watermark
@@ -544,3 +544,27 @@ def carrier_reports(spark, tables_dir, run_date=RUN_DATE, out_dir=None) -> DataF
     result = carriers.carrier_reports(*_tables(spark, tables_dir), run_date)
     carriers.write_carrier_reports(result, _out(spark, out_dir, "carrier-reports"))
     return result
+
+
+def odometer_fault_episodes(spark, tables_dir) -> DataFrame:
+    """Each driver's unbroken spells of odometer exceptions, from start to recovery."""
+    return sequences.odometer_fault_episodes(_history(spark, tables_dir))
+
+
+def daily_report_corrections(spark, tables_dir, first_run="2025-03-02", last_run="2025-04-01") -> DataFrame:
+    """Drivers whose figures in a sent daily report later logs changed."""
+    return corrections.daily_report_corrections(*_tables(spark, tables_dir), first_run, last_run)
+
+
+def driver_log_load(spark, tables_dir, cutoff=AS_OF, out_dir=None) -> DataFrame:
+    """Load the log into a table by event day and return the table.
+
+    Two deliveries are loaded: what the server had received by ``cutoff``, then
+    everything else, whose late logs join their old days.  With an ``out_dir``
+    that holds a table, both add to it.
+    """
+    history, out = _history(spark, tables_dir), _out(spark, out_dir, "driver-log")
+    early = F.coalesce(F.col("upload_date") <= dates.ntz_literal(cutoff), F.lit(False))
+    for delivery in (history.where(early), history.where(~early)):
+        loads.load_delivery(delivery, f"{out}/log", f"{out}/quarantine")
+    return loads.read_loaded(spark, f"{out}/log")

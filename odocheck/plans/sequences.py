@@ -10,6 +10,10 @@ hold a large share of the log.  The rows are therefore ordered within
 (driver, minute) pieces only; the first row of a piece takes the last reading
 of the driver's previous non-empty minute, found from one summary row per
 (driver, minute).  No task ever holds more than one driver-minute of rows.
+
+A fault episode is an unbroken spell of odometer exceptions.  What ends it is
+a good reading, so the number of good moments that a driver had before a moment
+names its episode.  That number is counted within the same pieces.
 """
 
 from __future__ import annotations
@@ -19,10 +23,17 @@ from pyspark.sql import functions as F
 
 from odocheck.functions import dates
 from odocheck.functions import flags as rules
+from odocheck.operators import flags
 
 _LAST_UPLOAD = "9999-12-31 00:00:00"
 
 
+def _minute() -> F.Column:
+    """The number of the minute of ``create_date``."""
+    day, hour, minute = F.unix_date(F.to_date("create_date")).cast("long"), F.hour("create_date"), F.minute("create_date")
+    return ((day * 24 + hour) * 60 + minute).alias("_minute")
+
+
 def _usable(history: DataFrame) -> DataFrame:
     reading = F.col("physical_odometer_km")
     return (history.where(F.col("user_id").isNotNull() & F.col("create_date").isNotNull()
@@ -30,8 +41,7 @@ def _usable(history: DataFrame) -> DataFrame:
             .select("user_id", rules.filled_event_type(F.col("event_type")).alias("event_type"),
                     "create_date", "physical_odometer_km",
                     F.coalesce(F.col("upload_date"), dates.ntz_literal(_LAST_UPLOAD)).alias("_uploaded"),
-                    ((F.unix_date(F.to_date("create_date")).cast("long") * 24 + F.hour("create_date")) * 60
-                     + F.minute("create_date")).alias("_minute")))
+                    _minute()))
 
 
 def odometer_regressions(history: DataFrame) -> DataFrame:
@@ -79,3 +89,53 @@ SELECT user_id, event_type, create_date, physical_odometer_km, previous_km, prev
        previous_km - physical_odometer_km AS drop_km
 FROM seq WHERE physical_odometer_km < previous_km
 """
+
+
+def odometer_fault_episodes(history: DataFrame) -> DataFrame:
+    """Each driver's unbroken spells of odometer exceptions: start, end, exceptions and recovery.
+
+    All logs of a driver at one time are one moment.  It is bad if it holds an
+    exception, else good if it holds a physical reading above zero, else ignored.
+    An episode lasts until the driver's next good moment, ``recovered_at``, which
+    is NULL while there is none.  Logs without a driver or a time are left out.
+    """
+    reading = F.col("physical_odometer_km")
+    logs = (flags.flag_exceptions(history).where("user_id IS NOT NULL AND create_date IS NOT NULL")
+            .select("user_id", _minute(), "create_date", "is_exception",
+                    ((reading > 0) & ~F.isnan(reading)).alias("_works")))
+    # Dealt by driver and minute once: the moments, their order and the minutes' sums all keep to that.
+    moments = (logs.where("is_exception = 1 OR _works").repartition("user_id", "_minute")
+               .groupBy("user_id", "_minute", "create_date").agg(F.sum("is_exception").alias("exceptions"))
+               .withColumn("_good", F.when(F.col("exceptions") == 0, 1).otherwise(0)))
+    earlier_minutes = Window.partitionBy("user_id").orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = (moments.groupBy("user_id", "_minute").agg(F.sum("_good").alias("_good"))
+               .select("user_id", "_minute", F.coalesce(F.sum("_good").over(earlier_minutes), F.lit(0)).alias("_before")))
+    earlier_moments = (Window.partitionBy("user_id", "_minute").orderBy("create_date")
+                       .rowsBetween(Window.unboundedPreceding, -1))
+    within = F.coalesce(F.sum("_good").over(earlier_moments), F.lit(0))
+    numbered = moments.withColumn("_within", within).join(minutes, ["user_id", "_minute"])
+    bad, at = F.col("_good") == 0, F.col("create_date")
+    return (numbered.groupBy("user_id", (F.col("_before") + F.col("_within")).alias("_episode"))
+            .agg(F.min(F.when(bad, at)).alias("first_exception"), F.max(F.when(bad, at)).alias("last_exception"),
+                 F.max(F.when(~bad, at)).alias("recovered_at"), F.sum("exceptions").cast("long").alias("exceptions"))
+            .where("exceptions > 0")
+            .select("user_id", "first_exception", "last_exception", "recovered_at", "exceptions"))
+
+
+# The same episodes in SQL: bad moments grouped by the driver's latest good moment before them.
+ODOMETER_FAULT_EPISODES_SQL = f"""
+WITH moments AS (
+  SELECT user_id, create_date, count(*) FILTER ({rules.EXCEPTION_RULE_SQL}) AS exceptions,
+         coalesce(bool_or(physical_odometer_km > 0 AND NOT isnan(physical_odometer_km)), FALSE) AS works
+  FROM driver_history WHERE user_id IS NOT NULL AND create_date IS NOT NULL GROUP BY user_id, create_date
+),
+placed AS (
+  SELECT *, max(CASE WHEN exceptions = 0 AND works THEN create_date END) OVER (PARTITION BY user_id ORDER BY create_date) AS good_before,
+         min(CASE WHEN exceptions = 0 AND works THEN create_date END) OVER (
+           PARTITION BY user_id ORDER BY create_date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS good_after
+  FROM moments
+)
+SELECT user_id, min(create_date) AS first_exception, max(create_date) AS last_exception, good_after AS recovered_at,
+       CAST(sum(exceptions) AS BIGINT) AS exceptions
+FROM placed WHERE exceptions > 0 GROUP BY user_id, good_before, good_after
+"""

@@ -10,7 +10,7 @@ import pytest
 from odocheck import jobs
 from odocheck.functions import dates
 from odocheck.operators import dimensions, flags, metrics, validation, windows
-from odocheck.plans import backfill, carriers, reports, sequences, summaries
+from odocheck.plans import backfill, carriers, corrections, loads, reports, sequences, summaries
 from odocheck.streaming import alerts, daily_report
 
 D = jobs.RUN_DATE
@@ -79,6 +79,10 @@ CASES = {
     "agg_user_attributes": (jobs.agg_user_attributes, jobs.AGG_USER_ATTRIBUTES_SQL),
     "extract_snapshots": (jobs.extract_snapshots, jobs.extract_snapshots_sql()),
     "odometer_regressions": (jobs.odometer_regressions, sequences.ODOMETER_REGRESSIONS_SQL),
+    "odometer_fault_episodes": (jobs.odometer_fault_episodes, sequences.ODOMETER_FAULT_EPISODES_SQL),
+    "daily_report_corrections": (jobs.daily_report_corrections,
+                                 corrections.daily_report_corrections_sql("2025-03-02", "2025-04-01")),
+    "driver_log_load": (jobs.driver_log_load, loads.LOADED_LOG_SQL),
     "carrier_reports": (jobs.carrier_reports, carriers.carrier_reports_sql(D)),
     "streaming_exception_alerts": (jobs.streaming_exception_alerts, alerts.exception_alerts_sql()),
     "streaming_user_day_totals": (jobs.streaming_user_day_totals,
