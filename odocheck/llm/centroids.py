@@ -20,21 +20,26 @@ LARGEST = 65_536
 
 
 def _whole(vectors: DataFrame, size: int, scale: int) -> DataFrame:
-    """``vec_id`` and the components as whole numbers, of complete vectors of the size only."""
+    """``vec_id``, the components as whole numbers and their ``square``, of complete vectors of the size only."""
     fits = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x.cast("double")) & (F.abs(x.cast("double")) < LARGEST))
     return (vectors.where((F.size("embedding") == size) & fits)
-            .select(F.col("vec_id").cast("long"), F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("v")))
+            .select(F.col("vec_id").cast("long"), F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("v"))
+            .withColumn("square", _dot("v", "v")))
 
 
-def nearest(centroids: list[list[int]]) -> Column:
-    """The least ``distance`` from the column ``v`` to a centroid, and the number of the first that has it."""
-    literal = F.expr("array(" + ",".join("array(" + ",".join(f"{x}L" for x in c) + ")" for c in centroids) + ")")
+def _dot(a: Column | str, b: Column | str) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0).cast("long"), lambda total, x: total + x)
+
 
-    def distance(centroid: Column) -> Column:
-        squares = F.zip_with("v", centroid, lambda a, b: (a - b) * (a - b))
-        return F.aggregate(squares, F.lit(0).cast("long"), lambda total, x: total + x)
+def nearest(centroids: list[list[int]]) -> Column:
+    """The least squared ``distance`` from the column ``v`` to a centroid, and the number of the first that has it.
 
-    return F.array_min(F.transform(literal, lambda c, i: F.struct(distance(c).alias("distance"), i.alias("cluster"))))
+    It is |v|^2 + |c|^2 - 2 vc, which leaves one product for each component; ``square`` holds |v|^2.
+    """
+    literal = F.expr("array(" + ",".join(
+        f"struct(array({','.join(f'{x}L' for x in c)}) AS c, {sum(x * x for x in c)}L AS square)" for c in centroids) + ")")
+    return F.array_min(F.transform(literal, lambda one, i: F.struct(
+        (F.col("square") + one["square"] - 2 * _dot("v", one["c"])).alias("distance"), i.alias("cluster"))))
 
 
 def clustered(vectors: DataFrame, clusters: int = 40, rounds: int = 5, size: int = 64, scale: int = 256) -> DataFrame:
