@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from odocheck.llm.tables import read_table, saved
@@ -62,29 +62,17 @@ TREES, DEPTH = 10, 3
 FEATURES = ["length", "digits", "capitals", "letters", "marks", "dots", "gaps", "plus", "quoted", "after_word"]
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    """Every match of a pattern, leftmost first, with the text between it and the one before."""
-    return F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-                      lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
+def _matches(text: Column, pattern: str, source: int, sign: str) -> Column:
+    """Every match of a pattern, leftmost first: the length and the end of the text since the one before, and the match.
 
+    What stands behind the last match is one more, with a NULL match.
+    """
+    def one(gap: Column, match: Column) -> Column:
+        return F.struct(F.lit(source).alias("source"), F.coalesce(F.length(gap), F.lit(0)).alias("gap"),
+                        F.right(gap, F.lit(16)).alias("before"), match.alias("match"))
 
-def _placed(text: Column, pattern: str, kind: str, fields, keep) -> Column:
-    """Spans of a pattern's matches with start and end in code points, if ``keep`` holds, and more ``fields``."""
-    def span(at: Column, x: Column) -> Column:
-        start = at + F.coalesce(F.length(x["gap"]), F.lit(0))
-        return F.struct(start.alias("start"), (start + F.coalesce(F.length(x["match"]), F.lit(0))).alias("end"),
-                        F.lit(kind).alias("kind"), *fields(x))
-
-    nothing = F.struct(F.lit("").alias("gap"), F.lit("").alias("match"))
-    empty = F.filter(F.array(span(F.lit(0), nothing)), lambda s: F.lit(False))
-
-    def step(state: Column, x: Column) -> Column:
-        one = span(state["at"], x)
-        return F.struct(one["end"].alias("at"), F.when(x["match"].isNotNull() & F.coalesce(keep(x["match"]), F.lit(False)),
-                                                       F.concat(state["spans"], F.array(one))).otherwise(state["spans"]).alias("spans"))
-
-    found = F.aggregate(_matches(text, pattern), F.struct(F.lit(0).alias("at"), empty.alias("spans")), step, lambda s: s["spans"])
-    return F.when(text.rlike(SIGNS[kind]), found).otherwise(empty)
+    found = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), one)
+    return F.when(text.rlike(sign), found).otherwise(F.filter(F.array(one(F.lit(""), F.lit(""))), lambda m: F.lit(False)))
 
 
 def _digits(match: Column) -> Column:
@@ -110,52 +98,73 @@ _CHECKS = {
 }
 
 
-def strict_spans(text: Column) -> dict[str, Column]:
-    """Per kind the spans that its rule confirms, by start."""
-    return {kind: _placed(text, pattern, kind, lambda x: [], _CHECKS[kind]) for kind, pattern in KINDS.items()}
+#: What each pattern finds: its kind, and whether that is a strict rule.
+SOURCES = [*[(kind, pattern, True) for kind, pattern in KINDS.items()],
+           *[(kind, pattern, False) for kind, pattern in [*GENERATORS.items(), ("number", NUMBER_IN_RUN)]]]
 
 
-def _features(x: Column) -> list[Column]:
+def _features() -> dict[str, Column]:
     """The format of a candidate and what stands before it."""
-    match, before = x["match"], F.right(x["gap"], F.lit(16))
+    match, before = F.col("match"), F.coalesce("before", F.lit(""))
 
     def count(pattern: str) -> Column:
         return F.regexp_count(match, F.lit(pattern))
 
     values = {"length": F.length(match), "digits": count("[0-9]"), "capitals": count("[A-Z]"), "letters": count("[a-z]"),
-              "marks": count("[^A-Za-z0-9]"), "dots": count(r"\."), "gaps": count(r"[\x20-]"), "plus": before.rlike(r"\+$").cast("int"),
-              "quoted": before.rlike("[\"'=:]$").cast("int"), "after_word": before.rlike(r"(?:^|[A-Za-z0-9])\x20$").cast("int")}  # or after another match
-    return [*[F.coalesce(values[f].cast("double"), F.lit(0.0)).alias(f) for f in FEATURES],
-            F.coalesce(F.length(F.regexp_extract(match, r"^[^\p{L}\p{N}]++(?=.)", 0)), F.lit(0)).alias("head"),
-            F.coalesce(F.length(F.regexp_extract(match, r"(?<=[\p{L}\p{N}])[^\p{L}\p{N}]++$", 0)), F.lit(0)).alias("tail"),
-            F.coalesce(before.rlike(SECRET_LABEL), F.lit(False)).alias("labelled")]
+              "marks": count("[^A-Za-z0-9]"), "dots": count(r"\."), "gaps": count(r"[\x20-]"), "plus": before.rlike(r"\+$"),
+              "quoted": before.rlike("[\"'=:]$"), "after_word": before.rlike(r"(?:^|[A-Za-z0-9])\x20$")}  # or after another match
+    return {name: F.when(~F.col("strict"), value.cast("int").cast("double")) for name, value in values.items()}
 
 
 def _found(docs: DataFrame) -> DataFrame:
-    """Per row its strict spans by kind, and its candidates; saved, so that the texts are read once."""
+    """Per row the matches of all patterns; saved, so that the texts are read once."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    strict = [spans.alias(kind) for kind, spans in strict_spans(text).items()]
-    candidates = F.concat(*[_placed(text, pattern, kind, _features, lambda m: F.lit(True))
-                            for kind, pattern in [*GENERATORS.items(), ("number", NUMBER_IN_RUN)]])
-    return saved(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), *strict, candidates.alias("candidates")), "personal-data")
-
+    matches = F.concat(*[_matches(text, pattern, i, SIGNS[kind]) for i, (kind, pattern, _) in enumerate(SOURCES)])
+    return saved(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), matches.alias("matches")), "personal-data")
 
-def _covered(candidate: str, spans: Column) -> Column:
-    """Whether spans, sorted by start, cover all of a candidate but the marks at its ends."""
-    start, end = F.col(f"{candidate}.start") + F.col(f"{candidate}.head"), F.col(f"{candidate}.end") - F.col(f"{candidate}.tail")
-    return F.aggregate(spans, start, lambda at, s: F.when(s["start"] <= at, F.greatest(at, s["end"])).otherwise(at)) >= end
 
+def _spans(found: DataFrame) -> DataFrame:
+    """Strict spans and candidates with start and end in code points; candidates with features, and whether strict spans cover them.
 
-def judged_candidates(found: DataFrame) -> DataFrame:
+    A match begins where the gaps and matches before it end: a running sum.
+    Strict spans that touch or overlap form an island, and a candidate is covered
+    if the last island that begins before it also ends behind it.  The marks at a
+    candidate's ends need no cover.  All this orders a text's matches within one
+    task, so memory grows with the matches of a text and no faster.
+    """
+    each = (found.where(F.size("matches") > 0).select("row", F.posexplode("matches").alias("place", "m"))
+            .select("row", "place", "m.*").repartition("row"))
+    so_far = Window.partitionBy("row", "source").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    kind, strict, right = (F.element_at(F.array(*[F.lit(v) for v in values]), F.col("source") + 1) for values in (
+        [s[0] for s in SOURCES], [s[2] for s in SOURCES], [True] * len(SOURCES)))
+    for i, (name, _, is_strict) in enumerate(SOURCES):
+        right = F.when(F.col("source") == i, F.coalesce(_CHECKS[name](F.col("match")), F.lit(False))).otherwise(right) if is_strict else right
+    each = (each.withColumn("end", F.sum(F.col("gap") + F.coalesce(F.length("match"), F.lit(0))).over(so_far).cast("int"))
+            .where("match IS NOT NULL").withColumn("right", right).where("right")
+            .withColumns({"kind": kind, "strict": strict, "start": F.col("end") - F.length("match")}))
+    head, tail = F.length(F.regexp_extract("match", r"^[^\p{L}\p{N}]++(?=.)", 0)), F.length(F.regexp_extract("match", r"(?<=[\p{L}\p{N}])[^\p{L}\p{N}]++$", 0))
+    each = each.withColumns({"first": F.col("start") + F.when(F.col("strict"), 0).otherwise(head),
+                             "last": F.col("end") - F.when(F.col("strict"), 0).otherwise(tail)})
+    order = Window.partitionBy("row").orderBy("first", F.desc("strict"), "last", "source")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.max(F.when(F.col("strict"), F.col("last"))).over(before)
+    each = each.withColumn("opens", F.when(F.col("strict") & (F.col("first") > F.coalesce(reached, F.lit(-1))), 1).otherwise(0))
+    each = each.withColumn("island", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    shore = F.max(F.when(F.col("strict"), F.col("last"))).over(Window.partitionBy("row", "island"))
+    labelled = F.coalesce(F.col("before").rlike(SECRET_LABEL), F.lit(False))
+    return saved(each.withColumn("covered", F.coalesce(shore >= F.col("last"), F.lit(False)) | (F.col("last") <= F.col("first")))
+                 .select("row", "source", "kind", "strict", "start", "end", "covered", labelled.alias("labelled"),
+                         *[value.alias(name) for name, value in _features().items()]), "personal-spans")
+
+
+def judged_candidates(spans: DataFrame) -> DataFrame:
     """Candidates that are confirmed or that the trees select, unless strict spans cover all of them: ``row``, ``kind``, ``start``, ``end``.
 
     Only the fit uses a sample.  A generator's threshold comes from all its
     confirmed candidates outside the sample, or from all it has if they are few.
     A generator without a confirmed candidate in all texts selects nothing.
     """
-    known = F.sort_array(F.concat(*KINDS))
-    each = (found.where(F.size("candidates") > 0).select("row", known.alias("known"), F.explode("candidates").alias("c"))
-            .select("row", "c.*", _covered("c", F.col("known")).alias("covered"))
+    each = (spans.where("NOT strict")
             .withColumn("label", (F.col("covered") | (F.col("labelled") & (F.col("kind") == "secret"))).cast("double")))
     each = saved(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(each), "candidates")
     sizes = each.groupBy("kind", "label").agg(F.count("*").alias("n")).collect()
@@ -192,15 +201,16 @@ def personal_data(docs: DataFrame) -> DataFrame:
     points.  A NULL or empty text has none.
     """
     found = _found(docs)
-    strict = F.concat(*KINDS)
-    added = (judged_candidates(found).groupBy("row")
-             .agg(F.sort_array(F.collect_set(F.struct("kind", "start", "end"))).alias("added")))
-    both = F.concat(F.transform(strict, lambda s: F.struct(s["kind"], s["start"], s["end"])),
-                    F.coalesce("added", F.filter(F.array(F.struct(F.lit("").alias("kind"), F.lit(0).alias("start"), F.lit(0).alias("end"))),
-                                                 lambda s: F.lit(False))))
-    return (found.join(added, "row", "left")
-            .select("doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in KINDS],
-                    F.sha2(_listed(strict), 256).alias("base_sha256"), _listed(both).alias("spans"), both.alias("found")))
+    spans = _spans(found)
+    added = judged_candidates(spans).select("row", F.lit(len(KINDS)).alias("rank"), "kind", "start", "end").distinct()
+    both = spans.where("strict").select("row", F.col("source").alias("rank"), "kind", "start", "end").unionByName(added)
+    lists = both.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("rank", "kind", "start", "end"))).alias("all"))
+    nothing = F.filter(F.array(F.struct(F.lit(0).alias("rank"), F.lit("").alias("kind"), F.lit(0).alias("start"), F.lit(0).alias("end"))), lambda s: F.lit(False))
+    whole = found.select("doc_id", "row").join(lists, "row", "left").withColumn("all", F.coalesce("all", nothing))
+    return whole.select(
+        "doc_id", *[F.size(F.filter("all", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS],
+        F.sha2(_listed(F.filter("all", lambda s: s["rank"] < len(KINDS))), 256).alias("base_sha256"), _listed(F.col("all")).alias("spans"),
+        F.transform("all", lambda s: F.struct(s["kind"], s["start"], s["end"])).alias("found"))
 
 
 def redacted(text: Column, spans: Column) -> Column:

@@ -119,3 +119,11 @@ def test_redaction_replaces_spans_whole(spark):
     docs = spark.createDataFrame([(1, "é mail a@b.org now"), (2, None)], "doc_id long, text string")
     found = personal_data(docs).join(docs, "doc_id").select(redacted(F.col("text"), F.col("found")).alias("t"), "doc_id")
     assert {r["doc_id"]: r["t"] for r in found.collect()} == {1: "é mail [email] now", 2: None}
+
+
+def test_a_text_with_very_many_addresses(spark):
+    # Made-up addresses, side by side and in great number.
+    docs = spark.createDataFrame([(1, "ab@cd.ef " * 100_000), (2, "none")], "doc_id long, text string")
+    rows = {r["doc_id"]: r for r in personal_data(docs).drop("found").collect()}
+    assert rows[1]["n_email"] == 100_000 and rows[2]["spans"] == ""
+    assert rows[1]["base_sha256"] == hashlib.sha256(",".join(f"email:{9 * i}:{9 * i + 8}" for i in range(100_000)).encode()).hexdigest()
