@@ -57,13 +57,25 @@ def unit_vectors(vectors: DataFrame) -> DataFrame:
     return vectors.select(F.col("vec_id").cast("long"), "embedding").mapInArrow(work, "vec_id long, unit binary, digest binary")
 
 
+def _sizes(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    return np.array([len(v) // 8 for v in column.to_pylist()], np.int64)
+
+
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    values = column.to_pylist()
-    return np.frombuffer(b"".join(values), np.float64).reshape(len(values), -1) if values else np.zeros((0, 1))
+    """The vectors as rows; shorter ones end in zeros, which changes no length and no cosine of equally long ones."""
+    sizes = _sizes(column)
+    out = np.zeros((len(sizes), sizes.max(initial=1)))
+    out[np.arange(out.shape[1]) < sizes[:, None]] = np.frombuffer(b"".join(column.to_pylist()), np.float64)
+    return out
+
+
+def _cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    width = min(a.shape[1], b.shape[1])
+    return a[:, :width] @ b[:, :width].T
 
 
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.maximum(2 - 2 * (a @ b.T), 0))
+    return np.sqrt(np.maximum(2 - 2 * _cosines(a, b), 0))
 
 
 def _in_cells(classes: DataFrame, pivots: np.ndarray) -> DataFrame:
@@ -75,7 +87,7 @@ def _in_cells(classes: DataFrame, pivots: np.ndarray) -> DataFrame:
             yield pa.record_batch([*batch.columns, pa.array(far.argmin(axis=1), pa.int32()), pa.array(far.min(axis=1))],
                                   [*batch.schema.names, "cell", "far"])
 
-    return classes.mapInArrow(work, "vec_id long, copies long, unit binary, size int, cell int, far double")
+    return classes.mapInArrow(work, "vec_id long, copies long, unit binary, cell int, far double")
 
 
 def levels(units: np.ndarray) -> np.ndarray:
@@ -114,7 +126,8 @@ class _Side:
 
     def __init__(self, table: pa.Table) -> None:
         table = table.sort_by([(n, "ascending") for n in [*NODES, "vec_id"]])
-        self.ids, self.copies, self.units = table["vec_id"].to_numpy(), table["copies"].to_numpy(), _matrix(table["unit"])
+        self.ids, self.copies = table["vec_id"].to_numpy(), table["copies"].to_numpy()
+        self.units, self.sizes = _matrix(table["unit"]), _sizes(table["unit"])
         place = np.argsort(self.ids)
         above = np.zeros(len(self.ids), np.int64)
         self.nodes = []
@@ -141,7 +154,8 @@ def near_pairs(a: _Side, b: _Side, cosine: float) -> tuple[np.ndarray, np.ndarra
     for start in range(0, len(na), ROWS):
         nodes = na[start:start + ROWS]
         columns = np.flatnonzero(open_pairs[np.unique(nodes)].any(axis=0)[nb])
-        i, j = np.nonzero(a.units[start:start + ROWS] @ b.units[columns].T >= cosine)
+        i, j = np.nonzero((_cosines(a.units[start:start + ROWS], b.units[columns]) >= cosine)
+                          & (a.sizes[start:start + ROWS, None] == b.sizes[columns]))
         left.append(i + start)
         right.append(columns[j])
     return np.concatenate(left), np.concatenate(right)
@@ -187,10 +201,7 @@ def _block_pairs(classes: DataFrame, cosine: float) -> DataFrame:
     """Every vector with each pair of blocks for which it must be compared, by the bounds of their cells."""
     spark = classes.sparkSession
     cells_wanted = min(PIVOTS, -(-classes.count() // BLOCK))
-    sample = classes.orderBy(F.xxhash64("vec_id")).limit(cells_wanted).select("unit", "size").toArrow()
-    sizes = set(sample["size"].to_pylist())
-    if len(sizes) > 1:
-        raise ValueError(f"vectors of different lengths: {sorted(sizes)}")
+    sample = classes.orderBy(F.xxhash64("vec_id")).limit(cells_wanted).select("unit").toArrow()
     pivots = _matrix(sample["unit"])
     cells = saved(_in_cells(classes, pivots), "cells")
     facts = cells.groupBy("cell").agg(F.max("far").alias("radius"), F.count("*").alias("n")).orderBy("cell").collect()
@@ -213,7 +224,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     """Link all vectors whose cosine is at least ``cosine``.
 
     ``vectors`` needs ``vec_id`` (an integer, unique) and ``embedding`` (an array of
-    numbers, all of one length, else a ValueError); other columns are ignored.
+    numbers); other columns are ignored.  Only vectors of equal length are linked.
     Returns one row per vector: ``vec_id``, ``n_links`` (vectors linked with it
     directly), ``component_id`` (the smallest id that links reach, its own
     included) and ``kept`` (whether that is its own).  A vector that is NULL,
@@ -225,7 +236,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     if classes.isEmpty():
         own = classes.select("digest", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("first_id"))
     else:
-        compared = classes.select("vec_id", "copies", "unit", F.length("unit").alias("size"))
+        compared = classes.select("vec_id", "copies", "unit")
         links = saved(_links(_block_pairs(compared, cosine), cosine), "vector-links")
         counts = links.groupBy("a").agg(F.sum("links").alias("links")).withColumnRenamed("a", "vec_id")
         ends = components(links.select("a", "b")).withColumnRenamed("node", "vec_id")

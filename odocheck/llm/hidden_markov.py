@@ -1,14 +1,21 @@
 """A hidden Markov language model over words, trained and applied by Spark.
 
-A few latent states follow each other from word to word.  A state gives every
-frequent word its own probability and all other words one together, which is
-shared among them by their counts: P(w | state) = P(rare | state) P(w | rare).
-So the states' table has a fixed size, while the counts of all words stay a
-distributed table that grows with the corpus.
-
-Baum-Welch training sums the expected counts of all partitions, over windows of
-``WINDOW`` words that cover every training text.  A text's score is exact: the
-scaled forward recursion runs over all its words.
+A few latent states follow each other from word to word, and each state gives
+every word its own probability.  For the frequent words these form a matrix of
+fixed size, which Baum-Welch trains in rounds: the expected counts of all
+partitions are summed.  There the other words count as one.  A last pass over the
+training texts counts how often each of those was said in which state, in a
+distributed table that grows with the corpus:
+
+    P(w | state) = P(rare | state) (share of w in the state's rare words + MIXED (n(w) + 1) / R) / (1 + MIXED)
+
+R is the sum of n(w) + 1 over all rare words and one unknown word, so that the
+probabilities of a state add up to one.
+
+Training takes the texts in windows that together cover them.  A window also reads
+the words around it, so that its states follow from what came before; only its own
+words and the moves to them count.  A text's score is exact: the scaled forward
+recursion runs over all its words, with the probabilities of its rare words joined to it.
 """
 
 from __future__ import annotations
@@ -24,16 +31,20 @@ from pyspark.sql import functions as F
 from odocheck.llm.tables import read_table, saved
 from odocheck.llm.words import hash_words, text_bytes
 
-#: Words with a probability of their own in each state; the numbers of the symbols after them.
+#: Words that Baum-Welch tells apart in its rounds: symbols of two bytes, less one for the other words and one for the end of a text.
 FREQUENT = 65_534
-RARE, END = FREQUENT, FREQUENT + 1
 STATES = 6
 ROUNDS = 6
-WINDOW = 64
+#: Words of a window, and words read before and after it.
+WINDOW, AROUND = 192, 32
 #: Windows trained on at once.
-BATCH_WINDOWS = 8192
+BATCH_WINDOWS = 2048
+#: Tokens of the texts that are scored together.
+CHUNK_TOKENS = 2_000_000
+#: Weight of a rare word's overall frequency beside its frequency in a state.
+MIXED = 1.0
 #: Distinct words a task counts before it passes their counts on.
-PENDING_WORDS = 2_000_000
+PENDING_WORDS = 1_000_000
 #: Words of average text that each state is taken to have seen before training.
 PRIOR = 100.0
 SEED = 20250301
@@ -48,6 +59,17 @@ class Vocabulary:
     texts: int
     tokens: int
     distinct: int
+    frequent: int
+
+    @property
+    def rare(self) -> int:
+        """The symbol of all words that aren't frequent."""
+        return self.frequent
+
+    @property
+    def end(self) -> int:
+        """The symbol of a text's end."""
+        return self.frequent + 1
 
     def rare_total(self) -> int:
         """Tokens and distinct words outside the frequent ones, and one for what is unknown."""
@@ -62,6 +84,10 @@ class Model:
     move: np.ndarray
     emit: np.ndarray
 
+    def usual(self) -> np.ndarray:
+        """How often each state occurs in the long run."""
+        return np.linalg.matrix_power(self.move, 1024)[0]
+
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Words and their counts, summed within the task as far as memory is bounded."""
@@ -81,17 +107,20 @@ def count_words(texts: DataFrame) -> DataFrame:
     return saved(texts.select("text").mapInArrow(_counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
 
 
-def vocabulary(counts: DataFrame, texts: int) -> Vocabulary:
+def vocabulary(counts: DataFrame, texts: int, frequent: int = FREQUENT) -> Vocabulary:
     """The frequent words and the totals; each text ends with one more token."""
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
+    top = counts.orderBy(F.desc("n"), "word").limit(frequent).toArrow()
     words, n = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
     order = np.argsort(words)
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
-    return Vocabulary(words[order], n[order], texts, total["n"] + texts, total["v"] + (texts > 0))
+    return Vocabulary(words[order], n[order], texts, total["n"] + texts, total["v"] + (texts > 0), frequent)
 
 
 def encode(docs: DataFrame, vocab: Vocabulary) -> DataFrame:
-    """Texts as symbols of two bytes, the end included, and the hashes of their rare words; saved for all later passes."""
+    """Texts as symbols of two bytes, the end included, and the hashes of their rare words; saved for all later passes.
+
+    ``chunk`` numbers texts of about ``CHUNK_TOKENS`` tokens together.
+    """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.append(vocab.words, np.uint64(0))
@@ -99,17 +128,17 @@ def encode(docs: DataFrame, vocab: Vocabulary) -> DataFrame:
             words, bounds = hash_words(batch["text"])
             place = np.searchsorted(vocab.words, words)
             rare = (known[place] != words) | (place == len(vocab.words))
-            symbols = np.insert(np.where(rare, RARE, place).astype(np.uint16), bounds[1:], END)
+            symbols = np.insert(np.where(rare, vocab.rare, place).astype(np.uint16), bounds[1:], vocab.end)
             ends = bounds + np.arange(len(bounds))
             rare_ends = np.concatenate([[0], np.cumsum(rare)])[bounds]
             yield pa.record_batch([
-                batch["row"], batch["doc_id"], batch["held_out"],
+                pa.array(batch["row"].to_numpy()[0] + ends[:-1] // CHUNK_TOKENS), batch["doc_id"], batch["held_out"],
                 pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer((2 * ends).astype(np.int32)), pa.py_buffer(symbols)]),
                 pa.ListArray.from_arrays(pa.array(rare_ends.astype(np.int32)), pa.array(words[rare].view(np.int64)))],
-                ["row", "doc_id", "held_out", "symbols", "rare"])
+                ["chunk", "doc_id", "held_out", "symbols", "rare"])
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", "text")
-    return saved(rows.mapInArrow(work, "row long, doc_id long, held_out boolean, symbols binary, rare array<long>"), "encoded-texts")
+    return saved(rows.mapInArrow(work, "chunk long, doc_id long, held_out boolean, symbols binary, rare array<long>"), "encoded-texts")
 
 
 def _symbols(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -117,54 +146,69 @@ def _symbols(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data.tobytes(), np.uint16), offsets // 2
 
 
-def _windows(symbols: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and sizes of windows that cover each text."""
-    sizes = np.diff(ends)
-    per_text = -(-sizes // WINDOW)
-    text = np.repeat(np.arange(len(sizes)), per_text)
-    start = ends[text] + WINDOW * (np.arange(len(text)) - np.repeat(np.cumsum(per_text) - per_text, per_text))
-    return start, np.minimum(WINDOW, ends[text + 1] - start)
+@dataclass
+class Windows:
+    """Stretches of symbols: where each starts, its size, which of its places are its own, and whether a text starts with it."""
 
+    starts: np.ndarray
+    sizes: np.ndarray
+    own_from: np.ndarray
+    own_to: np.ndarray
+    opens: np.ndarray
 
-def expected_counts(model: Model, symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Expected first states, moves and emissions of windows (forward and backward recursion over all at once)."""
-    order = np.argsort(-sizes, kind="stable")
-    starts, sizes = starts[order], sizes[order]
-    active = [int(np.searchsorted(-sizes, -t, "left")) for t in range(int(sizes[0]))]  # windows longer than t
+    def __getitem__(self, at) -> Windows:
+        return Windows(self.starts[at], self.sizes[at], self.own_from[at], self.own_to[at], self.opens[at])
+
+
+def windows(ends: np.ndarray, size: int = WINDOW, around: int = AROUND) -> Windows:
+    """Windows whose own places cover each text once."""
+    per_text = -(-np.diff(ends) // size)
+    text = np.repeat(np.arange(len(per_text)), per_text)
+    own = ends[text] + size * (np.arange(len(text)) - np.repeat(np.cumsum(per_text) - per_text, per_text))
+    starts, own_end = np.maximum(ends[text], own - around), np.minimum(ends[text + 1], own + size)
+    return Windows(starts, np.minimum(ends[text + 1], own_end + around) - starts, own - starts, own_end - starts, own == ends[text])
+
+
+def expected_counts(model: Model, symbols: np.ndarray, at: Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Expected first states and moves of windows, and their own places with the chances of each state there.
+
+    The forward and backward recursion runs over all windows at once.
+    """
+    at = at[np.argsort(-at.sizes, kind="stable")]
+    active = [int(np.searchsorted(-at.sizes, -t, "left")) for t in range(int(at.sizes[0]))]  # windows longer than t
     states = len(model.start)
-    first, moves, emitted = np.zeros(states), np.zeros((states, states)), np.zeros((len(model.emit), states))
+    moves = np.zeros((states, states))
     forward, seen = [], []
     for t, n in enumerate(active):
-        symbol = symbols[starts[:n] + t]
-        emit = model.emit[symbol]
-        now = emit * (forward[-1][:n] @ model.move if t else model.start)
+        emit = model.emit[symbols[at.starts[:n] + t]]
+        now = emit * (forward[-1][:n] @ model.move if t else np.where(at.opens[:, None], model.start, model.usual()))
         scale = now.sum(axis=1, keepdims=True)
         forward.append(now / scale)
-        seen.append((symbol, emit / scale))
+        seen.append(emit / scale)
     after = np.ones((0, states))
-    chances, found = [], []
+    places, chances = [], []
     for t in range(len(active) - 1, -1, -1):
         here = np.ones((active[t], states))
         if len(after):
-            ahead = after * seen[t + 1][1]
-            here[:len(ahead)] = ahead @ model.move.T
-            moves += forward[t][:len(ahead)].T @ ahead * model.move
-        chances.append(forward[t] * here)
-        found.append(seen[t][0])
+            n = len(after)
+            ahead = after * seen[t + 1]
+            here[:n] = ahead @ model.move.T
+            into_own = (t + 1 >= at.own_from[:n]) & (t + 1 < at.own_to[:n])
+            moves += forward[t][:n].T @ (ahead * into_own[:, None]) * model.move
+        own = np.flatnonzero((t >= at.own_from[:active[t]]) & (t < at.own_to[:active[t]]))
+        chances.append(forward[t][own] * here[own])
+        places.append(at.starts[own] + t)
         after = here
-    first += chances[-1].sum(axis=0)
-    found, chances = np.concatenate(found), np.concatenate(chances)
-    for s in range(states):
-        emitted[:, s] = np.bincount(found, chances[:, s], len(model.emit))
-    return first, moves, emitted
+    first = (forward[0] * after)[at.opens].sum(axis=0)
+    return first, moves, np.concatenate(places), np.concatenate(chances)
 
 
 def train(encoded: DataFrame, vocab: Vocabulary, states: int = STATES, rounds: int = ROUNDS) -> Model:
     """Baum-Welch on all texts that are not held out; the same input in the same partitions gives the same model."""
-    average = np.ones(FREQUENT + 2)
+    average = np.ones(vocab.frequent + 2)
     average[:len(vocab.counts)] += vocab.counts
-    average[RARE] += vocab.tokens - vocab.texts - vocab.counts.sum()
-    average[END] += vocab.texts
+    average[vocab.rare] += vocab.tokens - vocab.texts - vocab.counts.sum()
+    average[vocab.end] += vocab.texts
     average /= average.sum()
     noise = np.exp(np.random.default_rng(SEED).normal(size=(len(average), states)))
     emit = average[:, None] * noise
@@ -176,10 +220,13 @@ def train(encoded: DataFrame, vocab: Vocabulary, states: int = STATES, rounds: i
             total = np.zeros((1 + states + len(model.emit), states))
             for batch in batches:
                 symbols, ends = _symbols(batch["symbols"])
-                starts, sizes = _windows(symbols, ends)
-                for i in range(0, len(starts), BATCH_WINDOWS):
-                    parts = expected_counts(model, symbols, starts[i:i + BATCH_WINDOWS], sizes[i:i + BATCH_WINDOWS])
-                    total += np.concatenate([parts[0][None], *parts[1:]])
+                every = windows(ends)
+                for i in range(0, len(every.starts), BATCH_WINDOWS):
+                    first, moves, places, chances = expected_counts(model, symbols, every[i:i + BATCH_WINDOWS])
+                    total[0] += first
+                    total[1:states + 1] += moves
+                    for s in range(states):
+                        total[states + 1:, s] += np.bincount(symbols[places], chances[:, s], len(model.emit))
             used = np.flatnonzero(total.any(axis=1))
             parts = total[used].astype(np.float32)  # summed as doubles
             yield pa.record_batch([pa.array(used, pa.int32()), *[pa.array(parts[:, s]) for s in range(states)]], ["at", *columns])
@@ -193,6 +240,41 @@ def train(encoded: DataFrame, vocab: Vocabulary, states: int = STATES, rounds: i
     return model
 
 
+def rare_words(encoded: DataFrame, vocab: Vocabulary, model: Model) -> DataFrame:
+    """Every rare word of the training texts with its count ``n`` and its probability among the rare words of each state."""
+    states = len(model.start)
+    columns = [f"s{s}" for s in range(states)]
+
+    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, sums = np.zeros(0, np.int64), np.zeros((0, states + 1))
+        for batch in batches:
+            symbols, ends = _symbols(batch["symbols"])
+            hashes, number = batch["rare"].flatten().to_numpy(), np.cumsum(symbols == vocab.rare) - 1
+            every = windows(ends)
+            for i in range(0, len(every.starts), BATCH_WINDOWS):
+                _, _, places, chances = expected_counts(model, symbols, every[i:i + BATCH_WINDOWS])
+                rare = symbols[places] == vocab.rare
+                new = np.column_stack([np.ones(rare.sum()), chances[rare]])
+                words, at = np.unique(np.concatenate([words, hashes[number[places[rare]]]]), return_inverse=True)
+                new = np.concatenate([sums, new])
+                sums = np.stack([np.bincount(at, column, len(words)) for column in new.T], axis=1)
+                if len(words) > PENDING_WORDS:
+                    yield _record(words, sums)
+                    words, sums = words[:0], sums[:0]
+        yield _record(words, sums)
+
+    def _record(words: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(words), pa.array(sums[:, 0].astype(np.int64)), *[pa.array(c.astype(np.float32)) for c in sums[:, 1:].T]],
+                               ["word", "n", *columns])
+
+    found = saved(encoded.where("NOT held_out").select("symbols", "rare")
+                  .mapInArrow(expect, ", ".join(["word long, n long", *[f"{c} float" for c in columns]]))
+                  .groupBy("word").agg(F.sum("n").alias("n"), *[F.sum(c).cast("float").alias(c) for c in columns]), "rare-words")
+    totals = found.agg(*[F.sum(F.col(c).cast("double")).alias(c) for c in columns]).first()
+    usual = MIXED * (F.col("n") + 1) / vocab.rare_total()
+    return found.select("word", "n", *[((F.col(c) / max(totals[c] or 0.0, 1e-9) + usual) / (1 + MIXED)).cast("double").alias(c) for c in columns])
+
+
 def log10_likelihood(model: Model, symbols: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The exact probability of each whole sequence, by the scaled forward recursion over all sequences at once."""
     sizes = np.diff(ends)
@@ -210,7 +292,22 @@ def log10_likelihood(model: Model, symbols: np.ndarray, ends: np.ndarray) -> np.
     return out
 
 
-def language_model_scores(docs: DataFrame) -> DataFrame:
+def _looked_up(encoded: DataFrame, words: DataFrame) -> DataFrame:
+    """Per chunk of texts the rare words it holds, with their probabilities."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chunks, hashes = batch["chunk"].to_numpy(), batch["rare"].flatten().to_numpy()
+            ends = np.searchsorted(np.repeat(np.arange(len(chunks)), batch["rare"].value_lengths().to_numpy()), np.arange(len(chunks) + 1))
+            for chunk in np.unique(chunks):
+                mine = np.flatnonzero(chunks == chunk)
+                own = np.unique(hashes[ends[mine[0]]:ends[mine[-1] + 1]])  # texts of a chunk stand together
+                yield pa.record_batch([pa.array(np.full(len(own), chunk)), pa.array(own)], ["chunk", "word"])
+
+    return encoded.select("chunk", "rare").mapInArrow(distinct, "chunk long, word long").join(words, "word")
+
+
+def language_model_scores(docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     """Score every text by a model of those that are not held out.
 
     ``docs`` needs ``doc_id``, ``text`` and the boolean ``held_out`` (NULL: false);
@@ -224,34 +321,42 @@ def language_model_scores(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce("held_out", F.lit(False)).alias("held_out"))
     seen = docs.where("NOT held_out")
     counts = count_words(seen)
-    vocab = vocabulary(counts, seen.count())
+    vocab = vocabulary(counts, seen.count(), frequent)
     encoded = encode(docs, vocab)
     model = train(encoded, vocab)
+    words = saved(rare_words(encoded, vocab, model), "rare-emissions")
     everything = vocab.tokens + vocab.distinct + 1
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        logs = np.zeros(FREQUENT + 2)
+    columns = [f"s{s}" for s in range(len(model.start))]
+
+    def score(texts: pa.Table, known: pa.Table) -> pa.Table:
+        texts = texts.combine_chunks()
+        known = known.sort_by("word")
+        hashes = known["word"].to_numpy()
+        n = np.append(known["n"].to_numpy(), 0)
+        inner = np.stack([np.append(known[c].to_numpy(), MIXED / (1 + MIXED) / vocab.rare_total()) for c in columns], axis=1)
+        emit = np.concatenate([model.emit, model.emit[vocab.rare] * inner])  # a row for each rare word, the last for unknown ones
+        logs = np.zeros(len(model.emit))
         logs[:len(vocab.counts)] = np.log10(vocab.counts + 1)
-        logs[END] = np.log10(vocab.texts + 1)
-        for batch in batches:
-            symbols, ends = _symbols(batch["symbols"])
-            rare = np.add.reduceat(symbols == RARE, ends[:-1], dtype=np.int64)
-            base = np.add.reduceat(logs[symbols], ends[:-1]) - np.diff(ends) * np.log10(everything)
-            own = log10_likelihood(model, symbols, ends) - rare * np.log10(vocab.rare_total())
-            yield pa.record_batch([batch["row"], batch["doc_id"], batch["held_out"], *map(pa.array, (np.diff(ends), rare, base, own))],
-                                  ["row", "doc_id", "held_out", "n_tokens", "n_rare", "base", "own"])
-
-    scored = (encoded.select("row", "doc_id", "held_out", "symbols")
-              .mapInArrow(score, "row long, doc_id long, held_out boolean, n_tokens long, n_rare long, base double, own double"))
-    rare = (encoded.select("row", F.explode("rare").alias("word")).join(counts, "word")
-            .groupBy("row").agg(F.sum(F.log10(F.col("n") + 1)).alias("more"), F.count("*").alias("found")))
-    more = F.coalesce("more", F.lit(0.0))
-    unseen_ends = F.lit(int(vocab.texts == 0))
-    return (scored.join(rare, "row", "left")
-            .select("doc_id", "held_out", "n_tokens",
-                    (F.col("n_tokens") - F.col("n_rare") + F.coalesce("found", F.lit(0)) - unseen_ends).alias("n_known"),
-                    F.lit(vocab.tokens).cast("long").alias("train_tokens"),
-                    (F.col("base") + more).alias("base_score"), (F.col("own") + more).alias("score")))
+        logs[vocab.end] = np.log10(vocab.texts + 1)
+        logs = np.concatenate([logs, np.log10(n + 1)])
+        symbols, ends = _symbols(texts["symbols"].chunk(0))
+        symbols, rare = symbols.astype(np.int64), symbols == vocab.rare
+        words = texts["rare"].chunk(0).flatten().to_numpy()
+        place = np.searchsorted(hashes, words)
+        place[np.append(hashes, 0)[place] != words] = len(hashes)
+        symbols[rare] = len(model.emit) + place
+        unknown = symbols == len(emit) - 1
+        if not vocab.texts:
+            unknown |= symbols == vocab.end
+        sizes = np.diff(ends)
+        return pa.table({
+            "doc_id": texts["doc_id"], "held_out": texts["held_out"], "n_tokens": sizes,
+            "n_known": sizes - np.add.reduceat(unknown, ends[:-1], dtype=np.int64), "train_tokens": np.full(len(sizes), vocab.tokens),
+            "base_score": np.add.reduceat(logs[symbols], ends[:-1]) - sizes * np.log10(everything),
+            "score": log10_likelihood(Model(model.start, model.move, emit), symbols, ends)})
+
+    return (encoded.groupBy("chunk").cogroup(_looked_up(encoded, words).groupBy("chunk")).applyInArrow(
+        score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"))
 
 
 def document_language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,41 +3,26 @@
 Two conversations of a pair, one chosen and one rejected, share their first
 turns.  The longest common prefix of turns becomes the prompt, and the rest of
 each side its completion, with the character spans that count towards the loss.
+Where a turn begins is a running sum over the turns before it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Turn numbers that one result row covers; longer conversations take several rows.
-PIECE_TURNS = 256
 BEGIN, STOP = "<|im_start|>", "<|im_end|>"
-
-
-def _rendered(turns: Column) -> Column:
-    """The text of some turns, and the spans of what the assistant says, the end mark included."""
-    def step(state: Column, turn: Column) -> Column:
-        clean = F.replace(F.replace(F.coalesce(turn["text"], F.lit("")), F.lit(BEGIN), F.lit("")), F.lit(STOP), F.lit(""))
-        role = F.coalesce(turn["role"], F.lit("unknown"))
-        head, said = F.concat(F.lit(BEGIN), role, F.lit("\n")), F.concat(clean, F.lit(STOP))
-        start = F.length(state["text"]) + F.length(head)
-        span = F.struct(start.alias("start"), (start + F.length(said)).alias("end"))
-        return F.struct(F.concat(state["text"], head, said, F.lit("\n")).alias("text"),
-                        F.when(role == "assistant", F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
-
-    none = F.filter(F.array(F.struct(F.length(F.lit("")).alias("start"), F.length(F.lit("")).alias("end"))), lambda s: F.lit(False))
-    return F.aggregate(turns, F.struct(F.lit("").alias("text"), none.alias("spans")), step)
+PARTS = ("prompt", "chosen", "rejected")
 
 
 def preference_pairs(turns: DataFrame) -> DataFrame:
     """Format pairs of conversations for preference training.
 
     ``turns`` has ``pair_id``, ``chosen`` (true for the chosen side, false for the
-    rejected), ``turn``, ``role`` and ``text``; other columns are ignored.  Returns
-    per pair and stretch of ``PIECE_TURNS`` turn numbers (``piece``, mostly just 0):
-    ``prompt``, ``chosen``, ``rejected``, and ``chosen_loss`` and ``rejected_loss``,
-    the spans of each completion in characters that count: what the assistant says.
+    rejected), ``turn``, ``role`` and ``text``; other columns are ignored.  Returns one
+    row per pair, whatever its length: ``pair_id``, ``prompt``, ``chosen``, ``rejected``,
+    and ``chosen_loss`` and ``rejected_loss``, the spans of each completion in
+    characters that count: what the assistant says, the end mark included.
 
     Exactly repeated rows count once.  Different turns under one number keep the
     order of role and text; turns without a number come first.  A missing role is
@@ -47,21 +32,26 @@ def preference_pairs(turns: DataFrame) -> DataFrame:
     """
     number = F.coalesce(F.col("turn").cast("long"), F.lit(-1))
     said = F.struct("role", "text")
-    sides = (turns.where("chosen IS NOT NULL").select("pair_id", "chosen", number.alias("turn"), "role", "text").distinct()
-             .groupBy("pair_id", "turn")
-             .agg(F.sort_array(F.collect_list(F.when(F.col("chosen"), said))).alias("chosen"),
-                  F.sort_array(F.collect_list(F.when(~F.col("chosen"), said))).alias("rejected")))
-    parting = (sides.groupBy(F.col("pair_id").alias("of"))
-               .agg(F.min(F.when(F.col("chosen") != F.col("rejected"), F.col("turn"))).alias("parting")))
+    each = turns.where("chosen IS NOT NULL").select("pair_id", "chosen", number.alias("turn"), "role", "text").distinct()
+    sides = each.groupBy("pair_id", "turn").agg(*[F.sort_array(F.collect_list(F.when(side, said))).alias(name) for name, side in (
+        ("one", F.col("chosen")), ("other", ~F.col("chosen")))])
+    parting = sides.groupBy(F.col("pair_id").alias("of")).agg(F.min(F.when(F.col("one") != F.col("other"), F.col("turn"))).alias("parting"))
     common = F.coalesce(F.col("turn") < F.col("parting"), F.lit(True))
-    none = F.filter("chosen", lambda t: F.lit(False))
-    parts = (sides.join(parting, F.col("pair_id").eqNullSafe(F.col("of")))
-             .select("pair_id", F.floor(F.greatest("turn", F.lit(0)) / PIECE_TURNS).alias("piece"),
-                     F.struct("turn", F.when(common, F.col("chosen")).otherwise(none).alias("prompt"),
-                              F.when(common, none).otherwise(F.col("chosen")).alias("chosen"),
-                              F.when(common, none).otherwise(F.col("rejected")).alias("rejected")).alias("t"))
-             .groupBy("pair_id", "piece").agg(F.sort_array(F.collect_list("t")).alias("t")))
-    shown = parts.select("pair_id", "piece", *[_rendered(F.flatten(F.col(f"t.{c}"))).alias(c) for c in ("prompt", "chosen", "rejected")])
-    return shown.select("pair_id", "piece", F.col("prompt.text").alias("prompt"), F.col("chosen.text").alias("chosen"),
-                        F.col("rejected.text").alias("rejected"), F.col("chosen.spans").alias("chosen_loss"),
-                        F.col("rejected.spans").alias("rejected_loss"))
+    part = F.when(~common, F.when(F.col("chosen"), "chosen").otherwise("rejected")).when(F.col("chosen"), "prompt")
+    clean = F.replace(F.replace(F.coalesce("text", F.lit("")), F.lit(BEGIN), F.lit("")), F.lit(STOP), F.lit(""))
+    speaker = F.coalesce("role", F.lit("unknown"))
+    shown = (each.join(parting, F.col("pair_id").eqNullSafe(F.col("of")))
+             .select("pair_id", part.alias("part"), "turn", "role", "text", (speaker == "assistant").alias("counts"),
+                     F.concat(F.lit(BEGIN), speaker, F.lit("\n")).alias("head"), F.concat(clean, F.lit(STOP)).alias("said"))
+             .where("part IS NOT NULL"))  # the rejected side's copy of the prompt
+    so_far = Window.partitionBy("pair_id", "part").orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, 0)
+    piece = F.concat("head", "said", F.lit("\n"))
+    ends = shown.withColumn("end", F.sum(F.length(piece)).over(so_far).cast("int") - 1)
+    span = F.when(F.col("counts"), F.struct((F.col("end") - F.length("said")).alias("start"), "end"))
+    parts = (ends.select("pair_id", "part", F.struct("end", piece.alias("piece"), span.alias("span")).alias("t")).groupBy("pair_id")
+             .agg(*[F.sort_array(F.collect_list(F.when(F.col("part") == name, F.col("t")))).alias(name) for name in PARTS]))
+
+    def loss(name: str) -> Column:
+        return F.filter(F.col(f"{name}.span"), lambda s: s.isNotNull()).alias(f"{name}_loss")
+
+    return parts.select("pair_id", *[F.array_join(F.col(f"{name}.piece"), "").alias(name) for name in PARTS], loss("chosen"), loss("rejected"))

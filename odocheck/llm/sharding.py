@@ -14,7 +14,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from odocheck.llm.tables import read_table
+from odocheck.llm.tables import columns_of, read_table
+from odocheck.session import scratch_path
 
 #: Slots of the lookup table: a prime, over 500 times the usual number of shards.
 SLOTS = 65_537
@@ -40,7 +41,7 @@ def filled_table(shards: tuple[str, ...], slots: int = SLOTS) -> list[int]:
 
 
 def place_on_shards(docs: DataFrame, shards: tuple[str, ...] = SHARDS, slots: int = SLOTS, key: str = "doc_id") -> DataFrame:
-    """The documents with their shard in the column ``shard``, which replaces one of that name.
+    """The documents with their shard in the column ``shard``, which replaces one of that name in any case.
 
     The lookup table has ``slots`` rows, whatever the data, and is broadcast: the
     documents themselves are not shuffled.  Rows with the same key, and all rows
@@ -49,17 +50,22 @@ def place_on_shards(docs: DataFrame, shards: tuple[str, ...] = SHARDS, slots: in
     names = F.split(F.lit(",".join(map(str, filled_table(shards, slots)))), ",")
     table = (docs.sparkSession.range(1)
              .select(F.posexplode(names).alias("slot", "position"))
-             .select("slot", F.get(F.split(F.lit("\n".join(shards)), "\n"), F.col("position").cast("int")).alias("shard")))
-    kept = [docs[f"`{c}`"] for c in docs.columns if c != "shard"]
-    return docs.join(F.broadcast(table), F.pmod(F.xxhash64(docs[key]), F.lit(slots)) == table["slot"]).select(*kept, table["shard"])
+             .select(F.col("slot").alias("_slot"), F.get(F.split(F.lit("\n".join(shards)), "\n"), F.col("position").cast("int")).alias("shard")))
+    kept = docs.select(*columns_of(docs, leave_out="shard"))
+    return kept.join(F.broadcast(table), F.pmod(F.xxhash64(kept[key]), F.lit(slots)) == table["_slot"]).select(*columns_of(kept), "shard")
 
 
-def write_shards(placed: DataFrame, out_dir: str, files_per_shard: int = 1) -> None:
-    """Write placed documents as one folder per shard, each in about as many files as asked, replacing ``out_dir``."""
-    part = F.pmod(F.xxhash64(*[F.col(f"`{c}`").cast("string") for c in placed.columns]), F.lit(files_per_shard))
-    placed.repartition("shard", part).write.mode("overwrite").partitionBy("shard").parquet(out_dir)
+def write_shards(placed: DataFrame, out_dir: str) -> None:
+    """Write placed documents as one folder per shard, replacing ``out_dir``.
+
+    The documents are dealt by shard; a small shard becomes one file, and a large
+    one is split over several tasks and files.
+    """
+    placed.hint("rebalance", "shard").write.mode("overwrite").partitionBy("shard").parquet(out_dir)
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The shard of every document: ``doc_id``, ``source`` and ``shard``."""
-    return place_on_shards(read_table(spark, tables_dir, "documents").select("doc_id", "source"))
+    """Write all documents, whole, to their shards, and return ``doc_id``, ``source`` and ``shard`` as read from there."""
+    placed, out_dir = place_on_shards(read_table(spark, tables_dir, "documents")), scratch_path(spark, "shards")
+    write_shards(placed, out_dir)
+    return spark.read.schema(placed.schema).parquet(out_dir).select("doc_id", "source", "shard")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from odocheck.session import scratch_path
 
@@ -23,6 +24,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def columns_of(df: DataFrame, leave_out: str | None = None) -> list[Column]:
+    """All columns in order, whatever their names hold, but for one name in any case."""
+    return [F.col("`" + name.replace("`", "``") + "`") for name in df.columns if leave_out is None or name.lower() != leave_out.lower()]
+
+
 def without_ids(docs: DataFrame, ids: DataFrame, name: str, many: bool = False) -> DataFrame:
     """The documents whose ``doc_id`` is not among the ids; a NULL id is never among them.
 
@@ -31,4 +37,4 @@ def without_ids(docs: DataFrame, ids: DataFrame, name: str, many: bool = False)
     fair share of the documents, so that the join is a shuffle at every size.
     """
     left_out = saved(ids.select("doc_id"), name)
-    return docs.join(left_out.hint("merge") if many else left_out, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(left_out.hint("merge") if many else left_out, "doc_id", "left_anti").select(*columns_of(docs))
