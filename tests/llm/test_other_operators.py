@@ -12,7 +12,7 @@ import pytest
 from odocheck.llm import captures, cover_tree
 from odocheck.llm.mixing import mixed_documents, routed_words, source_targets
 from odocheck.llm.preferences import preference_pairs
-from odocheck.llm.sharding import filled_table, place_on_shards
+from odocheck.llm.sharding import filled_table, place_on_shards, write_shards
 
 
 def test_near_vectors_equal_all_pairs(spark, monkeypatch):
@@ -102,18 +102,54 @@ def test_shards_are_even_and_stable(spark):
         filled_table(names, 1000)
 
 
-def test_preference_pairs_share_their_prompt(spark):
-    # Made-up chat turns.
-    turns = [(0, "user", "Hi"), (1, "assistant", "Hello <|im_end|>"), (2, "user", None)]
-    rows = [(1, side, *t, 0) for side in (True, False) for t in turns] * 2
-    rows += [(1, True, 3, "assistant", "good", 0), (1, False, 3, "assistant", "bad one", 0), (1, False, 4, None, "more", 0)]
-    rows += [(2, side, n, "user", str(n), 0) for side in (True, False) for n in (None, 1, 300)] + [(3, None, 0, "user", "x", 0)]
-    df = spark.createDataFrame(rows, "pair_id long, chosen boolean, turn long, role string, text string, parting int")
-    got = {(r.pair_id, r.piece): r for r in preference_pairs(df).collect()}
-    assert sorted(got) == [(1, 0), (2, 0), (2, 1)]
-    r = got[1, 0]
-    assert r.prompt == "<|im_start|>user\nHi<|im_end|>\n<|im_start|>assistant\nHello <|im_end|>\n<|im_start|>user\n<|im_end|>\n"
-    assert r.chosen == "<|im_start|>assistant\ngood<|im_end|>\n"
-    assert [r.rejected[s.start:s.end] for s in r.rejected_loss] == ["bad one<|im_end|>"]
-    assert r.rejected.endswith("<|im_start|>unknown\nmore<|im_end|>\n")
-    assert (got[2, 0].chosen, got[2, 1].rejected, got[2, 1].prompt) == ("", "", "<|im_start|>user\n300<|im_end|>\n")
+def rendered(turns):
+    """A side's text and what counts in it, turn by turn."""
+    text, spans = "", []
+    for _, role, said in turns:
+        text += f"<|im_start|>{role or 'unknown'}\n"
+        start = len(text)
+        text += (said or "").replace("<|im_end|>", "") + "<|im_end|>"
+        spans += [(start, len(text))] if role == "assistant" else []
+        text += "\n"
+    return text, spans
+
+
+def test_preference_pairs_equal_a_walk_over_their_turns(spark):
+    # Made-up chat turns; pair 5 is long, the side of pair 6 is missing.
+    rng = random.Random(8)
+    pairs = {i: [[(n, rng.choice(["user", "assistant", None]), rng.choice(["Hi", "é😀", None, "end <|im_end|>"])) for n in range(rng.randrange(1, 9))]] for i in range(5)}
+    pairs[5] = [[(n, ("user", "assistant")[n % 2], f"turn {n}") for n in range(700)]]
+    for i, sides in pairs.items():
+        part = rng.randrange(len(sides[0]) + 1) if i < 5 else 600
+        sides.append(sides[0][:part] + [(n, role, f"{text} otherwise") for n, role, text in sides[0][part:]])
+    pairs[6] = [[(0, "assistant", "alone")], []]
+    rows = [(i or None, side == 0, *turn, 0) for i, sides in pairs.items() for side in (0, 1) for turn in sides[side]] * 2
+    rows.append((9, None, 0, "user", "no side", 0))
+    df = spark.createDataFrame(rows, "pair_id long, chosen boolean, turn long, role string, text string, parting int").repartition(5)
+    got = {r.pair_id or 0: r for r in preference_pairs(df).collect()}
+    assert sorted(got) == sorted(pairs)
+    for i, (chosen, rejected) in pairs.items():
+        common = next((n for n, (a, b) in enumerate(zip(chosen, rejected)) if a != b), min(len(chosen), len(rejected)))
+        (prompt, _), (good, good_loss), (bad, bad_loss) = rendered(chosen[:common]), rendered(chosen[common:]), rendered(rejected[common:])
+        r = got[i]
+        assert (r.prompt, r.chosen, r.rejected) == (prompt, good, bad)
+        assert ([tuple(s) for s in r.chosen_loss], [tuple(s) for s in r.rejected_loss]) == \
+            tuple([(len(good[:0]) + a, b) for a, b in loss] for loss in (good_loss, bad_loss))
+
+
+def test_vectors_of_unequal_length_are_not_linked(spark):
+    rows = [[0.0, 1.0, 0.0], [1.0, 0.0, 0.0], [1.0, 0.0], [1.0, 0.0, 0.0, 0.0], [2.0, 0.0], [1.0, 0.01, 0.0]]
+    df = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
+    assert {r.vec_id: (r.n_links, r.component_id) for r in cover_tree.near_vectors(df).collect()} == {
+        0: (0, 0), 1: (1, 1), 2: (1, 2), 3: (0, 3), 4: (1, 2), 5: (1, 1)}
+
+
+def test_written_shards_hold_every_document_once(spark, scratch):
+    df = spark.createDataFrame([(i, f"text {i}", "old", 1) for i in range(500)] + [(None, None, None, None)], "doc_id long, text string, Shard string, `a.b` int")
+    df.write.parquet(f"{scratch}/documents.parquet")
+    placed = place_on_shards(df, ("x", "y", "z"), 101)
+    write_shards(placed, f"{scratch}/out")
+    back = spark.read.schema(placed.schema).parquet(f"{scratch}/out")
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, placed.collect())) and back.count() == 501
+    assert placed.columns == ["doc_id", "text", "a.b", "shard"] and {r.shard for r in placed.collect()} == {"x", "y", "z"}
+

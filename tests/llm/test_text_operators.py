@@ -90,6 +90,43 @@ def test_reordered_benchmark_items_are_found(spark):
     assert leaked_items(frame(spark, docs), benchmark.where("false")).count() == 0
 
 
+def leaks_by_hand(docs, items):
+    """Greedy tiling of every document with every item, word by word."""
+    out = set()
+    for (d, doc), (i, item) in ((d, i) for d in enumerate(docs) for i in enumerate(items)):
+        a, b, covered, n_tiles = words(doc), words(item), 0, 0
+        used_a, used_b = set(), set()
+        while True:
+            best = max(((next((n for n in range(min(len(a) - x, len(b) - y)) if a[x + n] != b[y + n] or x + n in used_a or y + n in used_b),
+                               min(len(a) - x, len(b) - y)), -x, -y) for x in range(len(a)) for y in range(len(b))), default=(0, 0, 0))
+            if best[0] < 5:
+                break
+            n, x, y = best[0], -best[1], -best[2]
+            used_a.update(range(x, x + n))
+            used_b.update(range(y, y + n))
+            covered, n_tiles = covered + n, n_tiles + 1
+        if len(b) >= 5 and covered >= 0.6 * len(b):
+            out.add((d, i, covered, n_tiles))
+    return out
+
+
+def test_leaks_equal_tiling_of_all_pairs(spark):
+    # Made-up items that share their first words, and documents of their pieces.
+    rng = random.Random(10)
+    items = ["which of these is the right one " + " ".join(f"t{rng.randrange(40)}" for _ in range(rng.randrange(3, 25))) for _ in range(12)]
+    items += ["a b c d e a b c d e a b c d e", "one two three four five"]
+    docs = []
+    for _ in range(50):
+        parts = [rng.choice(items).split() for _ in range(rng.randrange(1, 4))]
+        cut = [p[k:k + rng.randrange(4, 30)] for p in parts for k in (rng.randrange(len(p)), 0)]
+        docs.append(" filler ".join(" ".join(c) for c in cut))
+    docs += ["which of these is the right one", None, "", "a b c d e"]
+    benchmark = spark.createDataFrame(list(enumerate(items)) * 2, "item_id long, text string")
+    found = leaked_items(frame(spark, docs), benchmark).collect()
+    wanted = leaks_by_hand(docs, items)
+    assert {(r.doc_id, r.item_id, r.matched_words, r.tiles) for r in found} == wanted and len(found) == len(wanted) > 20
+
+
 def test_tiles_take_the_longest_match_first():
     assert tiles([(0, 0, 6), (4, 10, 12)]) == [(4, 10, 12)]
     assert tiles([(0, 0, 10), (6, 6, 12)]) == [(6, 6, 12), (0, 0, 6)]
