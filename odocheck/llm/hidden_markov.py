@@ -33,6 +33,7 @@ from odocheck.llm.words import hash_words, text_bytes
 
 #: Words that Baum-Welch tells apart in its rounds: symbols of two bytes, less one for the other words and one for the end of a text.
 FREQUENT = 65_534
+#: Latent states; the shares of six fit in 64 bits.
 STATES = 6
 ROUNDS = 6
 #: Words of a window, and words read before and after it.
@@ -40,7 +41,9 @@ WINDOW, AROUND = 192, 32
 #: Windows trained on at once.
 BATCH_WINDOWS = 2048
 #: Tokens of the texts that are scored together.
-CHUNK_TOKENS = 2_000_000
+CHUNK_TOKENS = 8_000_000
+#: Bits for a state's share in an expected count, when a task passes it on.
+SHARE_BITS = 10
 #: Weight of a rare word's overall frequency beside its frequency in a state.
 MIXED = 1.0
 #: Distinct words a task counts before it passes their counts on.
@@ -203,6 +206,25 @@ def expected_counts(model: Model, symbols: np.ndarray, at: Windows) -> tuple[np.
     return first, moves, np.concatenate(places), np.concatenate(chances)
 
 
+def _packed(chances: np.ndarray) -> np.ndarray:
+    """Each row's shares of its sum, rounded to ``SHARE_BITS`` and side by side in one number."""
+    most = (1 << SHARE_BITS) - 1
+    shares = np.rint(chances / np.maximum(chances.sum(axis=1, keepdims=True), 1e-300) * most).astype(np.int64)
+    return (shares << (SHARE_BITS * np.arange(chances.shape[1]))).sum(axis=1)
+
+
+def _unpacked(shares: np.ndarray, states: int) -> np.ndarray:
+    parts = shares[:, None] >> (SHARE_BITS * np.arange(states)) & ((1 << SHARE_BITS) - 1)
+    return parts / parts.sum(axis=1, keepdims=True).clip(1)
+
+
+def _summed(parts: DataFrame, key: str, states: int) -> DataFrame:
+    """Expected counts per key and state, from each task's ``n`` and ``shares``, which are shuffled as they are."""
+    share = [F.shiftright("shares", SHARE_BITS * s).bitwiseAND((1 << SHARE_BITS) - 1) for s in range(states)]
+    return (parts.repartition(key).groupBy(key)
+            .agg(F.sum("n").alias("n"), *[F.sum(F.col("n") * x / sum(share)).alias(f"s{s}") for s, x in enumerate(share)]))
+
+
 def train(encoded: DataFrame, vocab: Vocabulary, states: int = STATES, rounds: int = ROUNDS) -> Model:
     """Baum-Welch on all texts that are not held out; the same input in the same partitions gives the same model."""
     average = np.ones(vocab.frequent + 2)
@@ -213,66 +235,75 @@ def train(encoded: DataFrame, vocab: Vocabulary, states: int = STATES, rounds: i
     noise = np.exp(np.random.default_rng(SEED).normal(size=(len(average), states)))
     emit = average[:, None] * noise
     model = Model(np.full(states, 1 / states), np.full((states, states), 0.1 / states) + 0.9 * np.eye(states), emit / emit.sum(axis=0))
-    columns = [f"s{s}" for s in range(states)]
-    texts = encoded.where("NOT held_out").select("symbols")
+    texts, singles = encoded.where("NOT held_out").select("symbols"), states * (states + 1)
     for _ in range(rounds):
         def expect(batches: Iterator[pa.RecordBatch], model: Model = model) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((1 + states + len(model.emit), states))
+            moved, emitted = np.zeros((1 + states, states)), np.zeros(model.emit.shape)
             for batch in batches:
                 symbols, ends = _symbols(batch["symbols"])
                 every = windows(ends)
                 for i in range(0, len(every.starts), BATCH_WINDOWS):
                     first, moves, places, chances = expected_counts(model, symbols, every[i:i + BATCH_WINDOWS])
-                    total[0] += first
-                    total[1:states + 1] += moves
+                    moved += np.concatenate([first[None], moves])
                     for s in range(states):
-                        total[states + 1:, s] += np.bincount(symbols[places], chances[:, s], len(model.emit))
-            used = np.flatnonzero(total.any(axis=1))
-            parts = total[used].astype(np.float32)  # summed as doubles
-            yield pa.record_batch([pa.array(used, pa.int32()), *[pa.array(parts[:, s]) for s in range(states)]], ["at", *columns])
-
-        sums = (texts.mapInArrow(expect, ", ".join(["at int", *[f"{c} float" for c in columns]]))
-                .groupBy("at").agg(*[F.sum(c).alias(c) for c in columns]).toArrow())
-        total = np.zeros((1 + states + len(average), states))
-        total[sums["at"].to_numpy()] = np.stack([sums[c].to_numpy() for c in columns], axis=1)
-        first, moves, emit = total[0] + 1, total[1:states + 1] + 1, total[states + 1:] + PRIOR * average[:, None]
-        model = Model(first / first.sum(), moves / moves.sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
+                        emitted[:, s] += np.bincount(symbols[places], chances[:, s], len(model.emit))
+            used = np.flatnonzero(emitted.any(axis=1))
+            # First states and moves go one by one, as if they were all in the first state.
+            yield pa.record_batch([pa.array(np.concatenate([np.arange(singles), singles + used]), pa.int32()),
+                                   pa.array(np.concatenate([moved.ravel(), emitted[used].sum(axis=1)])),
+                                   pa.array(np.concatenate([np.ones(singles, np.int64), _packed(emitted[used])]))], ["at", "n", "shares"])
+
+        sums = _summed(texts.mapInArrow(expect, "at int, n double, shares long"), "at", states).toArrow()
+        total = np.zeros((singles + len(average), states))
+        total[sums["at"].to_numpy()] = np.stack([sums[f"s{s}"].to_numpy() for s in range(states)], axis=1)
+        moved = total[:singles, 0].reshape(1 + states, states) + 1
+        emit = total[singles:] + PRIOR * average[:, None]
+        model = Model(moved[0] / moved[0].sum(), moved[1:] / moved[1:].sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
     return model
 
 
 def rare_words(encoded: DataFrame, vocab: Vocabulary, model: Model) -> DataFrame:
-    """Every rare word of the training texts with its count ``n`` and its probability among the rare words of each state."""
+    """Every rare word of the training texts with its count ``n`` and the ``shares`` of it that were said in each state."""
     states = len(model.start)
-    columns = [f"s{s}" for s in range(states)]
+
+    def record(words: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(words), pa.array(np.rint(sums.sum(axis=1)).astype(np.int64)), pa.array(_packed(sums))], ["word", "n", "shares"])
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, sums = np.zeros(0, np.int64), np.zeros((0, states + 1))
+        words, sums = np.zeros(0, np.int64), np.zeros((0, states))
         for batch in batches:
             symbols, ends = _symbols(batch["symbols"])
             hashes, number = batch["rare"].flatten().to_numpy(), np.cumsum(symbols == vocab.rare) - 1
             every = windows(ends)
+            new = [(words, sums)]
             for i in range(0, len(every.starts), BATCH_WINDOWS):
                 _, _, places, chances = expected_counts(model, symbols, every[i:i + BATCH_WINDOWS])
                 rare = symbols[places] == vocab.rare
-                new = np.column_stack([np.ones(rare.sum()), chances[rare]])
-                words, at = np.unique(np.concatenate([words, hashes[number[places[rare]]]]), return_inverse=True)
-                new = np.concatenate([sums, new])
-                sums = np.stack([np.bincount(at, column, len(words)) for column in new.T], axis=1)
-                if len(words) > PENDING_WORDS:
-                    yield _record(words, sums)
-                    words, sums = words[:0], sums[:0]
-        yield _record(words, sums)
-
-    def _record(words: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch([pa.array(words), pa.array(sums[:, 0].astype(np.int64)), *[pa.array(c.astype(np.float32)) for c in sums[:, 1:].T]],
-                               ["word", "n", *columns])
-
-    found = saved(encoded.where("NOT held_out").select("symbols", "rare")
-                  .mapInArrow(expect, ", ".join(["word long, n long", *[f"{c} float" for c in columns]]))
-                  .groupBy("word").agg(F.sum("n").alias("n"), *[F.sum(c).cast("float").alias(c) for c in columns]), "rare-words")
-    totals = found.agg(*[F.sum(F.col(c).cast("double")).alias(c) for c in columns]).first()
-    usual = MIXED * (F.col("n") + 1) / vocab.rare_total()
-    return found.select("word", "n", *[((F.col(c) / max(totals[c] or 0.0, 1e-9) + usual) / (1 + MIXED)).cast("double").alias(c) for c in columns])
+                new.append((hashes[number[places[rare]]], chances[rare]))
+            words, at = np.unique(np.concatenate([w for w, _ in new]), return_inverse=True)
+            chances = np.concatenate([c for _, c in new])
+            sums = np.stack([np.bincount(at, chances[:, s], len(words)) for s in range(states)], axis=1)
+            if len(words) > PENDING_WORDS:
+                yield record(words, sums)
+                words, sums = words[:0], sums[:0]
+        yield record(words, sums)
+
+    found = _summed(encoded.where("NOT held_out").select("symbols", "rare").mapInArrow(expect, "word long, n long, shares long"), "word", states)
+    most = (1 << SHARE_BITS) - 1
+    packed = sum((F.shiftleft(F.round(F.col(f"s{s}") / F.col("n") * most).cast("long"), SHARE_BITS * s) for s in range(states)), F.lit(0).cast("long"))
+    return saved(found.select("word", "n", packed.alias("shares")), "rare-words")
+
+
+def state_totals(words: DataFrame, states: int) -> np.ndarray:
+    """How many rare words were said in each state."""
+    share = [F.shiftright("shares", SHARE_BITS * s).bitwiseAND((1 << SHARE_BITS) - 1) for s in range(states)]
+    return np.array([x or 0.0 for x in words.agg(*[F.sum(F.col("n") * x / sum(share)) for x in share]).first()])
+
+
+def among_rare(n: np.ndarray, shares: np.ndarray, totals: np.ndarray, vocab: Vocabulary) -> np.ndarray:
+    """The probability of rare words among all rare ones of each state; an unknown word has a count of 0."""
+    own = n[:, None] * _unpacked(shares, len(totals)) / np.maximum(totals, 1e-300)
+    return (own + MIXED * (n[:, None] + 1) / vocab.rare_total()) / (1 + MIXED)
 
 
 def log10_likelihood(model: Model, symbols: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -324,17 +355,16 @@ def language_model_scores(docs: DataFrame, frequent: int = FREQUENT) -> DataFram
     vocab = vocabulary(counts, seen.count(), frequent)
     encoded = encode(docs, vocab)
     model = train(encoded, vocab)
-    words = saved(rare_words(encoded, vocab, model), "rare-emissions")
+    words = rare_words(encoded, vocab, model)
+    totals = state_totals(words, len(model.start))
     everything = vocab.tokens + vocab.distinct + 1
-    columns = [f"s{s}" for s in range(len(model.start))]
 
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
         texts = texts.combine_chunks()
         known = known.sort_by("word")
         hashes = known["word"].to_numpy()
-        n = np.append(known["n"].to_numpy(), 0)
-        inner = np.stack([np.append(known[c].to_numpy(), MIXED / (1 + MIXED) / vocab.rare_total()) for c in columns], axis=1)
-        emit = np.concatenate([model.emit, model.emit[vocab.rare] * inner])  # a row for each rare word, the last for unknown ones
+        n = np.append(known["n"].to_numpy(), 0)  # the last is for unknown words
+        emit = np.concatenate([model.emit, model.emit[vocab.rare] * among_rare(n, np.append(known["shares"].to_numpy(), 0), totals, vocab)])
         logs = np.zeros(len(model.emit))
         logs[:len(vocab.counts)] = np.log10(vocab.counts + 1)
         logs[vocab.end] = np.log10(vocab.texts + 1)

@@ -71,7 +71,8 @@ def test_probabilities_of_a_state_add_up_to_one(spark):
     vocab = hmm.vocabulary(hmm.count_words(df), 50, 30)
     encoded = hmm.encode(df, vocab)
     model = hmm.train(encoded, vocab, rounds=2)
-    rows = hmm.rare_words(encoded, vocab, model).collect()
-    assert len(rows) == vocab.distinct - 1 - 30
-    for s in range(len(model.start)):
-        assert sum(r[f"s{s}"] for r in rows) + hmm.MIXED / (1 + hmm.MIXED) / vocab.rare_total() == pytest.approx(1, abs=1e-5)
+    words = hmm.rare_words(encoded, vocab, model)
+    rows = words.collect()
+    assert len(rows) == vocab.distinct - 1 - 30 and sum(r.n for r in rows) == 1000 - vocab.counts.sum()
+    n, shares = np.array([(r.n, r.shares) for r in [*rows, type("Unknown", (), {"n": 0, "shares": 0})]]).T
+    assert hmm.among_rare(n, shares, hmm.state_totals(words, 6), vocab).sum(axis=0) == pytest.approx(np.ones(6))
