@@ -18,7 +18,7 @@ from odocheck.operators import dimensions, flags, metrics, presentation
 from odocheck.plans.reports import exception_report_sql
 from odocheck.sources import schemas
 from odocheck.streaming.common import run_available
-from odocheck.streaming.tables import USER_BUCKETS, read_table, upsert_partitions
+from odocheck.streaming.tables import read_table, upsert_partitions
 
 COUNT_SCHEMA = T.StructType([
     T.StructField("log_day", T.DateType()),
@@ -46,14 +46,13 @@ def reports_from_counts(counts: DataFrame, users: DataFrame, accounts: DataFrame
 
 
 def run_daily_reports(spark: SparkSession, log_stream: DataFrame, users: DataFrame,
-                      accounts: DataFrame, table: str, checkpoint: str,
-                      buckets: int = USER_BUCKETS) -> DataFrame:
+                      accounts: DataFrame, table: str, checkpoint: str) -> DataFrame:
     """Fold the available logs into the counts table and return every day's report."""
     counts = kind_counts_stream(log_stream)
     keys = ["log_day", "user_id", "kind"]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(batch, table, keys, "log_day", batch_id, checkpoint, buckets)
+        upsert_partitions(batch, table, keys, "log_day", batch_id, checkpoint)
 
     run_available(counts.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
     return reports_from_counts(read_table(spark, table, COUNT_SCHEMA), users, accounts)

@@ -1,84 +1,50 @@
-"""A Parquet table of running totals, updated in place from a stateful stream.
-
-The streaming aggregation keeps the running totals in its state store and,
-in update mode, emits each micro-batch the keys whose totals changed, with
-their new absolute values.  :func:`upsert_partitions` merges those rows into
-a Parquet table partitioned by day and by a bucket of driver ids: every
-(day, bucket) partition the batch touches is rewritten with the changed keys
-replaced, and no other.
-
-The merged partitions are first written beside the table, with a note of the
-batch they belong to.  A batch that is replayed after a stop while the table
-was being overwritten applies them again, so no row is lost and none counts
-twice.
+"""A Parquet table of running totals, kept current from a stateful stream.
+
+The streaming aggregation keeps the running totals in its state store and, in
+update mode, emits in each micro-batch the keys whose totals changed, with their
+new absolute values.  :func:`upsert_partitions` writes them to a folder named by
+the batch's number inside the stream's checkpoint folder.  It then rebuilds the
+partitions that the batch touches, by day and by a bucket of driver ids, from the
+latest totals of every key.
+
+A batch that is replayed after a stop writes the same folder and the same
+partitions again, so no row is lost and none counts twice.  Without its checkpoint
+a stream starts over, and so do the totals.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from odocheck.streaming.common import missing, read_output
+from odocheck.streaming.common import read_output
 
-#: Driver buckets of each day in a new table; an existing table keeps its own number.
+#: Driver buckets of each day in a table.
 USER_BUCKETS = 16
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None if nothing has been written there."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if not missing(error):
-            raise
-        return None
-
-
-def user_bucket(user_id: F.Column, buckets: int = USER_BUCKETS) -> F.Column:
+def user_bucket(user_id: F.Column) -> F.Column:
     """A stable bucket number of a driver id, for partitioning the totals tables."""
-    return F.pmod(F.xxhash64(user_id), F.lit(buckets)).cast("int")
-
-
-def _merged(batch: DataFrame, current: DataFrame | None, keys, parts) -> DataFrame:
-    """The touched partitions with the batch's keys replaced; NULL keys match NULL keys."""
-    if current is None:
-        return batch
-    changed = batch.select(*[F.col(k).alias(f"_{k}") for k in keys])
-    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
-    kept = (current.join(batch.select(*parts).distinct(), parts, "left_semi")
-            .join(changed, same, "left_anti"))
-    return kept.unionByName(batch.select(*kept.columns))
-
+    return F.pmod(F.xxhash64(user_id), F.lit(USER_BUCKETS)).cast("int")
 
-def upsert_partitions(batch: DataFrame, path: str, keys, partition_col: str, batch_id: int,
-                      stream: str, buckets: int = USER_BUCKETS) -> None:
-    """Replace ``keys`` rows of ``batch`` in the table at ``path``.
 
-    The table is partitioned by ``partition_col`` and one of ``buckets`` buckets of
-    ``user_id``; only the partitions the batch touches are read and rewritten.
-    ``stream`` names the stream that numbers the batches, by its checkpoint.
-    """
-    spark, parts = batch.sparkSession, [partition_col, "user_bucket"]
-    staged, note = f"{path}-staged/rows", f"{path}-staged/batch"
-    noted = _read(spark, note)
-    last = noted.first() if noted is not None else None
-    buckets = last.buckets if last else buckets
-    if not last or (last.stream, last.batch_id) != (stream, batch_id):
-        batch = batch.withColumn("user_bucket", user_bucket(F.col("user_id"), buckets)).persist()
-        try:
-            merged = _merged(batch, _read(spark, path), list(keys), parts)
-            merged.write.mode("overwrite").parquet(staged)
-        finally:
-            batch.unpersist()
-        spark.createDataFrame([Row(stream=stream, batch_id=batch_id, buckets=buckets)]) \
-            .write.mode("overwrite").parquet(note)
-    rows = _read(spark, staged)
-    if rows is not None:
-        (rows.repartition(*parts).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
+def upsert_partitions(batch: DataFrame, path: str, keys: list[str], day: str, batch_id: int, checkpoint: str) -> None:
+    """Bring the totals of a batch's ``keys`` into the table at ``path``; NULL keys match NULL keys."""
+    spark, parts, totals = batch.sparkSession, [day, "user_bucket"], f"{checkpoint}/totals"
+    own = f"{totals}/batch={batch_id}"
+    # The schema is the batch's: a batch without rows writes no partition from which Spark could tell the columns.
+    rows = batch.withColumn("user_bucket", user_bucket(F.col("user_id")))
+    rows.repartition(*parts).write.mode("overwrite").partitionBy(*parts).parquet(own)
+    touched = spark.read.schema(rows.schema).parquet(own).select(*parts).distinct()
+    values = [c for c in rows.columns if c not in {*keys, *parts}]
+    numbered = T.StructType([*rows.schema.fields, T.StructField("batch", T.LongType())])
+    latest = (spark.read.schema(numbered).parquet(totals).join(touched, parts, "left_semi")
+              .groupBy(*{*keys, *parts}).agg(F.max_by(F.struct(*values), "batch").alias("now")))
+    (latest.select(*[F.col(f"now.{c}").alias(c) if c in values else F.col(c) for c in rows.columns])
+     .repartition(*parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
 
 
 def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The current table with its declared columns; empty before the first merge."""
+    """The current table with its declared columns; empty before the first batch."""
     return read_output(spark, path, schema)

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from odocheck.functions import dates
 from odocheck.operators import flags
 from odocheck.streaming.common import run_available
-from odocheck.streaming.tables import USER_BUCKETS, read_table, upsert_partitions
+from odocheck.streaming.tables import read_table, upsert_partitions
 
 TOTALS_SCHEMA = T.StructType([
     T.StructField("user_id", T.LongType()),
@@ -36,12 +36,12 @@ def user_day_totals_stream(log_stream: DataFrame) -> DataFrame:
 
 
 def run_user_day_totals(spark: SparkSession, log_stream: DataFrame, table: str,
-                        checkpoint: str, buckets: int = USER_BUCKETS) -> DataFrame:
+                        checkpoint: str) -> DataFrame:
     """Fold the available logs into the totals table at ``table`` and return it."""
     totals = user_day_totals_stream(log_stream)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(batch, table, ["user_id", "log_day"], "log_day", batch_id, checkpoint, buckets)
+        upsert_partitions(batch, table, ["user_id", "log_day"], "log_day", batch_id, checkpoint)
 
     run_available(totals.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
     return read_table(spark, table, TOTALS_SCHEMA)

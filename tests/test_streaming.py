@@ -124,21 +124,29 @@ def test_a_stop_while_overwriting_loses_nothing(spark, scratch):
     import shutil
     table = f"{scratch}/totals"
 
-    def batch(logs):
-        return spark.createDataFrame([(u, dt.date(2024, 3, 1), n, 0, 0) for u, n in logs], totals.TOTALS_SCHEMA)
-
     def merge(logs, batch_id):
-        tables.upsert_partitions(batch(logs), table, ["user_id", "log_day"], "log_day", batch_id, "ck", buckets=2)
+        batch = spark.createDataFrame([(u, dt.date(2024, 3, 1), n, 0, 0) for u, n in logs], totals.TOTALS_SCHEMA)
+        tables.upsert_partitions(batch, table, ["user_id", "log_day"], "log_day", batch_id, f"{scratch}/ck")
 
     merge([(u, 1) for u in range(20)], 0)
     merge([(3, 2)], 1)
-    shutil.rmtree(f"{table}/log_day=2024-03-01")  # as if stopped after the delete and before the write
+    merge([], 2)
+    bucket = spark.range(1).select(tables.user_bucket(F.lit(3).cast("long"))).first()[0]
+    shutil.rmtree(f"{table}/log_day=2024-03-01/user_bucket={bucket}")  # as if stopped after the delete and before the write
     merge([(3, 2)], 1)
-    merge([(4, 5)], 2)
+    merge([(4, 5)], 3)
     got = {r.user_id: r.logs for r in tables.read_table(spark, table, totals.TOTALS_SCHEMA).collect()}
-    three_bucket = tables.user_bucket(F.lit(3).cast("long"), 2)
-    same = {r.id for r in spark.range(20).where(tables.user_bucket(F.col("id"), 2) == three_bucket).collect()}
-    assert {u: n for u, n in got.items() if u in same} == {u: {3: 2, 4: 5}.get(u, 1) for u in same}
+    assert got == {u: {3: 2, 4: 5}.get(u, 1) for u in range(20)}
+
+
+def test_a_stream_without_its_checkpoint_counts_all_logs_anew(spark, scratch):
+    landing, table = f"{scratch}/in", f"{scratch}/totals"
+    deliver(spark, landing, fixtures.HISTORY)
+    totals.run_user_day_totals(spark, common.read_history_stream(spark, landing), table, f"{scratch}/first").collect()
+    deliver(spark, landing, LATER)
+    got = totals.run_user_day_totals(spark, common.read_history_stream(spark, landing), table, f"{scratch}/second")
+    expected = metrics.user_daily_totals(flags.flag_exceptions(all_rows(spark, fixtures.HISTORY, LATER)))
+    assert ordered(got.collect()) == ordered(expected.select(*totals.TOTALS_COLUMNS).collect())
 
 
 def test_jobs_return_empty_results_before_any_input(spark, scratch):
