@@ -32,7 +32,9 @@ PIVOTS, BLOCK = 64, 4096
 #: Radii of the levels within a block.
 RADII = (1.0, 0.5, 0.25)
 #: Vectors compared at once at the last step.
-ROWS = 64
+ROWS = 256
+#: Slack of the cosines in single precision, which only choose the pairs to compute in double precision.
+ROUGH = 1e-5
 #: Slack for rounding when nodes are pruned.
 EPSILON = 1e-6
 
@@ -128,6 +130,7 @@ class _Side:
         table = table.sort_by([(n, "ascending") for n in [*NODES, "vec_id"]])
         self.ids, self.copies = table["vec_id"].to_numpy(), table["copies"].to_numpy()
         self.units, self.sizes = _matrix(table["unit"]), _sizes(table["unit"])
+        self.rough = self.units.astype(np.float32)
         place = np.argsort(self.ids)
         above = np.zeros(len(self.ids), np.int64)
         self.nodes = []
@@ -145,20 +148,32 @@ def near_pairs(a: _Side, b: _Side, cosine: float) -> tuple[np.ndarray, np.ndarra
     """Positions of all vectors of two blocks with at least that cosine, by following both trees down."""
     reach = np.sqrt(2 - 2 * cosine) + EPSILON
     open_pairs = np.ones((1, 1), bool)
-    for (ua, pa_, ra, na), (ub, pb, rb, nb) in zip(a.nodes, b.nodes):
+    na, nb = np.zeros(len(a.ids), np.int64), np.zeros(len(b.ids), np.int64)
+    for (ua, pa_, ra, below_a), (ub, pb, rb, below_b) in zip(a.nodes, b.nodes):
+        if 2 * len(ua) > len(na) or 2 * len(ub) > len(nb):
+            break  # nodes of one vector each: comparing the vectors themselves costs less than their bounds
+        na, nb = below_a, below_b
         open_pairs = open_pairs[pa_][:, pb]
         rows, columns = np.flatnonzero(open_pairs.any(axis=1)), np.flatnonzero(open_pairs.any(axis=0))
         close = _distances(ua[rows], ub[columns]) <= reach + ra[rows][:, None] + rb[columns]
         open_pairs[np.ix_(rows, columns)] &= close
     left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    width = min(a.units.shape[1], b.units.shape[1])
+    ua, ub = a.rough[:, :width], b.rough[:, :width]
+    least = np.float32(cosine - ROUGH - width * 2.0**-22)
     for start in range(0, len(na), ROWS):
-        nodes = na[start:start + ROWS]
-        columns = np.flatnonzero(open_pairs[np.unique(nodes)].any(axis=0)[nb])
-        i, j = np.nonzero((_cosines(a.units[start:start + ROWS], b.units[columns]) >= cosine)
-                          & (a.sizes[start:start + ROWS, None] == b.sizes[columns]))
-        left.append(i + start)
-        right.append(columns[j])
-    return np.concatenate(left), np.concatenate(right)
+        columns = np.flatnonzero(open_pairs[np.unique(na[start:start + ROWS])].any(axis=0)[nb])
+        near = ua[start:start + ROWS] @ (ub if len(columns) == len(ub) else ub[columns]).T >= least
+        found = np.flatnonzero(near.ravel())
+        left.append(found // max(len(columns), 1) + start)
+        right.append(columns[found % max(len(columns), 1)])
+    x, y = np.concatenate(left), np.concatenate(right)
+    sure = [np.zeros(0, bool)]
+    for start in range(0, len(x), 100_000):
+        i, j = x[start:start + 100_000], y[start:start + 100_000]
+        sure.append((np.einsum("ij,ij->i", a.units[i, :width], b.units[j, :width]) >= cosine) & (a.sizes[i] == b.sizes[j]))
+    sure = np.concatenate(sure)
+    return x[sure], y[sure]
 
 
 def joined(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
