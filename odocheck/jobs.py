@@ -19,13 +19,15 @@ from odocheck.functions import dates
 from odocheck.functions.labels import (percent_label, percent_label_sql, type_count_label,
                                        type_share_label)
 from odocheck.operators import dimensions, flags, metrics, presentation, validation, windows
-from odocheck.plans import backfill, bundle, carriers, corrections, loads, reports, sequences, summaries
+from odocheck.plans import (assignment, backfill, bundle, carriers, corrections, duty, loads, reports, sequences,
+                            summaries)
 from odocheck.session import scratch_path
 from odocheck.sources import csv_files, readers, schemas
 from odocheck.streaming import alerts, common, daily_report, totals, watermark
 
 RUN_DATE = "2025-03-20"
 AS_OF = "2025-03-20 06:00:00"
+LOG_FIRST, LOG_LAST = "2025-03-01", "2025-03-31"  # other dates in the log are clock errors
 
 
 def _tables(spark: SparkSession, tables_dir: str):
@@ -568,3 +570,13 @@ def driver_log_load(spark, tables_dir, cutoff=AS_OF, out_dir=None) -> DataFrame:
     for delivery in (history.where(early), history.where(~early)):
         loads.load_delivery(delivery, f"{out}/log", f"{out}/quarantine")
     return loads.read_loaded(spark, f"{out}/log")
+
+
+def duty_hours(spark, tables_dir, first=LOG_FIRST, last=LOG_LAST) -> DataFrame:
+    """Each driver's hours driving, on duty, off duty and in the sleeper berth, by calendar day."""
+    return duty.duty_hours(_history(spark, tables_dir), first, last)
+
+
+def driverless_log_matches(spark, tables_dir, first=LOG_FIRST, last=LOG_LAST) -> DataFrame:
+    """Every log without a driver, with the driver whose odometer it continues best."""
+    return assignment.driverless_log_matches(_history(spark, tables_dir), first, last)

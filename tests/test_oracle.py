@@ -10,7 +10,7 @@ import pytest
 from odocheck import jobs
 from odocheck.functions import dates
 from odocheck.operators import dimensions, flags, metrics, validation, windows
-from odocheck.plans import backfill, carriers, corrections, loads, reports, sequences, summaries
+from odocheck.plans import assignment, backfill, carriers, corrections, duty, loads, reports, sequences, summaries
 from odocheck.streaming import alerts, daily_report
 
 D = jobs.RUN_DATE
@@ -83,6 +83,9 @@ CASES = {
     "daily_report_corrections": (jobs.daily_report_corrections,
                                  corrections.daily_report_corrections_sql("2025-03-02", "2025-04-01")),
     "driver_log_load": (jobs.driver_log_load, loads.LOADED_LOG_SQL),
+    "duty_hours": (jobs.duty_hours, duty.duty_hours_sql(jobs.LOG_FIRST, jobs.LOG_LAST)),
+    "driverless_log_matches": (jobs.driverless_log_matches,
+                               assignment.driverless_log_matches_sql(jobs.LOG_FIRST, jobs.LOG_LAST)),
     "carrier_reports": (jobs.carrier_reports, carriers.carrier_reports_sql(D)),
     "streaming_exception_alerts": (jobs.streaming_exception_alerts, alerts.exception_alerts_sql()),
     "streaming_user_day_totals": (jobs.streaming_user_day_totals,
