@@ -577,6 +577,11 @@ def duty_hours(spark, tables_dir, first=LOG_FIRST, last=LOG_LAST) -> DataFrame:
     return duty.duty_hours(_history(spark, tables_dir), first, last)
 
 
+def driver_shifts(spark, tables_dir, first=LOG_FIRST, last=LOG_LAST) -> DataFrame:
+    """Each driver's shifts between long rests, and whether they drove longer than allowed."""
+    return duty.driver_shifts(_history(spark, tables_dir), first, last)
+
+
 def driverless_log_matches(spark, tables_dir, first=LOG_FIRST, last=LOG_LAST) -> DataFrame:
     """Every log without a driver, with the driver whose odometer it continues best."""
     return assignment.driverless_log_matches(_history(spark, tables_dir), first, last)

@@ -21,6 +21,12 @@ def wall_clock_micros(ts: Column) -> Column:
     return F.unix_micros(dates.wall_clock_instant(ts))
 
 
+def wall_clock(micros: Column) -> Column:
+    """The wall-clock timestamp of :func:`wall_clock_micros`."""
+    seconds = (micros.cast("decimal(19,0)") / 1_000_000).cast("decimal(18,6)")
+    return dates.midnight("1970-01-01") + F.make_dt_interval(secs=seconds)
+
+
 def with_next_moment(moments: DataFrame) -> DataFrame:
     """``moments`` with ``following``, a struct of all columns of the driver's next moment.
 

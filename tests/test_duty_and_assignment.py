@@ -107,3 +107,19 @@ def test_driverless_logs_match_a_comparison_with_every_driver(spark):
     got = sorted(((kind, at, str(km), up, user, expected and round(expected, 6), n) for kind, at, km, up, user, expected, n in got), key=repr)
     assert got == matches_by_hand(rows, end)
     assert max(r[-1] for r in got) > 2 and sum(r[-1] == 0 for r in got) > 20
+
+
+def test_shifts_of_one_driver(spark):
+    def at(day, hour, minute=0):
+        return START + dt.timedelta(days=day, hours=hour, minutes=minute)
+    # Made-up days: 12 hours driven; a rest a minute too short joins two spells; driving after the 14th hour.
+    logs = [(1, "Driving", at(0, 0)), (1, "Sleeper", at(0, 12)), (1, "OffDuty", at(0, 15)), (1, "OnDuty", at(0, 22)),
+            (1, "Driving", at(0, 23)), (1, "OffDuty", at(1, 1)), (1, "Driving", at(1, 10, 59)), (1, "Sleeper", at(1, 13)),
+            (2, "OffDuty", at(0, 3)), (3, "YardMove", at(3, 20))]
+    rows = [(user, kind, when, 1.0, 1.0, when) for user, kind, when in logs] * 2
+    got = duty.driver_shifts(spark.createDataFrame(rows, schemas.HISTORY), "2025-03-08", "2025-03-11").collect()
+    late = 61 / 60
+    assert sorted((*r[:3], *[round(h, 9) for h in r[3:6]], r[6]) for r in got) == [
+        (1, at(0, 0), at(0, 12), 12, 0, 0, True),
+        (1, at(0, 22), at(1, 13), round(3 + late, 9), 1, 1, True),
+        (3, at(3, 20), at(4, 0), 0, 4, 0, False)]

@@ -84,6 +84,7 @@ CASES = {
                                  corrections.daily_report_corrections_sql("2025-03-02", "2025-04-01")),
     "driver_log_load": (jobs.driver_log_load, loads.LOADED_LOG_SQL),
     "duty_hours": (jobs.duty_hours, duty.duty_hours_sql(jobs.LOG_FIRST, jobs.LOG_LAST)),
+    "driver_shifts": (jobs.driver_shifts, duty.driver_shifts_sql(jobs.LOG_FIRST, jobs.LOG_LAST)),
     "driverless_log_matches": (jobs.driverless_log_matches,
                                assignment.driverless_log_matches_sql(jobs.LOG_FIRST, jobs.LOG_LAST)),
     "carrier_reports": (jobs.carrier_reports, carriers.carrier_reports_sql(D)),
