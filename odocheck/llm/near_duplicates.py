@@ -5,8 +5,8 @@ sketch is the ``SKETCH`` smallest hashes of that set.
 
 1. Documents with equal sets form one class; only its smallest id goes on.
 2. Retained values are listed with the documents that retain them.  Two sets as
-   similar as asked share at least ``SHARED`` retained values (but for one pair
-   in a million at the very threshold), so they also meet in one of their
+   similar as asked share at least ``shared_values`` retained values (but for two
+   pairs in a million at the very threshold), so they also meet in one of their
    rarest few: the common values of widespread passages need no list.
 3. Documents that meet in a list fall into one group.  Groups are compared
    within tasks, in blocks of bounded size, every block with every other: the
@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +38,8 @@ from odocheck.llm.words import hash_shingles, hash_words, in_pieces
 
 #: Hashes kept of each set.
 SKETCH = 32
-#: Retained values that two sets share at least, if their similarity is 0.8 or more.
-SHARED = {80: 14, 85: 16}
+#: How many pairs at the very threshold may share fewer retained values than expected.
+MISSED = 2e-6
 #: A block's documents, and the words they have together, unless one document has more.
 BLOCK_DOCUMENTS, BLOCK_WORDS = 512, 1_000_000
 #: Columns of the incidence matrix compared at once.
@@ -47,6 +48,23 @@ MATRIX_COLUMNS = 4096
 SIGNATURES = "doc_id long, digest binary, n_shingles long, sketch array<long>"
 
 
+def shared_values(percent: int) -> int:
+    """How many retained values two sets of that similarity share at least.
+
+    Each value of their union sketch is in both sets with the probability of their
+    similarity.  Below 34 per cent, sketches may share none, and a ValueError says so.
+    """
+    p, fewer, least = percent / 100, 0.0, 0
+    while least < SKETCH:
+        fewer += comb(SKETCH, least) * p**least * (1 - p)**(SKETCH - least)
+        if fewer > MISSED:
+            break
+        least += 1
+    if not least or percent > 100:
+        raise ValueError(f"near-duplicates need a similarity of 34 to 100 per cent, not {percent}")
+    return least
+
+
 def _sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
     """Each text's distinct shingles, ascending."""
     for _, piece in in_pieces(texts):
@@ -84,7 +102,7 @@ def _meetings(classes: DataFrame, percent: int) -> DataFrame:
             .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("holders", "value"))).alias("values"))
             .join(classes.select("doc_id", kept.alias("kept")), "doc_id")
             .withColumn("needed", F.when(F.col("kept") <= SKETCH * percent / 100, F.ceil(F.col("kept") * percent / 100))
-                        .otherwise(SHARED[percent]))
+                        .otherwise(shared_values(percent)))
             .withColumn("places", F.size("values") - F.col("needed") + 1)
             .where("places > 0")
             .select("doc_id", F.explode(F.expr("slice(values, 1, cast(places AS int))")).alias("v"))
@@ -135,7 +153,7 @@ def _estimated(sets: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarr
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """Which sets are similar enough, as a square matrix: estimated on sketches, confirmed on full sets."""
     a, b = np.triu_indices(len(sets), 1)
-    close = _estimated(sets, a, b) >= SHARED[percent] / SKETCH - 1e-9
+    close = _estimated(sets, a, b) >= shared_values(percent) / SKETCH - 1e-9
     a, b = a[close], b[close]
     out = np.zeros((len(sets), len(sets)), bool)
     used = np.unique(np.concatenate([a, b]))
@@ -183,7 +201,7 @@ def _in_blocks(members: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """Group documents whose shingle sets have a Jaccard similarity of at least ``percent`` per cent.
+    """Group documents whose shingle sets have a Jaccard similarity of at least ``percent`` per cent (34 to 100).
 
     ``docs`` needs ``doc_id`` (an integer, unique) and ``text``; other columns are
     ignored.  Returns one row per document: ``doc_id``, ``n_shingles``,

@@ -40,7 +40,7 @@ def frame(spark, texts):
     return spark.createDataFrame([(i, t, "d", 0, 1) for i, t in enumerate(texts)], COLUMNS).repartition(5)
 
 
-@pytest.mark.parametrize("size,percent", [(3, 85), (5, 80)])
+@pytest.mark.parametrize("size,percent", [(3, 85), (5, 80), (2, 60), (3, 95)])
 def test_near_duplicates_equal_all_pairs(spark, size, percent):
     texts = made_up_texts()
     sets = []
@@ -61,6 +61,11 @@ def test_near_duplicates_equal_all_pairs(spark, size, percent):
     assert got == {i: (len(s), first[i], first[i] == i) for i, s in enumerate(sets)}
 
 
+def test_sketches_need_a_similarity_they_can_tell(spark):
+    with pytest.raises(ValueError, match="34 to 100"):
+        near_duplicates(frame(spark, ["one two three", "one two four"]), percent=20)
+
+
 def test_language_model_beats_word_frequencies_on_held_out_texts(spark):
     rng = random.Random(5)
     kinds = [[f"{c}{i}" for i in range(60)] for c in "ab"]
