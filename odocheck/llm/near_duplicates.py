@@ -8,12 +8,13 @@ sketch is the ``SKETCH`` smallest hashes of that set.
    similar as asked share at least ``shared_values`` retained values (but for two
    pairs in a million at the very threshold), so they also meet in one of their
    rarest few: the common values of widespread passages need no list.
-3. Documents that meet in a list fall into one group.  Groups are compared
-   within tasks, in blocks of bounded size, every block with every other: the
-   union sketch estimates the similarity of a pair and drops the distant ones,
-   the full sets decide the rest.  A task returns one link for each document
-   that it joins to others, never all pairs.
-4. The links' connected components are the groups of duplicates.
+3. Within each list, the union sketch estimates the similarity of two documents.
+   Those that look similar fall into one group.  Documents that only share a
+   passage don't, so groups don't chain together as the corpus grows.
+4. Groups are compared within tasks, in blocks of bounded size, every block with
+   every other, and the full sets decide.  A task returns one link for each
+   document that it joins to others, never all pairs.
+5. The links' connected components are the groups of duplicates.
 
 Equal texts never meet in one task, and no list, group or number of partners
 is cut off.  The comparisons within a group of different but similar texts grow
@@ -29,7 +30,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odocheck.llm.components import components
@@ -42,9 +43,14 @@ SKETCH = 32
 MISSED = 2e-6
 #: A block's documents, and the words they have together, unless one document has more.
 BLOCK_DOCUMENTS, BLOCK_WORDS = 512, 1_000_000
+#: A list's documents that are compared at once, and the entries of lists that a task takes at a time.
+LIST_DOCUMENTS, LIST_ENTRIES = 2048, 20_000
 #: Columns of the incidence matrix compared at once.
 MATRIX_COLUMNS = 4096
 
+#: Takes the free places in the sketch of a small set.
+FILLER = np.uint64(2**64 - 1)
+
 SIGNATURES = "doc_id long, digest binary, n_shingles long, sketch array<long>"
 
 
@@ -91,8 +97,8 @@ def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, SIGNATURES)
 
 
-def _meetings(classes: DataFrame, percent: int) -> DataFrame:
-    """Documents and a document that each meets in the list of a rare retained value: columns ``a`` and ``b``."""
+def _rare_values(classes: DataFrame, percent: int) -> DataFrame:
+    """The rare retained values that each document is listed under: columns ``doc_id`` and ``value``."""
     kept = F.size("sketch")
     postings = classes.select("doc_id", F.explode("sketch").alias("value"))
     common = postings.groupBy("value").agg(F.count("*").alias("holders")).where("holders > 1")
@@ -107,9 +113,52 @@ def _meetings(classes: DataFrame, percent: int) -> DataFrame:
             .where("places > 0")
             .select("doc_id", F.explode(F.expr("slice(values, 1, cast(places AS int))")).alias("v"))
             .select("doc_id", "v.value"))
-    rare = saved(rare, "rare-values")
-    first = rare.groupBy("value").agg(F.min("doc_id").alias("b"))
-    return rare.join(first, "value").select(F.col("doc_id").alias("a"), "b").where("a != b").distinct()
+    return saved(rare, "rare-values")
+
+
+def _merged(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Each member's group, named by its first member, after the groups of a[i] and b[i] became one."""
+    while len(a):
+        x, y = group[a], group[b]
+        low = np.arange(len(group))
+        np.minimum.at(low, np.maximum(x, y), np.minimum(x, y))
+        while (low[low] != low).any():
+            low = low[low]
+        group = low[group]
+        apart = group[a] != group[b]
+        a, b = a[apart], b[apart]
+    return group
+
+
+def _meetings(classes: DataFrame, percent: int) -> DataFrame:
+    """Links that join the documents whose sketches look similar, of those that meet in a list: columns ``a`` and ``b``.
+
+    Two documents that other links of the same task already join are not compared.
+    """
+    rare = _rare_values(classes, percent)
+    entries = saved(_in_blocks(rare, "value", F.when(F.count("*") > 1, F.count("*") / LIST_DOCUMENTS))
+                    .select("doc_id", F.xxhash64("value", "i", "j").alias("list")), "list-entries")
+    parts = entries.count() // LIST_ENTRIES + 1
+    least = shared_values(percent) / SKETCH - 1e-9
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("list")
+        lists, (ids, rows, docs) = table["list"].to_numpy(), np.unique(table["doc_id"].to_numpy(), return_index=True, return_inverse=True)
+        sketches = _sketches([np.asarray(one, np.int64).view(np.uint64) for one in table["sketch"].take(pa.array(rows)).to_numpy()])
+        ends, at, step = np.searchsorted(lists, lists, "right"), np.arange(len(lists)), 1
+        group, links = np.arange(len(ids)), [np.zeros((2, 0), np.int64)]
+        while len(at := at[at + step < ends[at]]):
+            a, b = docs[at], docs[at + step]
+            apart = group[a] != group[b]
+            a, b = a[apart], b[apart]
+            close = _estimated(sketches, a, b) >= least
+            a, b = a[close], b[close]
+            links.append(ids[np.stack([a, b])])
+            group, step = _merged(group, a, b), step + 1
+        return pa.table(dict(zip("ab", np.concatenate(links, axis=1))))
+
+    return (entries.hint("merge").join(classes.select("doc_id", "sketch"), "doc_id")
+            .groupBy(F.pmod("list", F.lit(parts)).alias("part")).applyInArrow(compare, "a long, b long"))
 
 
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -132,16 +181,20 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return total.astype(np.int64)
 
 
-def _estimated(sets: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The similarity of each pair (a[i], b[i]) of sets, from the smallest hashes of its union."""
-    filler = np.uint64(2**64 - 1)
-    sketches = np.full((len(sets), SKETCH), filler)
+def _sketches(sets: list[np.ndarray]) -> np.ndarray:
+    """The smallest hashes of each set as rows of equal length."""
+    sketches = np.full((len(sets), SKETCH), FILLER)
     for row, one in zip(sketches, sets):
         row[:len(one[:SKETCH])] = one[:SKETCH]
+    return sketches
+
+
+def _estimated(sketches: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The similarity of the sets of each pair (a[i], b[i]) of sketches, from the smallest hashes of its union."""
     out = np.zeros(len(a))
     for start in range(0, len(a), 50_000):
         both = np.sort(np.concatenate([sketches[a[start:start + 50_000]], sketches[b[start:start + 50_000]]], axis=1), axis=1)
-        real = both != filler
+        real = both != FILLER
         again = np.zeros(both.shape, bool)
         again[:, 1:] = (both[:, 1:] == both[:, :-1]) & real[:, 1:]
         rank = np.cumsum(real & ~again, axis=1)
@@ -153,7 +206,7 @@ def _estimated(sets: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarr
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """Which sets are similar enough, as a square matrix: estimated on sketches, confirmed on full sets."""
     a, b = np.triu_indices(len(sets), 1)
-    close = _estimated(sets, a, b) >= shared_values(percent) / SKETCH - 1e-9
+    close = _estimated(_sketches(sets), a, b) >= shared_values(percent) / SKETCH - 1e-9
     a, b = a[close], b[close]
     out = np.zeros((len(sets), len(sets)), bool)
     used = np.unique(np.concatenate([a, b]))
@@ -188,16 +241,18 @@ def _group_links(groups: DataFrame, shingle_words: int, percent: int) -> DataFra
     return groups.groupBy("component", "i", "j").applyInArrow(compare, "a long, b long")
 
 
-def _in_blocks(members: DataFrame) -> DataFrame:
-    """Deal each group's documents to blocks, and give every two blocks of a group (or its only one) a number pair."""
-    sizes = members.groupBy("component").agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("n_shingles") / BLOCK_WORDS)).cast("int").alias("blocks"))
+def _in_blocks(members: DataFrame, group: str, blocks: Column) -> DataFrame:
+    """Deal each group's documents to blocks, and give every two blocks of a group (or its only one) a number pair.
+
+    ``blocks`` is an aggregate over a group: how many blocks it needs.  Groups with NULL are left out.
+    """
+    sizes = members.groupBy(group).agg(F.ceil(blocks).cast("int").alias("blocks")).where("blocks IS NOT NULL")
     others = F.expr("transform(sequence(0, greatest(blocks - 1, 1)), o -> struct(least(block, o) AS i, greatest(block, o) AS j))")
-    return (members.join(sizes, "component")
+    return (members.join(sizes, group)
             .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
             .withColumn("pair", F.explode(F.when(F.col("blocks") == 1, F.array(F.struct(F.lit(0).alias("i"), F.lit(0).alias("j"))))
                                           .otherwise(F.filter(others, lambda p: p["i"] != p["j"]))))
-            .select("doc_id", "component", "pair.i", "pair.j"))
+            .select("doc_id", group, "pair.i", "pair.j"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -218,7 +273,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     groups = components(_meetings(classes, percent)).withColumnRenamed("node", "doc_id")
     members = groups.join(classes.select("doc_id", "n_shingles"), "doc_id")
     # How many documents have a partner grows with the corpus: the join with their texts is planned alike at every size.
-    texts = saved(_in_blocks(members), "blocks").hint("merge").join(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id")
+    blocks = F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("n_shingles") / BLOCK_WORDS)
+    texts = saved(_in_blocks(members, "component", blocks), "blocks").hint("merge").join(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id")
     near = components(_group_links(texts, shingle_words, percent)).withColumnRenamed("node", "doc_id")
     first = saved(classes.select("digest", "doc_id").join(near, "doc_id", "left")
                   .select("digest", F.coalesce("component", "doc_id").alias("first_id")), "first-ids")

@@ -12,7 +12,7 @@ import pytest
 from odocheck.llm.decontamination import leaked_items, tiles
 from odocheck.llm.hidden_markov import language_model_scores
 from odocheck.llm.language_id import UNKNOWN, document_records, identify, train_letters
-from odocheck.llm.near_duplicates import near_duplicates
+from odocheck.llm.near_duplicates import _meetings, near_duplicates, signatures
 
 WORD = r"[^\x20\x09-\x0D]+"
 COLUMNS = "doc_id long, text string, digest string, component long, row int"
@@ -61,6 +61,14 @@ def test_near_duplicates_equal_all_pairs(spark, size, percent):
     assert got == {i: (len(s), first[i], first[i] == i) for i, s in enumerate(sets)}
 
 
+
+def test_texts_that_only_share_passages_are_not_compared_in_full(spark):
+    # Made-up texts: each shares its halves with the texts before and behind it; the last one is a near copy of the first.
+    passages = [" ".join(f"w{p}x{k}" for k in range(100)) for p in range(9)]
+    texts = [f"{a} {b}" for a, b in zip(passages, passages[1:])]
+    links = _meetings(signatures(frame(spark, [*texts, texts[0] + " more"]), 3), 85).collect()
+    assert {tuple(sorted(r)) for r in links} == {(0, len(texts))}
+
 def test_sketches_need_a_similarity_they_can_tell(spark):
     with pytest.raises(ValueError, match="34 to 100"):
         near_duplicates(frame(spark, ["one two three", "one two four"]), percent=20)
