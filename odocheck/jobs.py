@@ -27,6 +27,7 @@ from odocheck.streaming import alerts, common, daily_report, totals, watermark
 
 RUN_DATE = "2025-03-20"
 AS_OF = "2025-03-20 06:00:00"
+STREAM_BATCH_BYTES = 1 << 30  # of log files taken into one micro-batch
 LOG_FIRST, LOG_LAST = "2025-03-01", "2025-03-31"  # other dates in the log are clock errors
 
 
@@ -391,7 +392,7 @@ def duplicate_log_rows(spark, tables_dir) -> DataFrame:
 def _log_stream(spark, tables_dir):
     # The table is one Parquet file or folder; the glob lets the file source accept either.
     return common.read_history_stream(spark, readers.table_path(tables_dir, "driver_history") + "*",
-                                      max_files_per_trigger=1)
+                                      max_bytes_per_trigger=STREAM_BATCH_BYTES)
 
 
 def streaming_exception_alerts(spark, tables_dir, out_dir=None) -> DataFrame:

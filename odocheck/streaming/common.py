@@ -10,15 +10,20 @@ from odocheck.sources import schemas
 
 
 def read_history_stream(spark: SparkSession, path: str,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None,
+                        max_bytes_per_trigger: int | None = None) -> DataFrame:
     """The event log as a stream of Parquet files arriving under ``path``.
 
     ``path`` is a folder (or glob) where files land; files are taken in
-    arrival order, ``max_files_per_trigger`` at a time.
+    arrival order, ``max_files_per_trigger`` or about ``max_bytes_per_trigger``
+    at a time.  Every micro-batch has a price of its own, so a backlog of many
+    files is best taken by bytes.
     """
     reader = spark.readStream.schema(schemas.HISTORY)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(path)
 
 

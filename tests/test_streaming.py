@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
+from odocheck import jobs
 from odocheck.operators import flags, metrics
 from odocheck.plans import reports
 from odocheck.sources import schemas
@@ -185,3 +187,19 @@ def test_late_batch_rewrites_only_touched_buckets(spark, scratch):
     seven = [r for r in got.collect() if r.user_id == 7][0]
     assert (seven.logs, seven.exceptions, seven.below_zero) == (2, 1, 1)
     assert got.count() == 199
+
+
+def backlog(spark, scratch):
+    """The folder of the three tables, the log in four files."""
+    for name, table in zip(("driver_history", "vt_user", "accounts"), fixtures.tables(spark)):
+        table.repartition(4 if name == "driver_history" else 1).write.parquet(f"{scratch}/{name}.parquet")
+    return scratch
+
+
+def batches_with_files(checkpoint):
+    return len([name for name in os.listdir(f"{checkpoint}/sources/0") if not name.startswith(".")])
+
+
+def test_day_counts_take_a_backlog_of_small_files_at_once(spark, scratch):
+    jobs.streaming_watermarked_day_counts(spark, backlog(spark, scratch), f"{scratch}/out").collect()
+    assert batches_with_files(f"{scratch}/out/_checkpoint") == 1
