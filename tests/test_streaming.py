@@ -208,3 +208,8 @@ def test_day_counts_take_a_backlog_of_small_files_at_once(spark, scratch):
 def test_daily_reports_take_a_backlog_of_small_files_at_once(spark, scratch):
     jobs.streaming_daily_report(spark, backlog(spark, scratch), f"{scratch}/out").collect()
     assert batches_with_files(f"{scratch}/out/_checkpoint") == 1
+
+
+def test_user_day_totals_take_a_backlog_of_small_files_at_once(spark, scratch):
+    jobs.streaming_user_day_totals(spark, backlog(spark, scratch), f"{scratch}/out").collect()
+    assert batches_with_files(f"{scratch}/out/_checkpoint") == 1
