@@ -14,6 +14,16 @@ from pyspark.sql import functions as F
 from odocheck.functions import dates
 
 MICROS_PER_MINUTE = 60_000_000
+#: Logs that a task puts in order, on average.
+TASK_LOGS = 250_000
+
+
+def parts_of(history: DataFrame) -> int:
+    """Into how many parts to deal the log's driver-minutes, so that a task's memory doesn't grow with the log.
+
+    Spark would merge parts by their compressed size, and logs compress well.
+    """
+    return max(history.sparkSession.sparkContext.defaultParallelism, history.count() // TASK_LOGS + 1)
 
 
 def wall_clock_micros(ts: Column) -> Column:
@@ -27,16 +37,17 @@ def wall_clock(micros: Column) -> Column:
     return dates.midnight("1970-01-01") + F.make_dt_interval(secs=seconds)
 
 
-def with_next_moment(moments: DataFrame) -> DataFrame:
+def with_next_moment(moments: DataFrame, parts: int) -> DataFrame:
     """``moments`` with ``following``, a struct of all columns of the driver's next moment.
 
     ``moments`` has one row for each ``user_id`` and ``at`` (microseconds).
-    ``following`` is NULL at a driver's last moment.  As both sides of the join
+    ``following`` is NULL at a driver's last moment.  ``parts`` is how many parts
+    they are dealt to (:func:`parts_of`).  As both sides of the join
     need all columns, they share one shuffle of the moments.
     """
     # The join would add the filter to one side only, and the sides would no longer be alike.
     pieces = (moments.withColumn("_minute", F.floor(F.col("at") / MICROS_PER_MINUTE))
-              .where("user_id IS NOT NULL AND _minute IS NOT NULL").repartition("user_id", "_minute"))
+              .where("user_id IS NOT NULL AND _minute IS NOT NULL").repartition(parts, "user_id", "_minute"))
     this = F.struct(*moments.columns)
     within = Window.partitionBy("user_id", "_minute").orderBy("at")
     minutes = pieces.groupBy("user_id", "_minute").agg(F.min_by(this, "at").alias("_first"))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from odocheck.functions import dates
-from odocheck.operators.moments import wall_clock_micros, with_next_moment
+from odocheck.operators.moments import parts_of, wall_clock_micros, with_next_moment
 
 # Cell sizes of the grids; a longer or higher step meets all points of the last one.
 _HOURS = [0.25, 1.0, 4.0, 16.0, 64.0, float("inf")]
@@ -35,12 +35,12 @@ def _size(span: Column, sizes: list[float]) -> Column:
     return F.coalesce(*[F.when(span <= size, F.lit(size)) for size in sizes])
 
 
-def _steps(logs: DataFrame) -> DataFrame:
+def _steps(logs: DataFrame, parts: int) -> DataFrame:
     """Each driver's steps from one moment up to the next, in the cells that they touch."""
     moments = (logs.groupBy("user_id", "create_date")
                .agg(F.min("odometer_km").alias("least"), F.max("odometer_km").alias("greatest"))
                .select("user_id", wall_clock_micros(F.col("create_date")).alias("at"), "least", "greatest"))
-    steps = (with_next_moment(moments)
+    steps = (with_next_moment(moments, parts)
              .select("user_id", "at", "least", "greatest", F.coalesce("following.at", "at").alias("until"),
                      F.coalesce("following.greatest", "greatest").alias("reached"))
              .withColumn("top", F.greatest("greatest", "reached")))
@@ -79,7 +79,7 @@ def driverless_log_matches(history: DataFrame, first, last) -> DataFrame:
     own_time = moment == at
     passed = (own_time & (reading <= F.col("greatest"))) | ((moment > at) & (moment < until) & (reading <= F.col("reached")))
     line = F.col("least") + (F.col("reached") - F.col("least")) * ((moment - at) / (until - at))
-    matches = (_points(usable.where("user_id IS NULL")).join(_steps(usable.where("user_id IS NOT NULL")), _CELL)
+    matches = (_points(usable.where("user_id IS NULL")).join(_steps(usable.where("user_id IS NOT NULL"), parts_of(history)), _CELL)
                .where((reading >= F.col("least")) & passed)
                .withColumn("expected_km", F.when(own_time, reading).otherwise(line))
                .groupBy("create_date", "odometer_km")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from odocheck.functions import dates
-from odocheck.operators.moments import wall_clock, wall_clock_micros, with_next_moment
+from odocheck.operators.moments import parts_of, wall_clock, wall_clock_micros, with_next_moment
 
 # The event types that set each status of a driver's daily log.
 STATUSES = {
@@ -47,7 +47,7 @@ def status_spans(history: DataFrame, first, last) -> DataFrame:
                .agg(F.max(F.struct("upload_date", "event_type")).alias("_held"))
                .select("user_id", wall_clock_micros(F.col("create_date")).alias("at"), F.col("_held.event_type").alias("kind")))
     end = (dates.as_date(last) - dates.as_date("1970-01-01")).days * _DAY + _DAY
-    return with_next_moment(moments).select("user_id", "kind", "at", F.coalesce("following.at", F.lit(end)).alias("until"))
+    return with_next_moment(moments, parts_of(history)).select("user_id", "kind", "at", F.coalesce("following.at", F.lit(end)).alias("until"))
 
 
 def duty_hours(history: DataFrame, first, last) -> DataFrame:
@@ -115,7 +115,7 @@ def driver_shifts(history: DataFrame, first, last, rest_hours: float = 10, drivi
     Logs count as in :func:`status_spans`; drivers who never worked have no shift.
     """
     work = status_spans(history, first, last).where(F.col("kind").isin(STATUSES["driving"] + STATUSES["on_duty"]))
-    followed = with_next_moment(work)
+    followed = with_next_moment(work, parts_of(history))
     rested = F.col("following.at") - F.col("until") >= int(rest_hours * _MICROS_PER_HOUR)
     # A driver has few starts, as each but the first takes a long rest.
     starts = followed.groupBy("user_id").agg(

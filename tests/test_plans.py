@@ -7,7 +7,7 @@ import io
 import re
 
 from odocheck import jobs
-from odocheck.operators import flags, metrics, windows
+from odocheck.operators import flags, metrics, moments, windows
 from odocheck.sources import readers
 
 
@@ -65,3 +65,11 @@ def test_upload_cutoff_is_pushed_to_the_scan(spark, data_root):
                                       "2025-03-20 06:00:00")
     [scan] = log_scans(formatted_plan(logs))
     assert "LessThanOrEqual(upload_date,2025-03-20T06:00)" in scan
+
+
+def test_driverless_matches_deal_the_log_to_parts_by_its_size(spark, data_root, monkeypatch):
+    monkeypatch.setattr(moments, "TASK_LOGS", 50)
+    logs = readers.read_tables(spark, f"{data_root}/sf0.001")[0]
+    text = formatted_plan(jobs.driverless_log_matches(spark, f"{data_root}/sf0.001"))
+    dealt = {int(n) for n in re.findall(r"hashpartitioning\(user_id#\d+L, _minute#\d+L, (\d+)\), REPARTITION_BY_NUM", text)}
+    assert dealt == {logs.count() // 50 + 1}
