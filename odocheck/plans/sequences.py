@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from odocheck.functions import dates
 from odocheck.functions import flags as rules
 from odocheck.operators import flags
+from odocheck.operators.moments import parts_of
 
 _LAST_UPLOAD = "9999-12-31 00:00:00"
 
@@ -104,7 +105,7 @@ def odometer_fault_episodes(history: DataFrame) -> DataFrame:
             .select("user_id", _minute(), "create_date", "is_exception",
                     ((reading > 0) & ~F.isnan(reading)).alias("_works")))
     # Dealt by driver and minute once: the moments, their order and the minutes' sums all keep to that.
-    moments = (logs.where("is_exception = 1 OR _works").repartition("user_id", "_minute")
+    moments = (logs.where("is_exception = 1 OR _works").repartition(parts_of(history), "user_id", "_minute")
                .groupBy("user_id", "_minute", "create_date").agg(F.sum("is_exception").alias("exceptions"))
                .withColumn("_good", F.when(F.col("exceptions") == 0, 1).otherwise(0)))
     earlier_minutes = Window.partitionBy("user_id").orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)

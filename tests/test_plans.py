@@ -73,3 +73,11 @@ def test_driverless_matches_deal_the_log_to_parts_by_its_size(spark, data_root,
     text = formatted_plan(jobs.driverless_log_matches(spark, f"{data_root}/sf0.001"))
     dealt = {int(n) for n in re.findall(r"hashpartitioning\(user_id#\d+L, _minute#\d+L, (\d+)\), REPARTITION_BY_NUM", text)}
     assert dealt == {logs.count() // 50 + 1}
+
+
+def test_fault_episodes_deal_the_log_to_parts_by_its_size(spark, data_root, monkeypatch):
+    monkeypatch.setattr(moments, "TASK_LOGS", 50)
+    logs = readers.read_tables(spark, f"{data_root}/sf0.001")[0]
+    text = formatted_plan(jobs.odometer_fault_episodes(spark, f"{data_root}/sf0.001"))
+    dealt = {int(n) for n in re.findall(r"hashpartitioning\(user_id#\d+L, _minute#\d+L, (\d+)\), REPARTITION_BY_NUM", text)}
+    assert dealt == {logs.count() // 50 + 1}
