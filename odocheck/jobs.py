@@ -389,16 +389,16 @@ def duplicate_log_rows(spark, tables_dir) -> DataFrame:
 
 # --- streaming ---------------------------------------------------------------------
 
-def _log_stream(spark, tables_dir):
+def _log_stream(spark, tables_dir, max_bytes=None):
     # The table is one Parquet file or folder; the glob lets the file source accept either.
     return common.read_history_stream(spark, readers.table_path(tables_dir, "driver_history") + "*",
-                                      max_bytes_per_trigger=STREAM_BATCH_BYTES)
+                                      max_bytes_per_trigger=max_bytes)
 
 
 def streaming_exception_alerts(spark, tables_dir, out_dir=None) -> DataFrame:
     """Stream the log into exception alerts with the driver's details."""
     out = _out(spark, out_dir, "alerts")
-    return alerts.run_exception_alerts(spark, _log_stream(spark, tables_dir),
+    return alerts.run_exception_alerts(spark, _log_stream(spark, tables_dir, STREAM_BATCH_BYTES),
                                        _users(spark, tables_dir), _accounts(spark, tables_dir),
                                        f"{out}/alerts", f"{out}/_checkpoint")
 
@@ -406,12 +406,15 @@ def streaming_exception_alerts(spark, tables_dir, out_dir=None) -> DataFrame:
 def streaming_user_day_totals(spark, tables_dir, out_dir=None) -> DataFrame:
     """Stream the log into per-driver daily totals kept in a table."""
     out = _out(spark, out_dir, "user-day-totals")
-    return totals.run_user_day_totals(spark, _log_stream(spark, tables_dir), f"{out}/totals",
+    return totals.run_user_day_totals(spark, _log_stream(spark, tables_dir, STREAM_BATCH_BYTES), f"{out}/totals",
                                       f"{out}/_checkpoint")
 
 
 def streaming_daily_report(spark, tables_dir, out_dir=None) -> DataFrame:
-    """Stream the log into the daily report of every day."""
+    """Stream the log into the daily report of every day.
+
+    Every micro-batch rewrites the counts of the days it touches, so a backlog is taken in one.
+    """
     out = _out(spark, out_dir, "daily-reports")
     return daily_report.run_daily_reports(spark, _log_stream(spark, tables_dir),
                                           _users(spark, tables_dir), _accounts(spark, tables_dir),
@@ -421,7 +424,7 @@ def streaming_daily_report(spark, tables_dir, out_dir=None) -> DataFrame:
 def streaming_watermarked_day_counts(spark, tables_dir, out_dir=None, lateness="1 day") -> DataFrame:
     """Stream the log into per-day counts emitted once each day closes."""
     out = _out(spark, out_dir, "day-counts")
-    return watermark.run_watermarked_day_counts(spark, _log_stream(spark, tables_dir),
+    return watermark.run_watermarked_day_counts(spark, _log_stream(spark, tables_dir, STREAM_BATCH_BYTES),
                                                 f"{out}/days", f"{out}/_checkpoint", lateness)
 
 

@@ -36,13 +36,14 @@ def upsert_partitions(batch: DataFrame, path: str, keys: list[str], day: str, ba
     # The schema is the batch's: a batch without rows writes no partition from which Spark could tell the columns.
     rows = batch.withColumn("user_bucket", user_bucket(F.col("user_id")))
     rows.repartition(*parts).write.mode("overwrite").partitionBy(*parts).parquet(own)
-    touched = spark.read.schema(rows.schema).parquet(own).select(*parts).distinct()
+    touched = F.broadcast(spark.read.schema(rows.schema).parquet(own).select(*parts).distinct())  # at most a row per day and bucket
     values = [c for c in rows.columns if c not in {*keys, *parts}]
     numbered = T.StructType([*rows.schema.fields, T.StructField("batch", T.LongType())])
-    latest = (spark.read.schema(numbered).parquet(totals).join(touched, parts, "left_semi")
-              .groupBy(*{*keys, *parts}).agg(F.max_by(F.struct(*values), "batch").alias("now")))
-    (latest.select(*[F.col(f"now.{c}").alias(c) if c in values else F.col(c) for c in rows.columns])
-     .repartition(*parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
+    # Dealt by partition once, for the latest totals as for the files; a value at a time, so that no rows need sorting by key.
+    latest = (spark.read.schema(numbered).parquet(totals).join(touched, parts, "left_semi").repartition(*parts)
+              .groupBy(*keys, *[c for c in parts if c not in keys]).agg(*[F.max_by(c, "batch").alias(c) for c in values]))
+    (latest.select(*rows.columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*parts).parquet(path))
 
 
 def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
