@@ -404,9 +404,12 @@ def streaming_exception_alerts(spark, tables_dir, out_dir=None) -> DataFrame:
 
 
 def streaming_user_day_totals(spark, tables_dir, out_dir=None) -> DataFrame:
-    """Stream the log into per-driver daily totals kept in a table."""
+    """Stream the log into per-driver daily totals kept in a table.
+
+    Every micro-batch rewrites the totals of the days it touches, so a backlog is taken in one.
+    """
     out = _out(spark, out_dir, "user-day-totals")
-    return totals.run_user_day_totals(spark, _log_stream(spark, tables_dir, STREAM_BATCH_BYTES), f"{out}/totals",
+    return totals.run_user_day_totals(spark, _log_stream(spark, tables_dir), f"{out}/totals",
                                       f"{out}/_checkpoint")
 
 

@@ -224,3 +224,9 @@ def test_daily_reports_take_a_backlog_of_any_size_at_once(spark, scratch, monkey
     monkeypatch.setattr(jobs, "STREAM_BATCH_BYTES", 1)
     jobs.streaming_daily_report(spark, backlog(spark, scratch), f"{scratch}/out").collect()
     assert batches_with_files(f"{scratch}/out/_checkpoint") == 1
+
+
+def test_user_day_totals_take_a_backlog_of_any_size_at_once(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "STREAM_BATCH_BYTES", 1)
+    jobs.streaming_user_day_totals(spark, backlog(spark, scratch), f"{scratch}/out").collect()
+    assert batches_with_files(f"{scratch}/out/_checkpoint") == 1
