@@ -1,17 +1,19 @@
 """Exception alerts: every odometer exception with the driver's details, as logs arrive.
 
-Each micro-batch is flagged and reduced to its exceptions.  The user
-directory is computed once per run and checkpointed; every batch then cuts
-it down to the drivers the batch mentions (a semi-join the optimizer can
-broadcast, as a batch names few drivers) and joins its exceptions to that
-small slice, so the directory is never shuffled per batch.  Each batch is
-written to its own ``batch_id`` folder in overwrite mode, so a batch
-replayed after a restart replaces its earlier output instead of repeating
-it.  No row is dropped as late: the job keeps no event-time state.
+Each micro-batch is flagged and reduced to its exceptions, which are held
+while it is written, so that its logs are read once.  The user directory is
+computed once per run and checkpointed; every batch then cuts it down to the
+drivers the batch mentions (a semi-join the optimizer can broadcast, as a
+batch names few drivers) and joins its exceptions to that small slice, so
+the directory is never shuffled per batch.  Each batch is written to its own
+``batch_id`` folder in overwrite mode, so a batch replayed after a restart
+replaces its earlier output instead of repeating it.  No row is dropped as
+late: the job keeps no event-time state.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,9 +34,6 @@ ALERT_SCHEMA = T.StructType([
 ])
 ALERT_COLUMNS = ALERT_SCHEMA.fieldNames()
 
-#: Parts that one driver's alerts of a batch are split into for the join.
-SALTS = 32
-
 
 def exceptions_of(logs: DataFrame) -> DataFrame:
     """The exceptions among ``logs`` (batch or stream), event type filled."""
@@ -44,18 +43,16 @@ def exceptions_of(logs: DataFrame) -> DataFrame:
 def with_details(exceptions: DataFrame, directory: DataFrame) -> DataFrame:
     """Exceptions with email and account name; NULL for unknown or NULL drivers.
 
-    One device can hold a large share of a batch, so the join is salted: the
-    drivers of the batch are few, and each is repeated once per salt.
+    The drivers are read from the exceptions first, so pass rows that are
+    held.  One device can have a large share of them; adaptive execution
+    splits its part of the join where the slice is too large to broadcast.
     """
     known = exceptions.where(F.col("user_id").isNotNull())
-    drivers = known.select("user_id").distinct()
-    slice_ = (directory.join(drivers, "user_id", "left_semi").select("user_id", "email", "account_name")
-              .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))))
-    salt = F.pmod(F.xxhash64("create_date", "physical_odometer_km"), F.lit(SALTS)).cast("int")
-    details = known.withColumn("_salt", salt).join(slice_, ["user_id", "_salt"], "left")
+    slice_ = (directory.join(known.select("user_id").distinct(), "user_id", "left_semi")
+              .select("user_id", "email", "account_name"))
     without = (exceptions.where(F.col("user_id").isNull())
                .withColumns({"email": F.lit(None).cast("string"), "account_name": F.lit(None).cast("string")}))
-    return details.select(*ALERT_COLUMNS).unionByName(without.select(*ALERT_COLUMNS))
+    return known.join(slice_, "user_id", "left").select(*ALERT_COLUMNS).unionByName(without.select(*ALERT_COLUMNS))
 
 
 def run_exception_alerts(spark: SparkSession, log_stream: DataFrame, users: DataFrame,
@@ -65,8 +62,11 @@ def run_exception_alerts(spark: SparkSession, log_stream: DataFrame, users: Data
     directory = dimensions.user_directory(users, accounts).checkpoint(eager=True)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        alerts = with_details(exceptions_of(batch), directory)
-        alerts.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        exceptions = exceptions_of(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            with_details(exceptions, directory).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        finally:
+            exceptions.unpersist()
 
     run_available(log_stream.writeStream.foreachBatch(write_batch), checkpoint)
     return read_output(spark, out_dir, ALERT_SCHEMA)

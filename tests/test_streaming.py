@@ -8,7 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from odocheck import jobs
-from odocheck.operators import flags, metrics
+from odocheck.operators import dimensions, flags, metrics
 from odocheck.plans import reports
 from odocheck.sources import schemas
 from odocheck.streaming import alerts, common, daily_report, tables, totals, watermark
@@ -230,3 +230,16 @@ def test_user_day_totals_take_a_backlog_of_any_size_at_once(spark, scratch, monk
     monkeypatch.setattr(jobs, "STREAM_BATCH_BYTES", 1)
     jobs.streaming_user_day_totals(spark, backlog(spark, scratch), f"{scratch}/out").collect()
     assert batches_with_files(f"{scratch}/out/_checkpoint") == 1
+
+
+def test_alerts_read_each_log_once(spark, scratch, monkeypatch):
+    runs = []
+    monkeypatch.setattr(alerts, "run_available", lambda *args: runs.append(common.run_available(*args)))
+    jobs.streaming_exception_alerts(spark, backlog(spark, scratch), f"{scratch}/out").collect()
+    assert sum(p.numInputRows for p in runs[0].recentProgress) == len(fixtures.HISTORY)
+
+
+def test_alerts_join_each_driver_once(spark):
+    history, users, accounts = fixtures.tables(spark)
+    joined = alerts.with_details(alerts.exceptions_of(history), dimensions.user_directory(users, accounts))
+    assert "Generate" not in joined._jdf.queryExecution().optimizedPlan().toString()
